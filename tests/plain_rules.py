@@ -60,3 +60,21 @@ def tokens_of_json_field(obj, key="NER"):
 
 def json_text_equal(a, b):
     return json.loads(a) == json.loads(b)
+
+
+def plain_batches(rows, max_records=100, max_age_us=30_000_000):
+    """The count-or-age rule on one key's (order, ts_us) rows in order: (batch_index, reason)."""
+    out = []
+    index, size, clock, members = 1, 0, None, []
+    for i, (_, t) in enumerate(rows):
+        if clock is None:
+            clock = t
+        size += 1
+        members.append(i)
+        reason = "count" if size >= max_records else ("age" if t - clock >= max_age_us else None)
+        out.append([index, None])
+        if reason:
+            for m in members:
+                out[m][1] = reason
+            index, size, clock, members = index + 1, 0, t, []
+    return [tuple(x) for x in out]
