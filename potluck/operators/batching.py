@@ -102,7 +102,7 @@ class _Chunk:
 
 
 def _transitions(chunk_rows: int, max_records: int, max_age_us: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         k, chunk = key
         ch = _Chunk(pdf, int(chunk), chunk_rows, max_records, max_age_us)
         known: dict[int, tuple[int, int]] = {}
@@ -143,7 +143,7 @@ def _transitions(chunk_rows: int, max_records: int, max_age_us: int):
 
 
 def _labels(chunk_rows: int, max_records: int, max_age_us: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         k, chunk = key
         ch = _Chunk(pdf, int(chunk), chunk_rows, max_records, max_age_us)
         entry = int(pdf["_entry"].iloc[0])
