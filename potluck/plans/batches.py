@@ -85,10 +85,10 @@ def usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.usable_records(records(spark, tables_dir))
 
 
-def persist_usable_rows(files: DataFrame, out_dir: str) -> DataFrame:
+def persist_usable_rows(files: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write the usable rows once, for every model variant to read."""
     rows = B.usable_records(B.explode_records(files))
-    rows.write.mode("errorifexists").parquet(out_dir)
+    rows.write.mode(mode).parquet(out_dir)
     return files.sparkSession.read.parquet(out_dir)
 
 
