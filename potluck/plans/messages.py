@@ -137,3 +137,43 @@ def json_publish(spark: SparkSession, tables_dir: str, target: str | None = None
     back = spark.read.parquet(target)
     return back.select(F.get_json_object(F.col("value").cast("string"), "$.row_no").cast("bigint").alias("row_no"),
                        "value")
+
+
+def batch_files_of(labels: DataFrame, decoded: DataFrame) -> DataFrame:
+    """One row per batch with its JSON-array file body and name.
+
+    A batch holds at most the count limit of records, so collecting one
+    batch's records is bounded.  The name's stamp is the msg_ts of the
+    batch's last record, in UTC, to the second.
+    """
+    j = labels.join(decoded, ["msg_partition", "msg_offset"])
+    per_batch = j.groupBy("msg_partition", "batch_index").agg(
+        F.max("closes").alias("closed"), F.count(F.lit(1)).cast("int").alias("n_records"),
+        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
+        F.max_by("msg_ts", "msg_offset").alias("last_ts"),
+        F.array_sort(F.collect_list(F.struct("msg_offset", "record"))).alias("recs"))
+    name = F.concat(F.lit("recipes_batch_"), F.date_format(F.col("last_ts"), "yyyyMMdd_HHmmss"),
+                    F.lit("_"), F.col("batch_index").cast("string"), F.lit(".json"))
+    body = F.concat(F.lit("["), F.array_join(F.transform("recs", lambda r: r.getField("record")), ","), F.lit("]"))
+    return per_batch.select("msg_partition", "batch_index", "closed", "n_records", "first_offset",
+                            "last_offset", name.alias("file_name"), body.alias("body"))
+
+
+def write_batch_files(batches: DataFrame, out_dir: str) -> None:
+    """One JSON-array text file per batch, in a folder per partition and file name.
+
+    The writer commits through Spark's output committer, so files appear
+    atomically; partitions never share a folder.
+    """
+    (batches.select("msg_partition", "file_name", "body").repartition("msg_partition", "file_name")
+     .write.mode("errorifexists").partitionBy("msg_partition", "file_name").text(out_dir))
+
+
+def json_batch_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decoded messages batched per partition and written as one JSON-array file per batch."""
+    d = M.with_decoded(topic_log(spark, tables_dir)).where(~F.col("corrupt")) \
+        .select("msg_partition", "msg_offset", "msg_ts", "record")
+    labels = batching.count_or_age_batches(d, "msg_partition", "msg_offset", "msg_ts")
+    b = batch_files_of(labels, d).persist()
+    write_batch_files(b, out_dir or new_work_dir(spark, "batch_files"))
+    return b.drop("body")
