@@ -240,3 +240,19 @@ def k_sweep_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((k, n_clusters, sil))
     vecs.unpersist()
     return spark.createDataFrame(rows, "k int, n_clusters int, silhouette double")
+
+
+def cluster_representatives(tokens: DataFrame, key: str, feature_method: str = "tfidf",
+                            algo: str = "kmeans", k: int = K_DEFAULT) -> DataFrame:
+    """Cluster word sets and name each cluster by its smallest key: (key, group_rep).
+
+    Cluster ids are arbitrary; the smallest member key is a stable name, so
+    two runs (or a known grouping) can be compared row by row.
+    """
+    n = tokens.count()
+    data = C.stable_layout(tokens.select(key, "tokens"), [key], n).persist()
+    model = C.fit(data, feature_method, algo, k, n_rows=n)
+    pred = model.transform(data).select(key, "prediction").persist()
+    reps = pred.groupBy("prediction").agg(F.min(key).alias("group_rep"))
+    # At most k clusters: the representative table is bounded by k rows.
+    return pred.join(F.broadcast(reps), "prediction").select(key, "group_rep")
