@@ -28,6 +28,7 @@ KMEANS_TOL = 1e-4
 KMEANS_INIT_STEPS = 2
 BKM_MIN_DIVISIBLE = 1.0
 ROWS_PER_TRAINING_PARTITION = 250_000
+MIN_ROWS_PER_TRAINING_PARTITION = 5_000
 
 
 class ModelNotFoundError(RuntimeError):
@@ -91,14 +92,24 @@ def pipeline(feature_method: str, algo: str, k: int, tokens_col: str = "tokens",
     return Pipeline(stages=stages)
 
 
+def training_partitions(spark, n_rows: int) -> int:
+    """Partitions for training input: enough to use every core, at least
+    `MIN_ROWS_PER_TRAINING_PARTITION` rows each, and at most
+    `ROWS_PER_TRAINING_PARTITION` rows each as the data grows."""
+    by_size = math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)
+    by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TRAINING_PARTITION))
+    return max(1, by_size, by_cores)
+
+
 def stable_layout(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
     """Fix the partitioning and row order of training input.
 
     Cluster results depend on the layout, so rows are range-partitioned on
     their identifying keys into a count of partitions derived from the row
-    count, then sorted: refitting on the same data gives the same model.
+    count and the cluster's parallelism, then sorted: refitting on the same
+    data on the same cluster gives the same model.
     """
-    parts = max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+    parts = training_partitions(df.sparkSession, n_rows)
     return df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
 
 
