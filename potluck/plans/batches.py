@@ -173,3 +173,31 @@ def min_rows_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CUMULATIVE_SLICES_SQL = """
+with f as (select file_path, row_number() over (order by file_path) as file_rank,
+                  count(*) over () as n from batch_files),
+s as (select * from (values (0), (1), (2)) as t(slice_idx))
+select cast(s.slice_idx as integer) as slice_idx, f.file_path, f.file_rank
+from f join s on f.file_rank <= case s.slice_idx when 0 then greatest(1, n // 3)
+                                               when 1 then greatest(1, (2 * n) // 3) else n end
+"""
+
+BATCH_FILE_INVENTORY_SQL = r"""
+with f as (select file_path, body, regexp_extract(file_path, '[^/]*$') as name,
+                  row_number() over (order by file_path) as name_rank,
+                  coalesce(json_valid(body), false) as valid from batch_files),
+t as (select *, case when valid then json_type(body::json) end as jt from f)
+select file_path, name_rank,
+       case when regexp_full_match(name, 'recipes_batch_\d{8}_\d{6}_\d+\.json')
+            then strptime(regexp_extract(name, 'recipes_batch_(\d{8}_\d{6})_', 1), '%Y%m%d_%H%M%S') end as stamp,
+       case when regexp_full_match(name, 'recipes_batch_\d{8}_\d{6}_\d+\.json')
+            then cast(regexp_extract(name, '_(\d+)\.json$', 1) as bigint) end as file_index,
+       coalesce(jt in ('ARRAY', 'OBJECT'), false) as readable,
+       cast(case when jt = 'ARRAY' then json_array_length(body::json) when jt = 'OBJECT' then 1 end as integer)
+         as n_records
+from t
+"""

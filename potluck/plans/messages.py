@@ -177,3 +177,30 @@ def json_batch_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     b = batch_files_of(labels, d).persist()
     write_batch_files(b, out_dir or new_work_dir(spark, "batch_files"))
     return b.drop("body")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+OUT_OF_ORDER_MESSAGES_SQL = """
+select msg_partition, msg_offset, msg_ts, epoch_us(prior_max) - epoch_us(msg_ts) as lateness_us
+from (select msg_partition, msg_offset, msg_ts,
+             max(msg_ts) over (partition by msg_partition order by msg_offset
+                               rows between unbounded preceding and 1 preceding) as prior_max
+      from recipe_messages)
+where msg_ts < prior_max
+"""
+
+RESUME_POSITIONS_SQL = """
+with c as (select distinct group_id, msg_partition, committed_offset, committed_at from consumer_commits),
+ranked as (select *, row_number() over (partition by group_id, msg_partition
+                                        order by committed_at desc, committed_offset desc) as rn from c),
+latest as (select group_id, msg_partition, committed_offset from ranked where rn = 1),
+last as (select msg_partition, max(msg_offset) as last_offset from recipe_messages group by msg_partition),
+rem as (select l.group_id, l.msg_partition, count(m.msg_offset) as remaining
+        from latest l left join recipe_messages m
+          on m.msg_partition = l.msg_partition and m.msg_offset >= l.committed_offset
+        group by l.group_id, l.msg_partition)
+select l.group_id, l.msg_partition, l.committed_offset, last.last_offset, rem.remaining
+from latest l left join last using (msg_partition)
+join rem on rem.group_id = l.group_id and rem.msg_partition = l.msg_partition
+"""

@@ -256,3 +256,85 @@ def cluster_representatives(tokens: DataFrame, key: str, feature_method: str = "
     reps = pred.groupBy("prediction").agg(F.min(key).alias("group_rep"))
     # At most k clusters: the representative table is bounded by k rows.
     return pred.join(F.broadcast(reps), "prediction").select(key, "group_rep")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the text jobs, over a view per table.  DuckDB regexes
+# have no look-around and an ASCII-only word boundary, so non-ASCII letters
+# and digits are first mapped to '_' (a word character that the punctuation
+# step deletes anyway) and Unicode spaces to ' '.
+
+_SPACES_SQL = r"[\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_NOISE_SQL = ("oz|ounce|g|gram|kg|lb|pound|cup|tbsp|tsp|ml|l|to taste|as needed|chopped|sliced|diced|minced|"
+              "peeled|fresh|dried|ground|optional")
+_FILLERS_SQL = "'and','the','for','with','into','onto','from','or','some','other','type','brand'"
+
+
+def _ascii_words_sql(expr: str) -> str:
+    s = f"regexp_replace({expr}, '{_SPACES_SQL}', ' ', 'g')"
+    s = f"regexp_replace({s}, '[^\\x00-\\x7F\\P{{L}}]', '_', 'g')"
+    return f"regexp_replace({s}, '[^\\x00-\\x7F\\P{{N}}]', '_', 'g')"
+
+
+def _tokens_sql(col: str) -> str:
+    s = _ascii_words_sql(f"lower(coalesce({col}, ''))")
+    s = f"regexp_replace({s}, '\\([^),]*\\)', '', 'g')"
+    s = f"regexp_replace({s}, '\\b({_NOISE_SQL})\\b', '', 'g')"
+    s = f"regexp_replace({s}, '[^a-z0-9\\s,-]', '', 'g')"
+    return f"list_distinct(list_filter(regexp_extract_all({s}, '[a-z0-9-]{{3,}}'), lambda w: w not in ({_FILLERS_SQL})))"
+
+
+TOKENS_OF_NER_SQL = _tokens_sql("NER")
+
+TOKENIZE_TEXT_SQL = f"select row_no, {TOKENS_OF_NER_SQL} as tokens from recipe_rows"
+
+FILTER_HAS_TOKENS_SQL = f"""
+select row_no, tokens from (select row_no, NER, {TOKENS_OF_NER_SQL} as tokens from recipe_rows)
+where NER is not null and len(tokens) > 0
+"""
+
+TOKEN_DOCUMENT_FREQUENCY_SQL = f"""
+select token, count(*) as n_recipes
+from (select unnest({TOKENS_OF_NER_SQL}) as token from recipe_rows)
+group by token
+"""
+
+TOKENS_PER_RECIPE_HISTOGRAM_SQL = f"""
+select cast(len({TOKENS_OF_NER_SQL}) as integer) as n_tokens, count(*) as n_recipes
+from recipe_rows group by 1
+"""
+
+USABLE_ROWS_BY_SITE_SQL = f"""
+with t as (select site, NER, {TOKENS_OF_NER_SQL} as tokens from recipe_rows),
+rows as (select site, count(*) as n_rows,
+                count(*) filter (where NER is not null and len(tokens) > 0) as n_usable
+         from t group by site),
+words as (select site, count(distinct token) as n_tokens
+          from (select site, unnest(tokens) as token from t) group by site)
+select rows.site, n_rows, n_usable, coalesce(n_tokens, 0) as n_tokens
+from rows left join words on rows.site is not distinct from words.site
+"""
+
+_TRIM_SQL = f"'^(\\s|{_SPACES_SQL})+|(\\s|{_SPACES_SQL})+$'"
+
+SPLIT_PHRASES_SQL = f"""
+select row_no,
+       list_filter(list_transform(string_split(lower(coalesce(NER, '')), ','),
+                                  lambda p: regexp_replace(p, {_TRIM_SQL}, '', 'g')),
+                   lambda p: p <> '') as phrases
+from recipe_rows
+"""
+
+
+def _clean_phrase_sql(p: str) -> str:
+    s = _ascii_words_sql(p)
+    s = f"regexp_replace({s}, '\\([^)]*\\)', '', 'g')"
+    s = f"regexp_replace({s}, '\\b({_NOISE_SQL})\\b', '', 'g')"
+    s = f"regexp_replace({s}, '[^a-z0-9\\s-]', '', 'g')"
+    return f"trim(regexp_replace({s}, '\\s+', ' ', 'g'))"
+
+
+CLEAN_PHRASES_SQL = f"""
+select row_no, list_transform(phrases, lambda p: {_clean_phrase_sql('p')}) as cleaned
+from ({SPLIT_PHRASES_SQL})
+"""

@@ -222,3 +222,37 @@ def score_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+VALIDATE_REQUESTS_SQL = """
+with j as (select request_id, case when coalesce(json_valid(body), false) then body end as body
+           from score_requests),
+r as (select request_id, body,
+             coalesce(json_type(body::json) = 'OBJECT'
+                      and json_exists(body::json, '$."ingredients"'), false) as ok
+      from j)
+select request_id, case when ok then 'ok' else 'bad_request' end as status,
+       case when not ok then null
+            when json_type(body::json, '$."ingredients"') = 'VARCHAR' then body::json ->> '$."ingredients"'
+            when json_type(body::json, '$."ingredients"') = 'NULL' then null
+            else cast(json_extract(body::json, '$."ingredients"') as varchar) end as ingredients
+from r
+"""
+
+REQUEST_OUTCOME_SUMMARY_SQL = """
+with j as (select request_id, route, case when coalesce(json_valid(body), false) then body end as body
+           from score_requests),
+r as (select request_id, route,
+             case when coalesce(json_type(body::json) = 'OBJECT'
+                                and json_exists(body::json, '$."ingredients"'), false)
+                  then 'ok' else 'bad_request' end as status
+      from j),
+known as (select distinct '/predict/' || variant_id || '_' || algo || '_' || feature_method || '_k' || k as route
+          from model_variants)
+select r.route, r.status, bool_or(known.route is not null) as known_route,
+       count(*) as n_requests, count(distinct request_id) as n_ids
+from r left join known on known.route = r.route
+group by r.route, r.status
+"""

@@ -61,3 +61,42 @@ def assign_fixed_centres(spark: SparkSession, tables_dir: str, k: int = N_CENTRE
     scored = model.transform(vecs)
     return scored.join(F.broadcast(mapping.select("prediction", "centre_vec_id")), "prediction") \
         .select("vec_id", "centre_vec_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_COMPLETE_EMBEDDINGS_SQL = """
+select vec_id, label, cast(embedding as double[]) as v from embeddings
+where embedding is not null and len(list_filter(embedding, lambda x: x is null)) = 0
+"""
+
+SILHOUETTE_PER_CLUSTER_SQL = f"""
+with e as (select * from ({_COMPLETE_EMBEDDINGS_SQL}) where label is not null),
+d as (select a.vec_id as i, a.label as li, b.label as lj,
+             list_sum(list_transform(list_zip(a.v, b.v), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) as dist
+      from e a join e b on a.vec_id <> b.vec_id),
+m as (select i, li, lj, avg(dist) as md from d group by i, li, lj),
+own as (select i, md as a from m where lj = li),
+oth as (select i, min(md) as b from m where lj <> li group by i),
+s as (select e.vec_id, e.label,
+             case when own.a is null then 0.0
+                  when greatest(own.a, oth.b) = 0 then 0.0
+                  else (oth.b - own.a) / greatest(own.a, oth.b) end as s
+      from e left join own on own.i = e.vec_id left join oth on oth.i = e.vec_id)
+select label, count(*) as n_rows, avg(s) as mean_silhouette from s group by label
+"""
+
+SILHOUETTE_SQL = f"""
+select sum(n_rows * mean_silhouette) / sum(n_rows) as silhouette, sum(n_rows)::bigint as n_rows
+from ({SILHOUETTE_PER_CLUSTER_SQL})
+"""
+
+ASSIGN_FIXED_CENTRES_SQL = f"""
+with e as ({_COMPLETE_EMBEDDINGS_SQL}),
+firsts as (select min(vec_id) as vec_id from e group by v order by 1 limit 10),
+c as (select vec_id as cid, v as cv from e where vec_id in (select vec_id from firsts)),
+d as (select e.vec_id, c.cid,
+             list_sum(list_transform(list_zip(e.v, c.cv), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) as dist
+      from e cross join c)
+select vec_id, first(cid order by dist, cid) as centre_vec_id from d group by vec_id
+"""
