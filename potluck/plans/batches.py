@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from potluck.functions import json as J
 from potluck.functions import text as T
 from potluck.operators import slices
+from potluck.plans import messages as msg_jobs
+from potluck.plans.recipes import field_text_sql, ner_kind_sql, ner_tokens_sql
 from potluck.session import new_work_dir, read_table
 from potluck.sources import batch_files as B
 
@@ -175,6 +177,20 @@ def min_rows_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+def ner_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and rows without words, per JSON type of the NER field, in messages and batch files."""
+    m = msg_jobs.tokenize_mixed_ner(spark, tables_dir).select(
+        F.lit("messages").alias("origin"), "ner_kind", "tokens")
+    recs = records(spark, tables_dir)
+    ner = J.field_variant(F.col("rec"), "NER")
+    b = recs.select(F.lit("batch_files").alias("origin"), T.json_kind(ner).alias("ner_kind"),
+                    T.tokenize_variant(ner).alias("tokens"))
+    both = m.unionByName(b)
+    return both.groupBy("origin", "ner_kind").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.size("tokens") == 0).alias("n_empty"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CUMULATIVE_SLICES_SQL = """
@@ -201,3 +217,89 @@ select file_path, name_rank,
          as n_records
 from t
 """
+
+BATCH_RECORDS_SQL = """
+with f as (select file_path, case when coalesce(json_valid(body), false) then body end as js from batch_files),
+t as (select file_path, js::json as j, json_type(js::json) as jt from f where js is not null)
+select file_path, 1 as position, j as rec from t where jt = 'OBJECT'
+union all
+select file_path, generate_subscripts(arr, 1) as position, unnest(arr) as rec
+from (select file_path, json_extract(j, '$[*]') as arr from t where jt = 'ARRAY')
+"""
+
+COMPACT_BATCH_FILES_SQL = f"""
+select file_path, cast(position as integer) as position,
+       {field_text_sql('rec', 'title')} as title, {field_text_sql('rec', 'link')} as link,
+       {field_text_sql('rec', 'source')} as source, {field_text_sql('rec', 'site')} as site,
+       case when {ner_kind_sql('rec')} in ('string', 'array') then {field_text_sql('rec', 'NER')} end as ner,
+       {ner_kind_sql('rec')} as ner_kind
+from ({BATCH_RECORDS_SQL})
+"""
+
+JSON_BATCH_SCAN_SQL = f"""
+select file_path, {field_text_sql('rec', 'row_no')} as row_no, {field_text_sql('rec', 'title')} as title,
+       {field_text_sql('rec', 'NER')} as NER, {field_text_sql('rec', 'site')} as site
+from ({BATCH_RECORDS_SQL})
+"""
+
+PROJECT_REQUIRED_SQL = f"""
+select file_path, cast(position as integer) as position,
+       {", ".join(f"{field_text_sql('rec', c)} as {c}" for c in ["title", "link", "source", "site", "NER"])}
+from ({BATCH_RECORDS_SQL})
+"""
+
+FILTER_NOT_NULL_SQL = f"""
+select file_path, cast(position as integer) as position, {field_text_sql('rec', 'NER')} as NER
+from ({BATCH_RECORDS_SQL}) where {ner_kind_sql('rec')} not in ('missing', 'null')
+"""
+
+_RECORD_TOKENS_SQL = f"""
+select file_path, position, rec, {ner_kind_sql('rec')} as ner_kind, {ner_tokens_sql('rec')} as tokens
+from ({BATCH_RECORDS_SQL})
+"""
+
+PREPARE_TRAINING_ROWS_SQL = f"""
+select file_path, cast(position as integer) as position, {field_text_sql('rec', 'title')} as title, tokens
+from ({_RECORD_TOKENS_SQL}) where ner_kind not in ('missing', 'null') and len(tokens) > 0
+"""
+
+ROW_FUNNEL_SQL = f"""
+with r as ({_RECORD_TOKENS_SQL}),
+files as (select count(*) filter (where not (coalesce(json_valid(body), false)
+                                            and coalesce(json_type(case when coalesce(json_valid(body), false)
+                                                                        then body end::json) in ('ARRAY', 'OBJECT'),
+                                                         false))) as files_unreadable
+          from batch_files)
+select count(*) as rows_read,
+       count(*) filter (where ner_kind not in ('missing', 'null')) as rows_with_ner,
+       count(*) filter (where ner_kind not in ('missing', 'null') and len(tokens) > 0) as rows_usable,
+       count(distinct file_path) as files_read,
+       any_value(files.files_unreadable) as files_unreadable
+from r, files
+"""
+
+PREVIEW_TOKENS_SQL = f"""
+select file_path, position,
+       case when length(NER) <= 70 then NER else substr(NER, 1, 67) || '...' end as ner_preview, tokens
+from (select file_path, cast(position as integer) as position, {field_text_sql('rec', 'NER')} as NER, tokens
+      from ({_RECORD_TOKENS_SQL}) where ner_kind not in ('missing', 'null') and len(tokens) > 0)
+order by file_path, position limit 3
+"""
+
+MIN_ROWS_GUARD_SQL = f"""
+with slices as ({CUMULATIVE_SLICES_SQL}),
+usable as (select file_path, count(*) as n from ({PREPARE_TRAINING_ROWS_SQL}) group by file_path),
+per_slice as (select slice_idx, coalesce(sum(n), 0)::bigint as n_rows
+              from slices left join usable using (file_path) group by slice_idx)
+select variant_id, cast(data_fraction_idx as integer) as slice_idx, coalesce(n_rows, 0)::bigint as n_rows,
+       cast(2 * k as integer) as min_rows, coalesce(n_rows, 0) >= 2 * k as passes
+from model_variants left join per_slice on per_slice.slice_idx = model_variants.data_fraction_idx
+"""
+
+NER_TYPE_PROFILE_SQL = f"""
+select origin, ner_kind, count(*) as n_rows, count(*) filter (where len(tokens) = 0) as n_empty
+from (select 'messages' as origin, ner_kind, tokens from ({msg_jobs.TOKENIZE_MIXED_NER_SQL})
+      union all
+      select 'batch_files' as origin, ner_kind, tokens from ({_RECORD_TOKENS_SQL}))
+group by origin, ner_kind
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from potluck.functions import json as J
 from potluck.functions import text as T
 from potluck.operators import batching, ordering
+from potluck.plans.recipes import field_text_sql, ner_kind_sql, ner_tokens_sql
 from potluck.session import new_work_dir, read_table
 from potluck.sources import messages as M
 
@@ -181,6 +182,91 @@ def json_batch_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 # ---------------------------------------------------------------- reference SQL
 
+DECODED_MESSAGES_SQL = """
+select *, coalesce(json_type(js::json) = 'OBJECT', false) as is_object
+from (select *, case when coalesce(json_valid(txt), false) then txt end as js
+      from (select *, try(decode(value)) as txt from recipe_messages))
+"""
+
+JSON_INGEST_SQL = f"""
+select msg_partition, msg_offset, not is_object as corrupt,
+       {", ".join(f"case when is_object then {field_text_sql('js::json', f)} end as {f}" for f in J.RECIPE_FIELDS)}
+from ({DECODED_MESSAGES_SQL})
+"""
+
+CORRUPT_MESSAGES_QUARANTINE_SQL = f"""
+select msg_partition, msg_offset, msg_ts,
+       case when value is null then 'null' when txt is null then 'not_utf8'
+            when js is null then 'bad_json' else 'not_object' end as reason,
+       cast(octet_length(value) as integer) as raw_bytes
+from ({DECODED_MESSAGES_SQL}) where not is_object
+"""
+
+TOKENIZE_MIXED_NER_SQL = f"""
+select msg_partition, msg_offset, {ner_kind_sql('js::json')} as ner_kind, {ner_tokens_sql('js::json')} as tokens
+from ({DECODED_MESSAGES_SQL}) where is_object
+"""
+
+TOKENIZE_ARRAY_SQL = f"""
+select msg_partition, msg_offset, tokens from ({TOKENIZE_MIXED_NER_SQL}) where ner_kind = 'array'
+"""
+
+
+def batches_sql(source: str) -> str:
+    """Count-or-age batches (100 records, 30 s) of `source` rows, by a recursive walk per partition."""
+    return f"""
+with recursive m as (
+  select msg_partition, msg_offset, msg_ts, epoch_us(msg_ts) as ts,
+         row_number() over (partition by msg_partition order by msg_offset) as rn
+  from ({source})),
+walk as (
+  select msg_partition, rn, msg_offset, ts, 1::bigint as batch_index, 1 as cnt, ts as clock,
+         (1 >= 100 or ts - ts >= 30000000) as closes
+  from m where rn = 1
+  union all
+  select msg_partition, rn, msg_offset, ts, batch_index, cnt, clock,
+         (cnt >= 100 or ts - clock >= 30000000) as closes
+  from (select m.msg_partition, m.rn, m.msg_offset, m.ts,
+               case when w.closes then w.batch_index + 1 else w.batch_index end as batch_index,
+               case when w.closes then 1 else w.cnt + 1 end as cnt,
+               case when w.closes then w.ts else w.clock end as clock
+        from walk w join m on m.msg_partition = w.msg_partition and m.rn = w.rn + 1)),
+reasons as (select msg_partition, batch_index, case when cnt >= 100 then 'count' else 'age' end as close_reason
+            from walk where closes)
+select w.msg_partition, w.msg_offset, w.batch_index, r.close_reason, w.closes, w.ts
+from walk w left join reasons r using (msg_partition, batch_index)
+"""
+
+
+COUNT_OR_AGE_BATCHES_SQL = f"""
+select msg_partition, msg_offset, batch_index, close_reason
+from ({batches_sql("select * from recipe_messages")})
+"""
+
+BATCH_CLOSE_SUMMARY_SQL = f"""
+with b as ({batches_sql("select * from recipe_messages")}),
+per_batch as (select msg_partition, batch_index, count(*) as size, bool_or(closes) as closed,
+                     any_value(close_reason) as reason
+              from b group by msg_partition, batch_index)
+select msg_partition, sum(size)::bigint as n_messages, count(*) as n_batches,
+       count(*) filter (where closed and reason = 'count') as by_count,
+       count(*) filter (where closed and reason = 'age') as by_age,
+       coalesce(sum(size) filter (where not closed), 0)::bigint as open_records,
+       max(size) as max_batch
+from per_batch group by msg_partition
+"""
+
+DECODABLE_SQL = f"select * from ({DECODED_MESSAGES_SQL}) where is_object"
+
+JSON_BATCH_SINK_SQL = f"""
+with b as ({batches_sql(DECODABLE_SQL)})
+select msg_partition, batch_index, bool_or(closes) as closed, cast(count(*) as integer) as n_records,
+       min(msg_offset) as first_offset, max(msg_offset) as last_offset,
+       'recipes_batch_' || strftime(make_timestamp(arg_max(ts, msg_offset)), '%Y%m%d_%H%M%S') || '_'
+         || batch_index || '.json' as file_name
+from b group by msg_partition, batch_index
+"""
+
 OUT_OF_ORDER_MESSAGES_SQL = """
 select msg_partition, msg_offset, msg_ts, epoch_us(prior_max) - epoch_us(msg_ts) as lateness_us
 from (select msg_partition, msg_offset, msg_ts,

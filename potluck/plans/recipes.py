@@ -276,6 +276,11 @@ def _ascii_words_sql(expr: str) -> str:
     return f"regexp_replace({s}, '[^\\x00-\\x7F\\P{{N}}]', '_', 'g')"
 
 
+def tokens_sql(col: str) -> str:
+    """DuckDB expression: the word set of text column `col`."""
+    return _tokens_sql(col)
+
+
 def _tokens_sql(col: str) -> str:
     s = _ascii_words_sql(f"lower(coalesce({col}, ''))")
     s = f"regexp_replace({s}, '\\([^),]*\\)', '', 'g')"
@@ -338,3 +343,42 @@ CLEAN_PHRASES_SQL = f"""
 select row_no, list_transform(phrases, lambda p: {_clean_phrase_sql('p')}) as cleaned
 from ({SPLIT_PHRASES_SQL})
 """
+
+
+def array_tokens_sql(json_expr: str) -> str:
+    """DuckDB expression: the word set of a JSON array, each string or number one phrase."""
+    elements = f"json_extract({json_expr}, '$[*]')"
+    as_text = ("list_transform(list_filter({e}, lambda x: json_type(x) in "
+               "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')), "
+               "lambda x: case when json_type(x) = 'VARCHAR' then x ->> '$' "
+               "when json_type(x) = 'DOUBLE' then cast(cast(x as double) as varchar) "
+               "else cast(x as varchar) end)").format(e=elements)
+    phrases = f"list_filter(list_transform({as_text}, lambda p: regexp_replace(lower(p), {_TRIM_SQL}, '', 'g')), " \
+              f"lambda p: p <> '')"
+    words = f"flatten(list_transform({phrases}, lambda p: regexp_extract_all({_clean_phrase_sql('p')}, " \
+            f"'[a-z0-9-]{{3,}}')))"
+    return f"list_distinct(list_filter({words}, lambda w: w not in ({_FILLERS_SQL})))"
+
+
+def field_text_sql(obj: str, key: str) -> str:
+    """DuckDB expression: a JSON field as text (string as is, null/missing null, else JSON text)."""
+    path = f"'$.\"{key}\"'"
+    return (f"case when json_type({obj}, {path}) = 'VARCHAR' then {obj} ->> {path} "
+            f"when json_type({obj}, {path}) = 'NULL' then null "
+            f"else cast(json_extract({obj}, {path}) as varchar) end")
+
+
+def ner_kind_sql(obj: str) -> str:
+    path = "'$.\"NER\"'"
+    return (f"case when json_type({obj}, {path}) is null then 'missing' "
+            f"when json_type({obj}, {path}) = 'NULL' then 'null' "
+            f"when json_type({obj}, {path}) = 'VARCHAR' then 'string' "
+            f"when json_type({obj}, {path}) = 'ARRAY' then 'array' else 'other' end")
+
+
+def ner_tokens_sql(obj: str) -> str:
+    """DuckDB expression: word set of a record's NER field, by its JSON type."""
+    path = "'$.\"NER\"'"
+    return (f"case when json_type({obj}, {path}) = 'VARCHAR' then {_tokens_sql(f'({obj} ->> {path})')} "
+            f"when json_type({obj}, {path}) = 'ARRAY' then {array_tokens_sql(f'json_extract({obj}, {path})')} "
+            f"else cast([] as varchar[]) end")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from potluck.operators import clustering as C
-from potluck.plans import scoring, training
+from potluck.plans import batches, messages, scoring, training
 from potluck.session import new_work_dir
 from potluck.streaming import jobs
 from potluck.streaming.sources import table_stream
@@ -97,3 +97,35 @@ def stream_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out/counts").select(
         "model_used", F.col("predicted_cluster").cast("int").alias("predicted_cluster"), "n_requests")
+
+
+
+# ---------------------------------------------------------------- reference SQL
+# A stream's final sink equals its table job over the whole table.
+
+STREAM_BATCH_SCAN_SQL = batches.JSON_BATCH_SCAN_SQL
+
+STREAM_TOKENIZE_SQL = messages.TOKENIZE_MIXED_NER_SQL
+
+RESUMABLE_INGEST_SQL = f"""
+select msg_partition, msg_offset, msg_ts, txt as record, not is_object as corrupt
+from ({messages.DECODED_MESSAGES_SQL})
+"""
+
+STREAM_ROW_FUNNEL_SQL = f"""
+select msg_partition, count(*) as n_read, count(*) filter (where is_object) as n_decoded,
+       count(*) filter (where is_object and ner_kind not in ('missing', 'null')) as n_with_ner,
+       count(*) filter (where is_object and len(tokens) > 0) as n_usable
+from (select d.msg_partition, d.msg_offset, d.is_object, t.ner_kind, t.tokens
+      from ({messages.DECODED_MESSAGES_SQL}) d
+      left join ({messages.TOKENIZE_MIXED_NER_SQL}) t using (msg_partition, msg_offset))
+group by msg_partition
+"""
+
+INGEST_RECIPE_STREAM_SQL = f"""
+with b as ({messages.batches_sql(messages.DECODABLE_SQL)}),
+per_batch as (select msg_partition, batch_index, bool_or(closes) as closed, cast(count(*) as integer) as n_records
+              from b group by msg_partition, batch_index)
+select b.msg_partition, b.msg_offset, b.batch_index, per_batch.closed, per_batch.n_records
+from b join per_batch using (msg_partition, batch_index)
+"""

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from potluck.plans import batches, messages, recipes, scoring, vectors
+from potluck.plans import batches, messages, recipes, scoring, streams, vectors
 
 CASES = {
     "tokenize_text": (recipes.tokenize_text, recipes.TOKENIZE_TEXT_SQL),
@@ -27,6 +27,27 @@ CASES = {
     "silhouette": (vectors.silhouette, vectors.SILHOUETTE_SQL),
     "silhouette_per_cluster": (vectors.silhouette_per_cluster, vectors.SILHOUETTE_PER_CLUSTER_SQL),
     "assign_fixed_centres": (vectors.assign_fixed_centres, vectors.ASSIGN_FIXED_CENTRES_SQL),
+    "json_ingest": (messages.json_ingest, messages.JSON_INGEST_SQL),
+    "corrupt_messages_quarantine": (messages.corrupt_messages_quarantine, messages.CORRUPT_MESSAGES_QUARANTINE_SQL),
+    "tokenize_mixed_ner": (messages.tokenize_mixed_ner, messages.TOKENIZE_MIXED_NER_SQL),
+    "tokenize_array": (messages.tokenize_array, messages.TOKENIZE_ARRAY_SQL),
+    "count_or_age_batches": (messages.count_or_age_batches, messages.COUNT_OR_AGE_BATCHES_SQL),
+    "batch_close_summary": (messages.batch_close_summary, messages.BATCH_CLOSE_SUMMARY_SQL),
+    "json_batch_sink": (messages.json_batch_sink, messages.JSON_BATCH_SINK_SQL),
+    "compact_batch_files": (batches.compact_batch_files, batches.COMPACT_BATCH_FILES_SQL),
+    "json_batch_scan": (batches.json_batch_scan, batches.JSON_BATCH_SCAN_SQL),
+    "project_required": (batches.project_required, batches.PROJECT_REQUIRED_SQL),
+    "filter_not_null": (batches.filter_not_null, batches.FILTER_NOT_NULL_SQL),
+    "prepare_training_rows": (batches.prepare_training_rows, batches.PREPARE_TRAINING_ROWS_SQL),
+    "row_funnel": (batches.row_funnel, batches.ROW_FUNNEL_SQL),
+    "preview_tokens": (batches.preview_tokens, batches.PREVIEW_TOKENS_SQL),
+    "min_rows_guard": (batches.min_rows_guard, batches.MIN_ROWS_GUARD_SQL),
+    "ner_type_profile": (batches.ner_type_profile, batches.NER_TYPE_PROFILE_SQL),
+    "stream_batch_scan": (streams.stream_batch_scan, streams.STREAM_BATCH_SCAN_SQL),
+    "stream_tokenize": (streams.stream_tokenize, streams.STREAM_TOKENIZE_SQL),
+    "resumable_ingest": (streams.resumable_ingest, streams.RESUMABLE_INGEST_SQL),
+    "stream_row_funnel": (streams.stream_row_funnel, streams.STREAM_ROW_FUNNEL_SQL),
+    "ingest_recipe_stream": (streams.ingest_recipe_stream, streams.INGEST_RECIPE_STREAM_SQL),
 }
 SET_COLUMNS = {"tokens"}
 
