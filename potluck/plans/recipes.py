@@ -382,3 +382,122 @@ def ner_tokens_sql(obj: str) -> str:
     return (f"case when json_type({obj}, {path}) = 'VARCHAR' then {_tokens_sql(f'({obj} ->> {path})')} "
             f"when json_type({obj}, {path}) = 'ARRAY' then {array_tokens_sql(f'json_extract({obj}, {path})')} "
             f"else cast([] as varchar[]) end")
+
+
+# MLlib's English stop-word list (181 words, in the library's order), for the SQL statements.
+ENGLISH_STOP_WORDS = [
+    "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours", "yourself",
+    "yourselves", "he", "him", "his", "himself", "she", "her", "hers", "herself", "it", "its", "itself",
+    "they", "them", "their", "theirs", "themselves", "what", "which", "who", "whom", "this", "that", "these",
+    "those", "am", "is", "are", "was", "were", "be", "been", "being", "have", "has", "had", "having", "do",
+    "does", "did", "doing", "a", "an", "the", "and", "but", "if", "or", "because", "as", "until", "while",
+    "of", "at", "by", "for", "with", "about", "against", "between", "into", "through", "during", "before",
+    "after", "above", "below", "to", "from", "up", "down", "in", "out", "on", "off", "over", "under", "again",
+    "further", "then", "once", "here", "there", "when", "where", "why", "how", "all", "any", "both", "each",
+    "few", "more", "most", "other", "some", "such", "no", "nor", "not", "only", "own", "same", "so", "than",
+    "too", "very", "s", "t", "can", "will", "just", "don", "should", "now", "i'll", "you'll", "he'll",
+    "she'll", "we'll", "they'll", "i'd", "you'd", "he'd", "she'd", "we'd", "they'd", "i'm", "you're",
+    "he's", "she's", "it's", "we're", "they're", "i've", "we've", "you've", "they've", "isn't", "aren't",
+    "wasn't", "weren't", "haven't", "hasn't", "hadn't", "don't", "doesn't", "didn't", "won't", "wouldn't",
+    "shan't", "shouldn't", "mustn't", "can't", "couldn't", "cannot", "could", "here's", "how's", "let's",
+    "ought", "that's", "there's", "what's", "when's", "where's", "who's", "why's", "would",
+]
+
+_STOP_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+
+
+def filtered_sql(tokens_expr: str) -> str:
+    """DuckDB expression: a word list without English stop words (words are lower case)."""
+    return f"list_filter({tokens_expr}, lambda w: w not in ({_STOP_SQL}))"
+
+
+# MurmurHash3 x86 32-bit (seed 42) of a word's bytes, non-negative modulo 8000, as
+# HashingTF computes it.  Words here are ASCII, so a character is a byte.
+_MASK = "4294967295"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) & {_MASK}) | (({x}) >> {32 - r}))"
+
+
+def _mix_k(k: str) -> str:
+    k1 = f"((({k}) * 3432918353) & {_MASK})"
+    return f"((({_rotl(k1, 15)}) * 461845907) & {_MASK})"
+
+
+def _mix_h(h: str, k: str) -> str:
+    return f"((({_rotl(f'xor({h}, {_mix_k(k)})', 13)}) * 5 + 3864292196) & {_MASK})"
+
+
+def _byte(w: str, i: str) -> str:
+    return f"cast(ascii(substr({w}, {i}, 1)) as hugeint)"
+
+
+def word_buckets_sql(words_sql: str) -> str:
+    """DuckDB query: (word, bucket) for each row of `words_sql`, which has a column ``word``."""
+    n = "length(word)"
+    blocks = " | ".join(f"({_byte('word', f'b * 4 + {j + 1}')} << {8 * j})" for j in range(4))
+    body = (f"list_reduce(list_transform(range({n} // 4), lambda b: {blocks}), "
+            f"lambda h, k: {_mix_h('h', 'k')}, cast(42 as hugeint))")
+    tail = " | ".join(f"(case when {n} % 4 >= {j + 1} then {_byte('word', f'{n} // 4 * 4 + {j + 1}')} << {8 * j} "
+                      f"else 0 end)" for j in range(3))
+    return f"""
+with a as (select word, {body} as h, {tail} as tk, {n} as n from ({words_sql})),
+b as (select word, xor(h, case when n % 4 > 0 then {_mix_k('tk')} else 0 end) as h, n from a),
+c as (select word, xor(h, cast(n as hugeint)) as h from b),
+d as (select word, (xor(h, h >> 16) * 2246822507) & {_MASK} as h from c),
+e as (select word, (xor(h, h >> 13) * 3266489909) & {_MASK} as h from d),
+f as (select word, xor(h, h >> 16) as h from e)
+select word, cast(((case when h >= 2147483648 then h - 4294967296 else h end) % 8000 + 8000) % 8000
+                  as integer) as bucket
+from f
+"""
+
+
+REMOVE_STOP_WORDS_SQL = f"select row_no, {filtered_sql(TOKENS_OF_NER_SQL)} as filtered from recipe_rows"
+
+_CORPUS_FILTERED_SQL = f"""
+select row_no, {filtered_sql('tokens')} as filtered
+from (select row_no, NER, {TOKENS_OF_NER_SQL} as tokens from recipe_rows)
+where NER is not null and len(tokens) > 0
+"""
+
+WORD2VEC_VOCABULARY_SQL = f"""
+select word, count(*) as count from (select unnest(filtered) as word from ({_CORPUS_FILTERED_SQL}))
+group by word having count(*) >= 5
+"""
+
+_ROW_WORDS_SQL = f"select row_no, unnest(filtered) as word from ({REMOVE_STOP_WORDS_SQL})"
+
+HASHING_TF_SQL = f"""
+with w as ({_ROW_WORDS_SQL}),
+b as ({word_buckets_sql('select distinct word from w')})
+select row_no, bucket, cast(count(*) as double) as tf from w join b using (word) group by row_no, bucket
+"""
+
+IDF_BY_BUCKET_SQL = f"""
+with c as ({_CORPUS_FILTERED_SQL}),
+w as (select row_no, unnest(filtered) as word from c),
+b as ({word_buckets_sql('select distinct word from w')}),
+df as (select bucket, count(distinct row_no) as df from w join b using (word) group by bucket)
+select bucket, df, case when df >= 5 then ln(((select count(*) from c) + 1.0) / (df + 1.0)) else 0.0 end as idf
+from df
+"""
+
+TF_IDF_SQL = f"""
+with c as ({_CORPUS_FILTERED_SQL}),
+w as (select row_no, unnest(filtered) as word from c),
+b as ({word_buckets_sql('select distinct word from w')}),
+tf as (select row_no, bucket, count(*) as tf from w join b using (word) group by row_no, bucket),
+df as (select bucket, count(*) as df from tf group by bucket)
+select row_no, bucket,
+       tf * case when df >= 5 then ln(((select count(*) from c) + 1.0) / (df + 1.0)) else 0.0 end as value
+from tf join df using (bucket)
+"""
+
+HASH_BUCKET_COLLISIONS_SQL = f"""
+with v as (select distinct word from ({_ROW_WORDS_SQL})),
+b as ({word_buckets_sql('select word from v')})
+select bucket, cast(count(*) as integer) as n_words, list(word order by word) as words
+from b group by bucket having count(*) >= 2
+"""

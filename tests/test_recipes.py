@@ -121,3 +121,7 @@ def test_cluster_representatives_recover_planted_groups(spark):
     got = {r.row_no: r.group_rep for r in recipes.cluster_representatives(df, "row_no", k=4).collect()}
     assert got == {i: i % 4 for i in range(80)}
     np.testing.assert_equal(len(got), 80)
+
+
+def test_stop_word_constant_is_the_library_list(stop_words):
+    assert recipes.ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")

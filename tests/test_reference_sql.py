@@ -43,13 +43,19 @@ CASES = {
     "preview_tokens": (batches.preview_tokens, batches.PREVIEW_TOKENS_SQL),
     "min_rows_guard": (batches.min_rows_guard, batches.MIN_ROWS_GUARD_SQL),
     "ner_type_profile": (batches.ner_type_profile, batches.NER_TYPE_PROFILE_SQL),
+    "remove_stop_words": (recipes.remove_stop_words, recipes.REMOVE_STOP_WORDS_SQL),
+    "word2vec_vocabulary": (recipes.word2vec_vocabulary, recipes.WORD2VEC_VOCABULARY_SQL),
+    "hashing_tf": (recipes.hashing_tf, recipes.HASHING_TF_SQL),
+    "idf_by_bucket": (recipes.idf_by_bucket, recipes.IDF_BY_BUCKET_SQL),
+    "tf_idf": (recipes.tf_idf, recipes.TF_IDF_SQL),
+    "hash_bucket_collisions": (recipes.hash_bucket_collisions, recipes.HASH_BUCKET_COLLISIONS_SQL),
     "stream_batch_scan": (streams.stream_batch_scan, streams.STREAM_BATCH_SCAN_SQL),
     "stream_tokenize": (streams.stream_tokenize, streams.STREAM_TOKENIZE_SQL),
     "resumable_ingest": (streams.resumable_ingest, streams.RESUMABLE_INGEST_SQL),
     "stream_row_funnel": (streams.stream_row_funnel, streams.STREAM_ROW_FUNNEL_SQL),
     "ingest_recipe_stream": (streams.ingest_recipe_stream, streams.INGEST_RECIPE_STREAM_SQL),
 }
-SET_COLUMNS = {"tokens"}
+SET_COLUMNS = {"tokens", "filtered"}
 
 
 def _norm(value, column):
