@@ -52,21 +52,6 @@ def has_key(obj: Column, key: str) -> Column:
     return field_variant(obj, key).isNotNull()
 
 
-def message_reason(value: Column) -> Column:
-    """Why a message value is not one JSON object, or null if it is one.
-
-    The first that applies: 'null', 'not_utf8', 'bad_json', 'not_object'.
-    """
-    text = utf8_text(value)
-    parsed = parse_json(text)
-    return (
-        F.when(value.isNull(), F.lit("null"))
-        .when(~F.is_valid_utf8(value), F.lit("not_utf8"))
-        .when(parsed.isNull(), F.lit("bad_json"))
-        .when(~is_object(parsed), F.lit("not_object"))
-    )
-
-
 def encode_json(columns: list[str]) -> Column:
     """One JSON object per row with the given columns as keys, nulls kept as JSON null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from potluck.functions import text as T
 from potluck.operators import clustering as C
+from potluck.operators.columns import add_once
 from potluck.session import read_table
 
 K_BASKETS = 10
@@ -22,8 +23,8 @@ K_BASKETS = 10
 
 def basket_tokens(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """One row per order with a matching part: ``l_orderkey`` and its word set."""
-    names = part.select("p_partkey", T.tokenize_text(F.col("p_name")).alias("words")) \
-        .where(F.size("words") > 0)
+    names = add_once(part.select("p_partkey", "p_name"), "words", T.tokenize_text(F.col("p_name"))) \
+        .where(F.size("words") > 0).select("p_partkey", "words")
     lines = lineitem.select("l_orderkey", "l_partkey").where(F.col("l_partkey").isNotNull())
     joined = lines.join(names, lines.l_partkey == names.p_partkey, "inner")
     words = joined.select("l_orderkey", F.explode("words").alias("w"))

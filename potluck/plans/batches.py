@@ -149,8 +149,7 @@ def row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three usable records by (file_path, position), NER cut to 70 characters."""
     recs = records(spark, tables_dir)
-    u = recs.withColumn("tokens", T.tokenize_variant(J.field_variant(F.col("rec"), "NER"))) \
-        .where(J.field_variant(F.col("rec"), "NER").isNotNull() & (F.size("tokens") > 0))
+    u = B.with_tokens(recs).where(J.field_variant(F.col("rec"), "NER").isNotNull() & (F.size("tokens") > 0))
     ner = J.field_text(F.col("rec"), "NER")
     cut = F.when(F.char_length(ner) <= PREVIEW_CHARS, ner).otherwise(
         F.concat(F.substring(ner, 1, PREVIEW_CHARS - 3), F.lit("...")))

@@ -15,6 +15,7 @@ from potluck.functions import text as T
 from potluck.operators import clustering as C
 from potluck.operators import features as feat
 from potluck.operators import sketches
+from potluck.operators.columns import add_once
 from potluck.session import read_table
 
 K_DEFAULT = 10
@@ -26,7 +27,8 @@ def recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_tokens(df: DataFrame, text_col: str = "NER") -> DataFrame:
-    return df.withColumn("tokens", T.tokenize_text(F.col(text_col)))
+    """Add ``tokens``, the word set of `text_col`, computed once even if filtered on."""
+    return add_once(df, "tokens", T.tokenize_text(F.col(text_col)))
 
 
 def corpus(df: DataFrame) -> DataFrame:

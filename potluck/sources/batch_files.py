@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from potluck.functions import json as J
 from potluck.functions import text as T
+from potluck.operators.columns import add_once
 
 # A batch file name: recipes_batch_<yyyyMMdd>_<HHmmss>_<index>.json
 BATCH_FILE_NAME = r"^recipes_batch_(\d{8}_\d{6})_(\d+)\.json$"
@@ -40,8 +41,7 @@ def require_files(files: DataFrame) -> DataFrame:
 
 def with_parsed_body(files: DataFrame) -> DataFrame:
     """Add ``parsed`` (VARIANT or null) and ``readable`` (array or one object)."""
-    parsed = J.parse_json(F.col("body"))
-    return files.withColumn("parsed", parsed).withColumn(
+    return add_once(files, "parsed", J.parse_json(F.col("body"))).withColumn(
         "readable", J.is_array(F.col("parsed")) | J.is_object(F.col("parsed"))
     )
 
@@ -91,7 +91,7 @@ def compact(records: DataFrame) -> DataFrame:
 
 def with_tokens(records: DataFrame) -> DataFrame:
     """Add ``tokens``: the word set of the NER field, chosen by its JSON type."""
-    return records.withColumn("tokens", T.tokenize_variant(J.field_variant(F.col("rec"), "NER")))
+    return add_once(records, "tokens", T.tokenize_variant(J.field_variant(F.col("rec"), "NER")))
 
 
 def usable_records(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from potluck.functions import json as J
+from potluck.operators.columns import add_once
 
 KAFKA_COLUMNS = {"partition": "msg_partition", "offset": "msg_offset", "timestamp": "msg_ts"}
 
@@ -28,14 +29,14 @@ def with_decoded(df: DataFrame) -> DataFrame:
     ``reason`` is null for a value that is one JSON object; otherwise the
     first of 'null', 'not_utf8', 'bad_json', 'not_object'.
     """
-    record = J.utf8_text(F.col("value"))
-    parsed = J.parse_json(F.col("record"))
-    return (
-        df.withColumn("record", record)
-        .withColumn("parsed", parsed)
-        .withColumn("reason", J.message_reason(F.col("value")))
-        .withColumn("corrupt", F.col("reason").isNotNull())
+    d = add_once(df.withColumn("record", J.utf8_text(F.col("value"))), "parsed", J.parse_json(F.col("record")))
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null"))
+        .when(F.col("record").isNull(), F.lit("not_utf8"))
+        .when(F.col("parsed").isNull(), F.lit("bad_json"))
+        .when(~J.is_object(F.col("parsed")), F.lit("not_object"))
     )
+    return d.withColumn("reason", reason).withColumn("corrupt", F.col("reason").isNotNull())
 
 
 def decode_recipes(df: DataFrame, fields: list[str] = J.RECIPE_FIELDS) -> DataFrame:
