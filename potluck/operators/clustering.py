@@ -58,10 +58,14 @@ class Variant:
         return self.algo in ALGOS and self.feature_method in FEATURE_METHODS
 
 
+def variant_suffix_col(variant_id, algo, feature_method, k):
+    """Column expression ``<variant_id>_<algo>_<feature_method>_k<k>``."""
+    return F.concat(variant_id, F.lit("_"), algo, F.lit("_"), feature_method, F.lit("_k"), k.cast("string"))
+
+
 def model_name_col(variant_id, algo, feature_method, k):
     """Column expression of a variant's model name."""
-    return F.concat(F.lit(MODEL_PREFIX), variant_id, F.lit("_"), algo, F.lit("_"),
-                    feature_method, F.lit("_k"), k.cast("string"))
+    return F.concat(F.lit(MODEL_PREFIX), variant_suffix_col(variant_id, algo, feature_method, k))
 
 
 def clusterer(algo: str, k: int, features_col: str = "features", prediction_col: str = "prediction"):

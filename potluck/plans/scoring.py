@@ -16,6 +16,7 @@ from potluck.functions import json as J
 from potluck.functions import text as T
 from potluck.functions.vectors import vector_parts
 from potluck.operators import clustering as C
+from potluck.operators.columns import add_once
 from potluck.plans import recipes as R
 from potluck.plans import training
 from potluck.session import new_work_dir, read_table
@@ -131,36 +132,37 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- requests
 
-def request_body(body) -> tuple:
-    """(status, ingredients text, ingredients VARIANT) of a raw request body.
+def with_request_fields(df: DataFrame, body_col: str = "body") -> DataFrame:
+    """Add ``status``, ``ingredients`` (text) and ``ingredients_value`` (VARIANT) of a raw body.
 
     'bad_request' when the body is null, blank, not JSON, not one JSON
-    object, or lacks the key 'ingredients' (exact case); else 'ok'.
+    object, or lacks the key 'ingredients' (exact case); else 'ok'.  The
+    body is parsed once per row, however the result is later filtered.
     """
-    parsed = J.parse_json(body)
-    value = J.field_variant(parsed, "ingredients")
-    ok = J.is_object(parsed) & value.isNotNull()
-    status = F.when(ok, F.lit("ok")).otherwise(F.lit("bad_request"))
-    text = F.when(ok, J.field_text(parsed, "ingredients"))
-    return status, text, F.when(ok, value)
+    d = add_once(df, "_parsed", J.parse_json(F.col(body_col)))
+    value = J.field_variant(F.col("_parsed"), "ingredients")
+    ok = J.is_object(F.col("_parsed")) & value.isNotNull()
+    return d.select(
+        "*",
+        F.when(ok, F.lit("ok")).otherwise(F.lit("bad_request")).alias("status"),
+        F.when(ok, J.field_text(F.col("_parsed"), "ingredients")).alias("ingredients"),
+        F.when(ok, value).alias("ingredients_value"),
+    ).drop("_parsed")
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged request labelled ok or bad_request, with its ingredients value."""
-    req = read_table(spark, tables_dir, "score_requests")
-    status, text, _ = request_body(F.col("body"))
-    return req.select("request_id", status.alias("status"), text.alias("ingredients"))
+    req = read_table(spark, tables_dir, "score_requests").select("request_id", "body")
+    return with_request_fields(req).select("request_id", "status", "ingredients")
 
 
 def request_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per route and outcome, with whether the route names a configured variant."""
-    req = read_table(spark, tables_dir, "score_requests")
-    status, _, _ = request_body(F.col("body"))
+    req = with_request_fields(read_table(spark, tables_dir, "score_requests").select("request_id", "route", "body"))
     variants = read_table(spark, tables_dir, "model_variants")
-    routes = variants.select(F.concat(F.lit(ROUTE_PREFIX), C.model_name_col(
-        F.col("variant_id"), F.col("algo"), F.col("feature_method"), F.col("k")).substr(
-        len(C.MODEL_PREFIX) + 1, 10_000)).alias("known")).distinct()
-    counted = req.groupBy("route", status.alias("status")).agg(
+    routes = variants.select(F.concat(F.lit(ROUTE_PREFIX), C.variant_suffix_col(
+        F.col("variant_id"), F.col("algo"), F.col("feature_method"), F.col("k"))).alias("known")).distinct()
+    counted = req.groupBy("route", "status").agg(
         F.count(F.lit(1)).alias("n_requests"), F.count_distinct("request_id").alias("n_ids"))
     # The configured variants are a small, fixed table.
     out = counted.join(F.broadcast(routes), counted.route == routes.known, "left")
@@ -180,17 +182,22 @@ def request_tokens(value) -> object:
 
 
 def label_requests(req: DataFrame, available: list[str]) -> DataFrame:
-    """Add model_name, status (model_error, bad_request, ok), input text and tokens."""
-    status, text, value = request_body(F.col("body"))
+    """Add model_name, status (model_error, bad_request, ok), input text and tokens.
+
+    A missing model is reported before the body is validated; a value that
+    is not a string, null or a list is a bad request.
+    """
+    d = with_request_fields(req.select("request_id", "route", "body"))
+    value = F.col("ingredients_value")
     kind = T.json_kind(value)
     model = route_model(F.col("route"))
     known = model.isin(available) if available else F.lit(False)
     st = (F.when(~F.coalesce(known, F.lit(False)), F.lit("model_error"))
-          .when(status != "ok", F.lit("bad_request"))
+          .when(F.col("status") != "ok", F.lit("bad_request"))
           .when(~kind.isin("string", "null", "array"), F.lit("bad_request"))
           .otherwise(F.lit("ok")))
-    return req.select("request_id", "route", model.alias("model_name"), st.alias("status"),
-                      text.alias("input_ingredients_string"), request_tokens(value).alias("tokens"))
+    return d.select("request_id", "route", model.alias("model_name"), st.alias("status"),
+                    F.col("ingredients").alias("input_ingredients_string"), request_tokens(value).alias("tokens"))
 
 
 def score_requests(labelled: DataFrame, models: dict) -> DataFrame:
