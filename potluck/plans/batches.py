@@ -190,7 +190,7 @@ def ner_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.size("tokens") == 0).alias("n_empty"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 
 CUMULATIVE_SLICES_SQL = """
 with f as (select file_path, row_number() over (order by file_path) as file_rank,

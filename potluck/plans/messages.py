@@ -180,7 +180,7 @@ def json_batch_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return b.drop("body")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 
 DECODED_MESSAGES_SQL = """
 select *, coalesce(json_type(js::json) = 'OBJECT', false) as is_object

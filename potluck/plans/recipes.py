@@ -260,7 +260,7 @@ def cluster_representatives(tokens: DataFrame, key: str, feature_method: str = "
     return pred.join(F.broadcast(reps), "prediction").select(key, "group_rep")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements of the text jobs, over a view per table.  DuckDB regexes
 # have no look-around and an ASCII-only word boundary, so non-ASCII letters
 # and digits are first mapped to '_' (a word character that the punctuation

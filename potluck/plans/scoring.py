@@ -231,7 +231,7 @@ def score_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 
 VALIDATE_REQUESTS_SQL = """
 with j as (select request_id, case when coalesce(json_valid(body), false) then body end as body

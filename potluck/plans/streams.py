@@ -100,7 +100,7 @@ def stream_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 # A stream's final sink equals its table job over the whole table.
 
 STREAM_BATCH_SCAN_SQL = batches.JSON_BATCH_SCAN_SQL

@@ -63,7 +63,7 @@ def assign_fixed_centres(spark: SparkSession, tables_dir: str, k: int = N_CENTRE
         .select("vec_id", "centre_vec_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 
 _COMPLETE_EMBEDDINGS_SQL = """
 select vec_id, label, cast(embedding as double[]) as v from embeddings

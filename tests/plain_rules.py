@@ -1,4 +1,4 @@
-"""Plain-Python statements of the cleaning rule, used as brute-force oracles."""
+"""Plain-Python statements of the cleaning rule, used as brute-force checks."""
 
 import json
 import re
