@@ -153,7 +153,9 @@ def batch_files_of(labels: DataFrame, decoded: DataFrame) -> DataFrame:
         F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
         F.max_by("msg_ts", "msg_offset").alias("last_ts"),
         F.array_sort(F.collect_list(F.struct("msg_offset", "record"))).alias("recs"))
-    name = F.concat(F.lit("recipes_batch_"), F.date_format(F.col("last_ts"), "yyyyMMdd_HHmmss"),
+    # Shift so that formatting in the session's zone shows the UTC wall clock.
+    utc_wall = F.to_utc_timestamp(F.col("last_ts"), F.current_timezone())
+    name = F.concat(F.lit("recipes_batch_"), F.date_format(utc_wall, "yyyyMMdd_HHmmss"),
                     F.lit("_"), F.col("batch_index").cast("string"), F.lit(".json"))
     body = F.concat(F.lit("["), F.array_join(F.transform("recs", lambda r: r.getField("record")), ","), F.lit("]"))
     return per_batch.select("msg_partition", "batch_index", "closed", "n_records", "first_offset",

@@ -114,6 +114,14 @@ def name_parts(file_path) -> tuple:
     """(stamp timestamp, file_index bigint) parsed from a batch file name, or nulls."""
     name = F.regexp_extract(file_path, r"([^/]*)$", 1)
     ok = name.rlike(BATCH_FILE_NAME)
-    stamp = F.when(ok, F.to_timestamp(F.regexp_extract(name, BATCH_FILE_NAME, 1), "yyyyMMdd_HHmmss"))
+    text = F.regexp_extract(name, BATCH_FILE_NAME, 1)
+
+    def part(start: int, length: int):
+        return F.substring(text, start, length).cast("int")
+
+    # The stamp is a UTC wall-clock time, whatever the session's time zone.
+    utc = F.make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
+                           part(14, 2).cast("decimal(8,6)"), F.lit("UTC"))
+    stamp = F.when(ok, utc)
     index = F.when(ok, F.regexp_extract(name, BATCH_FILE_NAME, 2).cast("decimal(38,0)").cast("bigint"))
     return stamp, index

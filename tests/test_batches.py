@@ -129,3 +129,26 @@ def test_fails_without_files_or_field(spark):
     from potluck.sources import batch_files as B
     with pytest.raises(MissingFieldError):
         B.require_field(B.explode_records(files), "NER")
+
+
+def test_stamps_are_utc_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+    from potluck.plans.messages import batch_files_of
+    from potluck.sources import batch_files as B
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("/x/recipes_batch_20260302_235959_7.json",)], "p string")
+        stamp, index = B.name_parts(F.col("p"))
+        r = df.select(F.unix_micros(stamp).alias("us"), index.alias("i")).first()
+        assert r.us == 1772495999 * 1_000_000 and r.i == 7
+        labels = spark.createDataFrame([(0, 5, 1, True, "count")],
+                                       "msg_partition int, msg_offset long, batch_index long, closes boolean, "
+                                       "close_reason string")
+        decoded = spark.createDataFrame([(0, 5, 1772495999 * 1_000_000, "{}")],
+                                        "msg_partition int, msg_offset long, us long, record string") \
+            .select("msg_partition", "msg_offset", F.timestamp_micros("us").alias("msg_ts"), "record")
+        name = batch_files_of(labels, decoded).first().file_name
+        assert name == "recipes_batch_20260302_235959_1.json"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
