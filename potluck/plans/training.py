@@ -11,6 +11,7 @@ for cluster reports.
 Artifacts below the model folder:
 
 - ``<model_name>/``: the saved ``PipelineModel``;
+- ``_training/funnel``: records read, with an NER value and usable;
 - ``_training/report``: one row per variant (status, rows, silhouette);
 - ``_training/labels``: (model_name, file_path, position, cluster, filtered)
   for every trained model's slice rows.
@@ -49,9 +50,11 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
     B.require_files(files)
     B.require_field(B.explode_records(files), "NER")
     work = f"{model_dir.rstrip('/')}/_training"
-    usable = batches.persist_usable_rows(files, f"{work}/usable_rows", mode="overwrite")
-    if usable.limit(1).count() == 0:
+    batches.funnel(files).write.mode("overwrite").parquet(f"{work}/funnel")
+    counts = spark.read.parquet(f"{work}/funnel").first()
+    if counts["rows_usable"] == 0:
         raise batches.NoUsableRowsError("no record yields ingredient words; nothing to train on")
+    usable = batches.persist_usable_rows(files, f"{work}/usable_rows", mode="overwrite")
     sl = slices.cumulative_slices(files.select("file_path"), "file_path").persist()
     files_per_slice = {r.slice_idx: r.n for r in sl.groupBy("slice_idx").agg(
         F.count(F.lit(1)).alias("n")).collect()}

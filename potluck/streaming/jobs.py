@@ -57,7 +57,11 @@ def resumable_ingest(messages: DataFrame, sink: str, checkpoint: str) -> Streami
 _BATCH_OUT = ("kind string, msg_partition int, msg_offset bigint, msg_ts timestamp, batch_index bigint, "
               "closes boolean, file_name string, body string, n_records int, first_offset bigint, "
               "last_offset bigint")
-_BATCH_STATE = "batch_index long, count long, clock long, pending string"
+_BATCH_STATE = "batch_index long, count long, clock long, pending string, last_offset long"
+
+
+class OutOfOrderError(RuntimeError):
+    """Raised when a partition's records arrive out of offset order across micro-batches."""
 
 
 def _batch_state_fn(max_records: int, max_age_us: int):
@@ -69,11 +73,14 @@ def _batch_state_fn(max_records: int, max_age_us: int):
     """
     def fn(key, pdfs, state):
         if state.exists:
-            index, count, clock, pending_json = state.get
+            index, count, clock, pending_json, last_offset = state.get
             pending = json.loads(pending_json)
         else:
-            index, count, clock, pending = 1, 0, None, []
+            index, count, clock, pending, last_offset = 1, 0, None, [], None
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("msg_offset")
+        if last_offset is not None and len(pdf) and int(pdf["msg_offset"].iloc[0]) <= last_offset:
+            raise OutOfOrderError(f"partition {key[0]}: offset {int(pdf['msg_offset'].iloc[0])} "
+                                  f"arrived after offset {last_offset}")
         rows, files = [], []
         for off, ts, ts_us, rec in zip(pdf["msg_offset"], pdf["msg_ts"], pdf["_ts_us"], pdf["record"]):
             if clock is None:
@@ -88,7 +95,9 @@ def _batch_state_fn(max_records: int, max_age_us: int):
                               "[" + ",".join(r for _, r in pending) + "]", len(pending),
                               pending[0][0], pending[-1][0], int(off), ts))
                 index, count, clock, pending = index + 1, 0, int(ts_us), []
-        state.update((index, count, clock, json.dumps(pending)))
+        if len(pdf):
+            last_offset = int(pdf["msg_offset"].iloc[-1])
+        state.update((index, count, clock, json.dumps(pending), last_offset))
         part = key[0]
         out = pd.DataFrame({
             "kind": ["row"] * len(rows) + ["file"] * len(files),

@@ -68,3 +68,25 @@ def test_stream_batching_matches_table_batching(spark, sf001, tmp_path):
     files = spark.read.text(f"{out}/files").count()
     assert files == int(closed.sum())
 
+
+
+def test_out_of_order_offsets_fail_loudly(spark, tmp_path):
+    import datetime as dt
+
+    from potluck.streaming.jobs import OutOfOrderError
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    schema = "msg_partition int, msg_offset long, topic string, msg_ts timestamp, value binary"
+    t0 = dt.datetime(2026, 3, 2)
+    # Made-up messages: the second file holds an offset older than the first file's.
+    first = spark.createDataFrame([(0, 10, "t", t0, b"{}")], schema)
+    second = spark.createDataFrame([(0, 5, "t", t0, b"{}")], schema)
+    first.coalesce(1).write.parquet(str(landing / "a"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    src = lambda: folder_stream(spark, str(landing / "*"), first.schema, max_files_per_trigger=1)
+    jobs.ingest_batches(src(), out, ck)
+    second.coalesce(1).write.parquet(str(landing / "b"))
+    import pytest
+    with pytest.raises(Exception) as err:
+        jobs.ingest_batches(src(), out, ck)
+    assert "OutOfOrderError" in str(err.value) or isinstance(err.value, OutOfOrderError)
