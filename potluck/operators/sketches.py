@@ -16,14 +16,18 @@ QUANTILE_ACCURACY = 10_000     # rank error about 1 / accuracy
 
 
 def distinct_tokens(df: DataFrame, group_col: str, tokens_col: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct words per group (scope 'site') and overall (scope 'all')."""
+    """Estimated distinct words per group (scope 'site') and overall (scope 'all').
+
+    One aggregation over grouping sets (group) and (): ``grouping_id`` tells
+    the overall row from the group whose key is null.
+    """
     words = df.select(group_col, F.explode_outer(tokens_col).alias("token"))
-    per_group = words.groupBy(group_col).agg(
-        F.approx_count_distinct("token", rsd).cast("double").alias("est_tokens"))
-    overall = words.agg(F.approx_count_distinct("token", rsd).cast("double").alias("est_tokens"))
-    return per_group.select(F.lit("site").alias("scope"), F.col(group_col).alias("site"), "est_tokens") \
-        .unionByName(overall.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("site"),
-                                    "est_tokens"))
+    est = words.rollup(group_col).agg(
+        F.approx_count_distinct("token", rsd).cast("double").alias("est_tokens"),
+        F.grouping_id().alias("_gid"))
+    return est.select(
+        F.when(F.col("_gid") == 0, F.lit("site")).otherwise(F.lit("all")).alias("scope"),
+        F.col(group_col).alias("site"), "est_tokens")
 
 
 def size_quantiles(df: DataFrame, tokens_col: str, quantiles: list[float] = QUANTILES,

@@ -1,8 +1,8 @@
 """Jobs over the recipe table: cleaning, word statistics, features and clusters.
 
 Each job takes the session and the folder of input tables and returns a
-DataFrame.  Tokens are always computed with built-in expressions; the only
-Python that runs on executors is inside MLlib-free helpers that need numpy.
+DataFrame.  Word sets are computed with built-in expressions and features
+and clusters with MLlib stages; no Python runs on executors here.
 """
 
 from __future__ import annotations
@@ -75,20 +75,21 @@ def token_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usable_rows_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site: rows, rows that yield words, and distinct words used.
 
-    Row counts and word counts are aggregated separately so that one large
-    site never gathers its words into one group: distinct (site, token)
-    pairs are formed by a shuffle on both columns, then counted per site.
+    One pass: each row's words are exploded with their position, and the
+    row is counted once, at its first word (or at its empty set).  A first
+    aggregation by (site, word) dedups words map-side, so a large site costs
+    its distinct words, not its rows; a second sums per site.
     """
     t = with_tokens(recipes(spark, tables_dir).select("site", "NER"))
-    rows = t.groupBy("site").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("NER").isNotNull() & (F.size("tokens") > 0)).alias("n_usable"),
-    )
-    pairs = t.select("site", F.explode("tokens").alias("token")).distinct()
-    words = pairs.groupBy("site").agg(F.count(F.lit(1)).alias("n_tokens"))
-    out = rows.join(words, rows.site.eqNullSafe(words.site), "left").select(
-        rows.site, "n_rows", "n_usable", F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"))
-    return out
+    usable = F.col("NER").isNotNull() & (F.size("tokens") > 0)
+    e = t.select("site", usable.alias("usable"), F.posexplode_outer("tokens").alias("pos", "token"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    pairs = e.groupBy("site", "token").agg(
+        F.count_if(first).alias("rows"), F.count_if(first & F.col("usable")).alias("usable_rows"))
+    return pairs.groupBy("site").agg(
+        F.sum("rows").cast("bigint").alias("n_rows"),
+        F.sum("usable_rows").cast("bigint").alias("n_usable"),
+        F.count("token").alias("n_tokens"))
 
 
 def tokens_per_recipe_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
