@@ -215,7 +215,9 @@ def count_or_age_batches(df: DataFrame, key: str, order: str, ts: str,
     max_age_us = int(round(max_age_seconds * 1_000_000))
     base = df.select(F.col(key).alias("_key"), F.col(order).cast("bigint").alias("_ord"),
                      F.unix_micros(F.col(ts).cast("timestamp")).alias("_ts"))
-    pos = dense_positions(base, "_key", "_ord")
+    # Both passes read the numbered records; a checkpoint computes them once
+    # and keeps them through the loss of an executor.
+    pos = dense_positions(base, "_key", "_ord").checkpoint(eager=True)
     halo = pos.select("*", F.explode(_chunk_members(F.col("_pos"), chunk_rows, max_records)).alias("_chunk"))
     key_type = df.schema[key].dataType.simpleString()
     trans = halo.groupBy("_key", "_chunk").applyInPandas(

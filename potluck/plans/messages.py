@@ -110,20 +110,22 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each consumer group resumes per partition, and how much it has left to read.
 
-    The latest commits form a small table (groups x partitions); joining
-    the log to it on the partition lets every task count its own messages
-    at or past each resume point, with partial counts before the shuffle.
+    The latest commits form a small table (groups x partitions).  The log is
+    read once: each message is joined to the commits of its partition, one
+    placeholder row per commit keeps partitions without messages, and one
+    aggregation gives the last offset and the messages at or past the
+    resume point, with partial counts before the shuffle.
     """
     commits = read_table(spark, tables_dir, "consumer_commits")
     latest = latest_commits(commits)
     log = topic_log(spark, tables_dir).select("msg_partition", "msg_offset")
-    last = log.groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset"))
-    joined = log.join(latest, "msg_partition")
-    remaining = joined.groupBy("group_id", "msg_partition").agg(
-        F.count_if(F.col("msg_offset") >= F.col("committed_offset")).alias("remaining"))
-    out = latest.join(last, "msg_partition", "left").join(remaining, ["group_id", "msg_partition"], "left")
-    return out.select("group_id", "msg_partition", "committed_offset", "last_offset",
-                      F.coalesce("remaining", F.lit(0)).cast("bigint").alias("remaining"))
+    joined = log.join(latest, "msg_partition").select("group_id", "msg_partition", "committed_offset", "msg_offset")
+    placeholders = latest.select("group_id", "msg_partition", "committed_offset",
+                                 F.lit(None).cast("bigint").alias("msg_offset"))
+    return joined.unionByName(placeholders).groupBy("group_id", "msg_partition", "committed_offset").agg(
+        F.max("msg_offset").alias("last_offset"),
+        F.count_if(F.col("msg_offset") >= F.col("committed_offset")).alias("remaining"),
+    ).select("group_id", "msg_partition", "committed_offset", "last_offset", "remaining")
 
 
 def json_publish(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
