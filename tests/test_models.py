@@ -80,3 +80,20 @@ def test_name_ranks_over_partitions(spark, n_parts):
     got = {r.file_path: r.name_rank for r in name_ranks(df).collect()}
     expected = {p: i for i, p in enumerate(sorted(paths, key=lambda s: s.encode()), start=1)}
     assert got == expected
+
+
+def test_kmeans_rows_are_nearest_their_centre(spark, sf0001):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    model, out = recipes._fit_on_corpus(spark, sf0001, "tfidf", "kmeans", recipes.K_DEFAULT)
+    centres = np.array(model.stages[-1].clusterCenters())
+    rows = out.select(vector_to_array("features").alias("v"), "prediction").collect()
+    x = np.array([r.v for r in rows])
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    own = d[np.arange(len(rows)), [r.prediction for r in rows]]
+    assert np.all(own <= d.min(axis=1) + 1e-9)
+    same = {}
+    for r, v in zip(rows, x):
+        same.setdefault(v.tobytes(), set()).add(r.prediction)
+    assert all(len(s) == 1 for s in same.values())
