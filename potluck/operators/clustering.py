@@ -14,9 +14,11 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from potluck.functions.text import tokenize_sql
 from potluck.operators import features as feat
 
 ALGOS = ("kmeans", "bkm")
@@ -160,3 +162,14 @@ def cluster_count(model: PipelineModel) -> int:
     """Number of clusters the model can assign (its k, or fewer leaves)."""
     last = model.stages[-1]
     return len(last.clusterCenters())
+
+
+def with_text_stage(model: PipelineModel, text_col: str, tokens_col: str = "tokens") -> PipelineModel:
+    """The model preceded by a stage that cleans `text_col` into `tokens_col`.
+
+    The cleaning rule is stored as SQL inside the saved model, so a model
+    saved this way scores raw comma-separated text on its own, in batch or
+    streaming jobs, with no library code on the reading side.
+    """
+    stage = SQLTransformer(statement=f"SELECT *, {tokenize_sql(text_col)} AS `{tokens_col}` FROM __THIS__")
+    return PipelineModel(stages=[stage, *model.stages])

@@ -38,9 +38,12 @@ def saved_models(spark: SparkSession, model_dir: str) -> list[str]:
 
 
 def score_texts(model, name: str, df: DataFrame, text_col: str) -> DataFrame:
-    """Score a text column; every row gets a cluster, empty word sets included."""
-    t = df.withColumn("tokens", T.tokenize_text(F.col(text_col)))
-    return predict(model, t).withColumn("model_used", F.lit(name))
+    """Score a text column; every row gets a cluster, empty word sets included.
+
+    The model is given a first stage that cleans the text, the same rule as
+    `functions.text.tokenize_text`, so the scored pipeline is self-contained.
+    """
+    return predict(C.with_text_stage(model, text_col), df).withColumn("model_used", F.lit(name))
 
 
 def score_table(spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:

@@ -106,3 +106,17 @@ def test_score_request_log_covers_every_row(spark, sf001, trained):
     assert out.count() == spark.read.parquet(f"{sf001}/score_requests.parquet").count()
     summary = scoring.request_outcome_summary(spark, sf001).collect()
     assert sum(r.n_requests for r in summary) == out.count()
+
+
+def test_text_stage_model_saves_and_scores_raw_text(spark, sf001, trained, tmp_out):
+    model = C.load_model(trained, scoring.DEFAULT_MODEL)
+    rows = spark.read.parquet(f"{sf001}/recipe_rows.parquet").select("row_no", "NER")
+    from potluck.functions import text as T
+    direct = scoring.predict(model, rows.withColumn("tokens", T.tokenize_text(F.col("NER"))))
+    text_model = C.with_text_stage(model, "NER")
+    C.save_model(text_model, tmp_out, "with_text")
+    reloaded = C.load_model(tmp_out, "with_text")
+    via_text = scoring.predict(reloaded, rows)
+    a = {r.row_no: r.predicted_cluster for r in direct.select("row_no", "predicted_cluster").collect()}
+    b = {r.row_no: r.predicted_cluster for r in via_text.select("row_no", "predicted_cluster").collect()}
+    assert a == b
