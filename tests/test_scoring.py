@@ -120,3 +120,41 @@ def test_text_stage_model_saves_and_scores_raw_text(spark, sf001, trained, tmp_o
     a = {r.row_no: r.predicted_cluster for r in direct.select("row_no", "predicted_cluster").collect()}
     b = {r.row_no: r.predicted_cluster for r in via_text.select("row_no", "predicted_cluster").collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("table_dir", ["sf001", "odd"])
+def test_request_log_statuses_match_plain_rules(spark, request, table_dir):
+    import json
+
+    import pandas as pd
+
+    from plain_rules import tokens_of_array, tokens_of_text
+
+    folder = request.getfixturevalue(table_dir)
+    model_dir = training.ensure_trained(spark, folder)
+    saved = set(scoring.saved_models(spark, model_dir))
+    req = pd.read_parquet(f"{folder}/score_requests.parquet")
+    got = scoring.score_request_log(spark, folder).collect()
+    assert len(got) == len(req)
+    expected = []
+    for r in req.itertuples():
+        name = "recipe_cluster_model_" + r.route[len("/predict/"):] if r.route.startswith("/predict/") else None
+        if name not in saved:
+            expected.append((r.request_id, "model_error", None, None))
+            continue
+        try:
+            obj = json.loads(r.body) if r.body is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict) or "ingredients" not in obj:
+            expected.append((r.request_id, "bad_request", None, None))
+            continue
+        v = obj["ingredients"]
+        if v is not None and not isinstance(v, (str, list)):
+            expected.append((r.request_id, "bad_request", None, None))
+            continue
+        words = tokens_of_text(v) if isinstance(v, str) else tokens_of_array(v) if isinstance(v, list) else []
+        expected.append((r.request_id, "ok", name, tuple(sorted(words))))
+    got_rows = sorted((g.request_id, g.status, g.model_used) for g in got)
+    assert got_rows == sorted((e[0], e[1], e[2]) for e in expected)
+    assert all(g.predicted_cluster is not None for g in got if g.status == "ok")
