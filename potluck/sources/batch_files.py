@@ -28,7 +28,7 @@ class MissingFieldError(RuntimeError):
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """One row per file of `folder`: its full path and its whole text."""
-    df = spark.read.option("wholetext", "true").text(f"{folder.rstrip('/')}/{pattern}")
+    df = spark.read.text(f"{folder.rstrip('/')}/{pattern}", wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
 
 

@@ -48,7 +48,8 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str,
 def batch_file_stream(spark: SparkSession, folder: str, pattern: str = "*.json",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream whole JSON batch files from a folder as (file_path, body) rows."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", pattern)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(folder)

@@ -45,3 +45,32 @@ def test_publish_csv(spark, tmp_out):
         assert all(isinstance(v, str) for v in obj.values())
         assert obj["NER"] == ("" if row[6] is None else row[6])
     assert spark.read.parquet(f"{tmp_out}/topic").where(F.col("value").isNull()).count() == 0
+
+
+def test_batch_folder_readers_table_and_stream(spark, tmp_path):
+    from potluck.sources import batch_files as B
+    from potluck.streaming import jobs
+    from potluck.streaming.sources import batch_file_stream
+
+    folder = tmp_path / "batch_output"
+    folder.mkdir()
+    # Made-up batch files: an indented array, a lone object, a truncated body and a stray file.
+    (folder / "recipes_batch_20260304_132703_1.json").write_text(
+        '[\n  {"row_no": "1", "NER": "salt, pepper"},\n  {"row_no": "2", "NER": ["Olive Oil"]}\n]', encoding="utf-8")
+    (folder / "recipes_batch_20260304_132704_2.json").write_text('{"row_no": "3", "title": "Crème"}', encoding="utf-8")
+    (folder / "recipes_batch_20260304_132705_3.json").write_text('[{"row_no": "4"', encoding="utf-8")
+    (folder / "notes.txt").write_text("not a batch file", encoding="utf-8")
+
+    files = B.read_folder(spark, str(folder))
+    assert files.count() == 3
+    recs = B.record_columns(B.explode_records(files), ["row_no", "title", "NER"]).collect()
+    assert sorted(r.row_no for r in recs) == ["1", "2", "3"]
+    assert {r.row_no: r.title for r in recs}["3"] == "Crème"
+    assert [r.file_path for r in B.unreadable(files).collect()][0].endswith("_3.json")
+
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    for _ in range(2):
+        jobs.scan_batch_files(batch_file_stream(spark, str(folder)), sink, ck)
+    streamed = spark.read.parquet(sink).collect()
+    assert sorted(r.row_no for r in streamed) == ["1", "2", "3"]
+    assert {r.file_path for r in streamed} == {r.file_path for r in recs}
