@@ -16,7 +16,7 @@ from potluck.operators import clustering as C
 from potluck.operators import features as feat
 from potluck.operators import sketches
 from potluck.operators.columns import add_once
-from potluck.session import read_table
+from potluck.session import new_work_dir, read_table
 
 K_DEFAULT = 10
 K_SWEEP = range(2, 21)
@@ -209,12 +209,18 @@ def bisecting_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("row_no", F.col("prediction").cast("int").alias("cluster"))
 
 
-def fit_cluster_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labels of the usable recipes under all four feature/clusterer pairs (k = 10)."""
+def fit_cluster_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Labels of the usable recipes under all four feature/clusterer pairs (k = 10).
+
+    Each fitted model is stored as ``<feature_method>_<algo>`` below
+    `model_dir` (a fresh folder by default), so it can label rows again.
+    """
+    model_dir = model_dir or new_work_dir(spark, "fitted_models")
     parts = []
     for fm in C.FEATURE_METHODS:
         for algo in C.ALGOS:
-            _, out = _fit_on_corpus(spark, tables_dir, fm, algo, K_DEFAULT)
+            model, out = _fit_on_corpus(spark, tables_dir, fm, algo, K_DEFAULT)
+            C.save_model(model, model_dir, f"{fm}_{algo}")
             parts.append(out.select(F.lit(fm).alias("feature_method"), F.lit(algo).alias("algo"),
                                     "row_no", F.col("prediction").cast("int").alias("cluster")))
     result = parts[0]

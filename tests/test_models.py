@@ -43,8 +43,9 @@ def test_prior_max_across_blocks(spark):
             best = v if best is None else max(best, v)
 
 
-def test_fit_cluster_model_and_sweep_laws(spark, sf0001):
-    fits = recipes.fit_cluster_model(spark, sf0001).collect()
+def test_fit_cluster_model_and_sweep_laws(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "fitted")
+    fits = recipes.fit_cluster_model(spark, sf0001, folder).collect()
     corpus = recipes.filter_has_tokens(spark, sf0001).count()
     by_model = {}
     for r in fits:
@@ -52,6 +53,10 @@ def test_fit_cluster_model_and_sweep_laws(spark, sf0001):
     assert set(by_model) == {(f, a) for f in ("tfidf", "word2vec") for a in ("kmeans", "bkm")}
     for labels in by_model.values():
         assert len(labels) == corpus and set(labels) <= set(range(10))
+    from potluck.operators import clustering as C
+    stored = C.load_model(folder, "tfidf_kmeans")
+    again = {r.row_no: r.prediction for r in stored.transform(recipes.filter_has_tokens(spark, sf0001)).collect()}
+    assert again == {r.row_no: r.cluster for r in fits if (r.feature_method, r.algo) == ("tfidf", "kmeans")}
     sweep = recipes.k_sweep_silhouette(spark, sf0001).collect()
     assert [r.k for r in sweep] == list(range(2, 21))
     for r in sweep:
