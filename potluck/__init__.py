@@ -16,4 +16,13 @@ Subpackages:
 - ``streaming``: Structured Streaming jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in Python workers (grouped pandas steps, the streaming
+# state function) are shipped with the job by value, so executors need no
+# installed copy of this package.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -119,22 +119,27 @@ def batch_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel(files: DataFrame) -> DataFrame:
-    """One row: records read, with an NER value, usable; files read and unreadable."""
+    """One row: records read, with an NER value, usable; files read and unreadable.
+
+    One pass over the files: each body's records are counted with
+    higher-order functions over its parsed array, then one aggregation sums
+    the per-file counts.
+    """
     p = B.with_parsed_body(files)
-    recs = B.explode_records(files)
-    ner = J.field_variant(F.col("rec"), "NER")
-    t = recs.withColumn("tokens", T.tokenize_variant(ner))
-    per_file = t.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(ner.isNotNull() & (T.json_kind(ner) != "null")).alias("n_ner"),
-        F.count_if(ner.isNotNull() & (F.size("tokens") > 0)).alias("n_usable"))
-    rec_counts = per_file.agg(
+    recs = F.when(J.is_array(F.col("parsed")), F.try_variant_get(F.col("parsed"), "$", "array<variant>")) \
+        .when(J.is_object(F.col("parsed")), F.array(F.col("parsed")))
+    ners = F.transform(F.coalesce(recs, F.array().cast("array<variant>")), lambda r: J.field_variant(r, "NER"))
+    per_file = p.select(
+        F.size(F.coalesce(recs, F.array().cast("array<variant>"))).alias("n"),
+        F.size(F.filter(ners, lambda v: v.isNotNull() & (T.json_kind(v) != "null"))).alias("n_ner"),
+        F.size(F.filter(ners, lambda v: v.isNotNull() & (F.size(T.tokenize_variant(v)) > 0))).alias("n_usable"),
+        "readable")
+    return per_file.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_read"),
         F.coalesce(F.sum("n_ner"), F.lit(0)).cast("bigint").alias("rows_with_ner"),
         F.coalesce(F.sum("n_usable"), F.lit(0)).cast("bigint").alias("rows_usable"),
-        F.count_if(F.col("n") > 0).alias("files_read"))
-    bad = p.agg(F.count_if(~F.col("readable")).alias("files_unreadable"))
-    return rec_counts.join(bad, how="cross")
+        F.count_if(F.col("n") > 0).alias("files_read"),
+        F.count_if(~F.col("readable")).alias("files_unreadable"))
 
 
 def row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
