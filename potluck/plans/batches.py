@@ -118,6 +118,32 @@ def batch_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("readable"), n_records.cast("int").alias("n_records"))
 
 
+def _per_file_counts(files: DataFrame, with_usable: bool) -> DataFrame:
+    """Per file: records, records with an NER value, [usable records], readable."""
+    p = B.with_parsed_body(files)
+    recs = F.coalesce(
+        F.when(J.is_array(F.col("parsed")), F.try_variant_get(F.col("parsed"), "$", "array<variant>"))
+        .when(J.is_object(F.col("parsed")), F.array(F.col("parsed"))),
+        F.array().cast("array<variant>"))
+    ners = F.transform(recs, lambda r: J.field_variant(r, "NER"))
+    cols = [F.size(recs).alias("n"),
+            F.size(F.filter(ners, lambda v: v.isNotNull() & (T.json_kind(v) != "null"))).alias("n_ner"),
+            "readable"]
+    if with_usable:
+        cols.append(F.size(F.filter(ners, lambda v: v.isNotNull() & (F.size(T.tokenize_variant(v)) > 0)))
+                    .alias("n_usable"))
+    return p.select(*cols)
+
+
+def record_counts(files: DataFrame) -> DataFrame:
+    """One row: records read, records with an NER value, files read and unreadable (no cleaning)."""
+    return _per_file_counts(files, False).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.coalesce(F.sum("n_ner"), F.lit(0)).cast("bigint").alias("rows_with_ner"),
+        F.count_if(F.col("n") > 0).alias("files_read"),
+        F.count_if(~F.col("readable")).alias("files_unreadable"))
+
+
 def funnel(files: DataFrame) -> DataFrame:
     """One row: records read, with an NER value, usable; files read and unreadable.
 
@@ -125,16 +151,7 @@ def funnel(files: DataFrame) -> DataFrame:
     higher-order functions over its parsed array, then one aggregation sums
     the per-file counts.
     """
-    p = B.with_parsed_body(files)
-    recs = F.when(J.is_array(F.col("parsed")), F.try_variant_get(F.col("parsed"), "$", "array<variant>")) \
-        .when(J.is_object(F.col("parsed")), F.array(F.col("parsed")))
-    ners = F.transform(F.coalesce(recs, F.array().cast("array<variant>")), lambda r: J.field_variant(r, "NER"))
-    per_file = p.select(
-        F.size(F.coalesce(recs, F.array().cast("array<variant>"))).alias("n"),
-        F.size(F.filter(ners, lambda v: v.isNotNull() & (T.json_kind(v) != "null"))).alias("n_ner"),
-        F.size(F.filter(ners, lambda v: v.isNotNull() & (F.size(T.tokenize_variant(v)) > 0))).alias("n_usable"),
-        "readable")
-    return per_file.agg(
+    return _per_file_counts(files, True).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_read"),
         F.coalesce(F.sum("n_ner"), F.lit(0)).cast("bigint").alias("rows_with_ner"),
         F.coalesce(F.sum("n_usable"), F.lit(0)).cast("bigint").alias("rows_usable"),

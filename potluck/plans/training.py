@@ -50,11 +50,12 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
     B.require_files(files)
     B.require_field(B.explode_records(files), "NER")
     work = f"{model_dir.rstrip('/')}/_training"
-    batches.funnel(files).write.mode("overwrite").parquet(f"{work}/funnel")
-    counts = spark.read.parquet(f"{work}/funnel").first()
-    if counts["rows_usable"] == 0:
-        raise batches.NoUsableRowsError("no record yields ingredient words; nothing to train on")
     usable = batches.persist_usable_rows(files, f"{work}/usable_rows", mode="overwrite")
+    n_usable = usable.count()
+    batches.record_counts(files).withColumn("rows_usable", F.lit(n_usable).cast("bigint")) \
+        .write.mode("overwrite").parquet(f"{work}/funnel")
+    if n_usable == 0:
+        raise batches.NoUsableRowsError("no record yields ingredient words; nothing to train on")
     sl = slices.cumulative_slices(files.select("file_path"), "file_path").persist()
     files_per_slice = {r.slice_idx: r.n for r in sl.groupBy("slice_idx").agg(
         F.count(F.lit(1)).alias("n")).collect()}
