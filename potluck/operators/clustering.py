@@ -65,11 +65,6 @@ def variant_suffix_col(variant_id, algo, feature_method, k):
     return F.concat(variant_id, F.lit("_"), algo, F.lit("_"), feature_method, F.lit("_k"), k.cast("string"))
 
 
-def model_name_col(variant_id, algo, feature_method, k):
-    """Column expression of a variant's model name."""
-    return F.concat(F.lit(MODEL_PREFIX), variant_suffix_col(variant_id, algo, feature_method, k))
-
-
 def clusterer(algo: str, k: int, features_col: str = "features", prediction_col: str = "prediction"):
     if algo == "kmeans":
         return KMeans(featuresCol=features_col, predictionCol=prediction_col, k=k, seed=KMEANS_SEED,
@@ -151,19 +146,6 @@ def load_model(model_dir: str, name: str) -> PipelineModel:
         raise ModelNotFoundError(f"no saved model named {name!r} under {model_dir}") from exc
 
 
-def try_load_model(model_dir: str, name: str) -> PipelineModel | None:
-    try:
-        return load_model(model_dir, name)
-    except ModelNotFoundError:
-        return None
-
-
-def cluster_count(model: PipelineModel) -> int:
-    """Number of clusters the model can assign (its k, or fewer leaves)."""
-    last = model.stages[-1]
-    return len(last.clusterCenters())
-
-
 def with_text_stage(model: PipelineModel, text_col: str, tokens_col: str = "tokens") -> PipelineModel:
     """The model preceded by a stage that cleans `text_col` into `tokens_col`.
 

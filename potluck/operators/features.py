@@ -22,11 +22,6 @@ W2V_SEED = 42
 W2V_ROWS_PER_PARTITION = 1_000_000
 
 
-def english_stop_words() -> list[str]:
-    """The English stop-word list shipped with MLlib (181 words)."""
-    return StopWordsRemover.loadDefaultStopWords("english")
-
-
 def stop_words_remover(input_col: str = "tokens", output_col: str = "filtered") -> StopWordsRemover:
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=False)
 
