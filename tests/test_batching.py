@@ -73,3 +73,21 @@ def test_dense_positions_small_blocks(spark):
     out = dense_positions(df, "k", "o", block=8).collect()
     assert sorted((r.k, r.o, r._pos) for r in out) == [
         (1, 5, 0), (1, 9, 1), (1, 100, 2), (1, 101, 3), (1, 4000, 4), (2, 7, 0)]
+
+
+def test_events_by_type_with_long_age_limit(spark, sf001):
+    import pandas as pd
+
+    ev = pd.read_parquet(f"{sf001}/events.parquet")[["event_id", "ts", "event_type"]].dropna()
+    ev = ev.drop_duplicates(["event_type", "event_id"])
+    df = spark.createDataFrame(ev).withColumn("ts", F.col("ts").cast("timestamp"))
+    out = count_or_age_batches(df, "event_type", "event_id", "ts", max_records=100,
+                               max_age_seconds=36 * 3600, chunk_rows=500)
+    got = {(r.event_type, r.event_id): (r.batch_index, r.close_reason) for r in out.collect()}
+    reasons = set()
+    for kind, g in ev.sort_values("event_id").groupby("event_type"):
+        rows = [(int(i), int(pd.Timestamp(t).value // 1000)) for i, t in zip(g.event_id, g.ts)]
+        expected = plain_batches(rows, 100, 36 * 3600 * SEC)
+        assert [got[(kind, i)] for i, _ in rows] == expected
+        reasons |= {r for _, r in expected}
+    assert {"count", "age"} <= reasons
