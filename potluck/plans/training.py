@@ -94,8 +94,13 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
 
 
 def model_dir_for(spark: SparkSession, tables_dir: str) -> str:
-    """The model folder for one folder of input tables, below the checkpoint root."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    """The model folder for one folder of input tables in this application.
+
+    Jobs of one application share the models trained there; a new
+    application trains afresh rather than trust models from another run.
+    """
+    key = f"{os.path.abspath(tables_dir)}|{spark.sparkContext.applicationId}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/models/{tag}"
 
 
