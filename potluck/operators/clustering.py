@@ -114,6 +114,20 @@ def stable_layout(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
     return df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
 
 
+def training_input(df: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
+    """Persisted training input in its stable layout, and its row count.
+
+    The input is computed once: it is persisted while it is counted, laid
+    out, and the laid-out copy is materialized before the first is released.
+    """
+    df = df.persist()
+    n = df.count()
+    data = stable_layout(df, keys, n).persist()
+    data.count()
+    df.unpersist()
+    return data, n
+
+
 def fit(df: DataFrame, feature_method: str, algo: str, k: int, tokens_col: str = "tokens",
         n_rows: int | None = None) -> PipelineModel:
     return pipeline(feature_method, algo, k, tokens_col, n_rows).fit(df)

@@ -33,8 +33,7 @@ def basket_tokens(lineitem: DataFrame, part: DataFrame) -> DataFrame:
 
 def cluster_baskets(baskets: DataFrame, k: int = K_BASKETS) -> DataFrame:
     """TF-IDF k-means over basket word sets; one row per non-empty cluster, largest first."""
-    n = baskets.count()
-    data = C.stable_layout(baskets, ["l_orderkey"], n).persist()
+    data, n = C.training_input(baskets, ["l_orderkey"])
     model = C.fit(data, "tfidf", "kmeans", k, n_rows=n)
     sizes = model.transform(data).groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("n_baskets"))

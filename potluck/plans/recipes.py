@@ -180,9 +180,7 @@ def word2vec_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word2vec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean learned word vector (100 wide) of each usable recipe."""
-    f = _filtered_corpus(spark, tables_dir)
-    n = f.count()
-    f = C.stable_layout(f, ["row_no"], n)
+    f, n = C.training_input(_filtered_corpus(spark, tables_dir), ["row_no"])
     model = feat.word2vec("filtered", "vec", n_rows=n).fit(f)
     return model.transform(f).select("row_no", vector_to_array("vec").alias("vector"))
 
@@ -190,9 +188,8 @@ def word2vec(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clustering
 
 def _fit_on_corpus(spark: SparkSession, tables_dir: str, feature_method: str, algo: str, k: int):
-    c = corpus(recipes(spark, tables_dir).select("row_no", "NER")).select("row_no", "tokens")
-    n = c.count()
-    c = C.stable_layout(c, ["row_no"], n).persist()
+    c, n = C.training_input(corpus(recipes(spark, tables_dir).select("row_no", "NER")).select("row_no", "tokens"),
+                            ["row_no"])
     model = C.fit(c, feature_method, algo, k, n_rows=n)
     return model, model.transform(c)
 
@@ -234,9 +231,8 @@ def k_sweep_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Features are computed once and persisted; each k refits only k-means.
     """
-    c = corpus(recipes(spark, tables_dir).select("row_no", "NER")).select("row_no", "tokens")
-    n = c.count()
-    c = C.stable_layout(c, ["row_no"], n)
+    c, n = C.training_input(corpus(recipes(spark, tables_dir).select("row_no", "NER")).select("row_no", "tokens"),
+                            ["row_no"])
     f = feat.remove_stop_words(c, "tokens", "filtered")
     h = feat.hashing_tf("filtered", "raw_features").transform(f)
     vecs = feat.idf("raw_features", "features").fit(h).transform(h).select("row_no", "features").persist()
@@ -258,8 +254,7 @@ def cluster_representatives(tokens: DataFrame, key: str, feature_method: str = "
     Cluster ids are arbitrary; the smallest member key is a stable name, so
     two runs (or a known grouping) can be compared row by row.
     """
-    n = tokens.count()
-    data = C.stable_layout(tokens.select(key, "tokens"), [key], n).persist()
+    data, n = C.training_input(tokens.select(key, "tokens"), [key])
     model = C.fit(data, feature_method, algo, k, n_rows=n)
     pred = model.transform(data).select(key, "prediction").persist()
     reps = pred.groupBy("prediction").agg(F.min(key).alias("group_rep"))

@@ -113,8 +113,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "saved_models")
     corpus = R.corpus(read_table(spark, tables_dir, "recipe_rows").select("row_no", "NER")) \
         .select("row_no", "tokens")
-    n = corpus.count()
-    data = C.stable_layout(corpus, ["row_no"], n).persist()
+    data, n = C.training_input(corpus, ["row_no"])
     parts = []
     for v in training.read_variants(spark, tables_dir):
         if not v.supported:

@@ -65,6 +65,8 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
         rows = usable.join(in_slice, "file_path", "left_semi")
         n_rows = rows.count()
         n_files = files_per_slice.get(v.slice_idx, 0)
+        # The usable rows are a written table, so counting and laying them out
+        # read it twice rather than recompute anything.
         if n_rows < 2 * v.k:
             report.append((v.variant_id, v.model_name, n_files, n_rows, "too_few_rows", None, v.k))
             continue
