@@ -16,6 +16,7 @@ from potluck.operators import clustering as C
 from potluck.operators import features as feat
 from potluck.operators import sketches
 from potluck.operators.columns import add_once
+from potluck.operators.parallel import map_concurrently
 from potluck.session import new_work_dir, read_table
 
 K_DEFAULT = 10
@@ -213,13 +214,18 @@ def fit_cluster_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
     `model_dir` (a fresh folder by default), so it can label rows again.
     """
     model_dir = model_dir or new_work_dir(spark, "fitted_models")
-    parts = []
-    for fm in C.FEATURE_METHODS:
-        for algo in C.ALGOS:
-            model, out = _fit_on_corpus(spark, tables_dir, fm, algo, K_DEFAULT)
-            C.save_model(model, model_dir, f"{fm}_{algo}")
-            parts.append(out.select(F.lit(fm).alias("feature_method"), F.lit(algo).alias("algo"),
-                                    "row_no", F.col("prediction").cast("int").alias("cluster")))
+    c, n = C.training_input(corpus(recipes(spark, tables_dir).select("row_no", "NER")).select("row_no", "tokens"),
+                            ["row_no"])
+
+    def one_pair(pair: tuple[str, str]) -> DataFrame:
+        fm, algo = pair
+        model = C.fit(c, fm, algo, K_DEFAULT, n_rows=n)
+        C.save_model(model, model_dir, f"{fm}_{algo}")
+        return model.transform(c).select(F.lit(fm).alias("feature_method"), F.lit(algo).alias("algo"),
+                                         "row_no", F.col("prediction").cast("int").alias("cluster"))
+
+    # One corpus, four independent fits submitted side by side.
+    parts = map_concurrently(one_pair, [(fm, algo) for fm in C.FEATURE_METHODS for algo in C.ALGOS])
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -236,13 +242,16 @@ def k_sweep_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = feat.remove_stop_words(c, "tokens", "filtered")
     h = feat.hashing_tf("filtered", "raw_features").transform(f)
     vecs = feat.idf("raw_features", "features").fit(h).transform(h).select("row_no", "features").persist()
-    rows = []
-    for k in K_SWEEP:
+
+    def one_k(k: int) -> tuple:
         pred = C.clusterer("kmeans", k).fit(vecs).transform(vecs).persist()
         n_clusters = pred.select("prediction").distinct().count()
         sil = C.silhouette(pred) if n_clusters >= 2 else None
         pred.unpersist()
-        rows.append((k, n_clusters, sil))
+        return (k, n_clusters, sil)
+
+    # The fits share the persisted vectors and are independent of each other.
+    rows = map_concurrently(one_k, K_SWEEP)
     vecs.unpersist()
     return spark.createDataFrame(rows, "k int, n_clusters int, silhouette double")
 

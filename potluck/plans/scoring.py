@@ -17,6 +17,7 @@ from potluck.functions import text as T
 from potluck.functions.vectors import vector_parts
 from potluck.operators import clustering as C
 from potluck.operators.columns import add_once
+from potluck.operators.parallel import map_concurrently
 from potluck.plans import recipes as R
 from potluck.plans import training
 from potluck.session import new_work_dir, read_table
@@ -114,18 +115,18 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = R.corpus(read_table(spark, tables_dir, "recipe_rows").select("row_no", "NER")) \
         .select("row_no", "tokens")
     data, n = C.training_input(corpus, ["row_no"])
-    parts = []
-    for v in training.read_variants(spark, tables_dir):
-        if not v.supported:
-            continue
+    def one_variant(v) -> DataFrame:
         model = C.fit(data, v.feature_method, v.algo, v.k, n_rows=n)
         C.save_model(model, folder, v.model_name)
         C.save_model(model, folder, v.model_name, overwrite=True)
         loaded = C.load_model(folder, v.model_name)
         before = predict(model, data).select("row_no", F.col("predicted_cluster").alias("cluster_before"))
         after = predict(loaded, data).select("row_no", F.col("predicted_cluster").alias("cluster_after"))
-        parts.append(before.join(after, "row_no").select(F.lit(v.model_name).alias("model_name"), "row_no",
-                                                         "cluster_before", "cluster_after"))
+        return before.join(after, "row_no").select(F.lit(v.model_name).alias("model_name"), "row_no",
+                                                   "cluster_before", "cluster_after")
+
+    # Independent fits on one persisted corpus, submitted side by side.
+    parts = map_concurrently(one_variant, [v for v in training.read_variants(spark, tables_dir) if v.supported])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

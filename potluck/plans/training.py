@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from potluck.operators import clustering as C
 from potluck.operators import slices
+from potluck.operators.parallel import map_concurrently
 from potluck.plans import batches
 from potluck.session import checkpoint_root, read_table
 from potluck.sources import batch_files as B
@@ -59,20 +60,17 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
     sl = slices.cumulative_slices(files.select("file_path"), "file_path").persist()
     files_per_slice = {r.slice_idx: r.n for r in sl.groupBy("slice_idx").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    report = []
-    for v in variants:
+    def train_one(v: C.Variant) -> tuple:
         in_slice = sl.where(F.col("slice_idx") == v.slice_idx).select("file_path")
         rows = usable.join(in_slice, "file_path", "left_semi")
         n_rows = rows.count()
         n_files = files_per_slice.get(v.slice_idx, 0)
-        # The usable rows are a written table, so counting and laying them out
-        # read it twice rather than recompute anything.
         if n_rows < 2 * v.k:
-            report.append((v.variant_id, v.model_name, n_files, n_rows, "too_few_rows", None, v.k))
-            continue
+            return (v.variant_id, v.model_name, n_files, n_rows, "too_few_rows", None, v.k)
         if not v.supported:
-            report.append((v.variant_id, v.model_name, n_files, n_rows, "unsupported", None, v.k))
-            continue
+            return (v.variant_id, v.model_name, n_files, n_rows, "unsupported", None, v.k)
+        # The usable rows are a written table: counting and laying them out
+        # read it twice rather than recompute it.
         data = C.stable_layout(rows, ["file_path", "position"], n_rows).persist()
         try:
             model = C.fit(data, v.feature_method, v.algo, v.k, n_rows=n_rows)
@@ -84,11 +82,14 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
             (pred.select("file_path", "position", F.col("prediction").cast("int").alias("cluster"), "filtered")
              .write.mode("overwrite").parquet(f"{work}/labels/model_name={v.model_name}"))
             pred.unpersist()
-            report.append((v.variant_id, v.model_name, n_files, n_rows, "trained", sil, v.k))
+            return (v.variant_id, v.model_name, n_files, n_rows, "trained", sil, v.k)
         except Exception:
-            report.append((v.variant_id, v.model_name, n_files, n_rows, "failed", None, v.k))
+            return (v.variant_id, v.model_name, n_files, n_rows, "failed", None, v.k)
         finally:
             data.unpersist()
+
+    # Variants are independent; their jobs run side by side.
+    report = map_concurrently(train_one, variants)
     sl.unpersist()
     out = spark.createDataFrame(report, REPORT_SCHEMA)
     out.coalesce(1).write.mode("overwrite").parquet(f"{work}/report")
