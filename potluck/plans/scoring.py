@@ -32,6 +32,11 @@ def predict(model, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumn("predicted_cluster", F.col("prediction").cast("int"))
 
 
+def load_models(model_dir: str, names: list[str]) -> dict:
+    """Saved models by name, each loaded once (loads run side by side)."""
+    return dict(zip(names, map_concurrently(lambda n: C.load_model(model_dir, n), names)))
+
+
 def saved_models(spark: SparkSession, model_dir: str) -> list[str]:
     """Names of the models the training run saved."""
     rep = training.training_report(spark, model_dir)
@@ -66,11 +71,11 @@ def score_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     available = set(saved_models(spark, model_dir))
     rows = read_table(spark, tables_dir, "recipe_rows").select("row_no", "NER")
     tokens = rows.select("row_no", T.tokenize_text(F.col("NER")).alias("tokens")).persist()
+    models = load_models(model_dir, [n for n in _variant_names(spark, tables_dir) if n in available])
     parts = []
     for name in _variant_names(spark, tables_dir):
-        if name in available:
-            model = C.load_model(model_dir, name)
-            p = predict(model, tokens).select(F.lit(name).alias("model_name"), "row_no",
+        if name in models:
+            p = predict(models[name], tokens).select(F.lit(name).alias("model_name"), "row_no",
                                               F.lit("ok").alias("status"), "predicted_cluster")
         else:
             p = tokens.select(F.lit(name).alias("model_name"), "row_no", F.lit("model_error").alias("status"),
@@ -225,7 +230,7 @@ def score_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request scored by the model its route names, or an error status."""
     model_dir = training.ensure_trained(spark, tables_dir)
     names = saved_models(spark, model_dir)
-    models = {n: C.load_model(model_dir, n) for n in names}
+    models = load_models(model_dir, names)
     req = read_table(spark, tables_dir, "score_requests")
     labelled = label_requests(req, names).persist()
     return score_requests(labelled, models)

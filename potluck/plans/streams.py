@@ -77,7 +77,7 @@ def score_message_stream(spark: SparkSession, tables_dir: str,
 
 def _models(spark: SparkSession, tables_dir: str) -> dict:
     model_dir = training.ensure_trained(spark, tables_dir)
-    return {n: C.load_model(model_dir, n) for n in scoring.saved_models(spark, model_dir)}
+    return scoring.load_models(model_dir, scoring.saved_models(spark, model_dir))
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
