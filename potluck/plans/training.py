@@ -60,6 +60,7 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
     sl = slices.cumulative_slices(files.select("file_path"), "file_path").persist()
     files_per_slice = {r.slice_idx: r.n for r in sl.groupBy("slice_idx").agg(
         F.count(F.lit(1)).alias("n")).collect()}
+
     def train_one(v: C.Variant) -> tuple:
         in_slice = sl.where(F.col("slice_idx") == v.slice_idx).select("file_path")
         rows = usable.join(in_slice, "file_path", "left_semi")
@@ -72,6 +73,7 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
         # The usable rows are a written table: counting and laying them out
         # read it twice rather than recompute it.
         data = C.stable_layout(rows, ["file_path", "position"], n_rows).persist()
+        pred = None
         try:
             model = C.fit(data, v.feature_method, v.algo, v.k, n_rows=n_rows)
             pred = model.transform(data).persist()
@@ -81,11 +83,13 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
             C.save_model(model, model_dir, v.model_name, overwrite=True)
             (pred.select("file_path", "position", F.col("prediction").cast("int").alias("cluster"), "filtered")
              .write.mode("overwrite").parquet(f"{work}/labels/model_name={v.model_name}"))
-            pred.unpersist()
             return (v.variant_id, v.model_name, n_files, n_rows, "trained", sil, v.k)
         except Exception:
+            # A failed fit is reported and does not stop the other variants.
             return (v.variant_id, v.model_name, n_files, n_rows, "failed", None, v.k)
         finally:
+            if pred is not None:
+                pred.unpersist()
             data.unpersist()
 
     # Variants are independent; their jobs run side by side.
