@@ -158,3 +158,18 @@ def test_request_log_statuses_match_plain_rules(spark, request, table_dir):
     got_rows = sorted((g.request_id, g.status, g.model_used) for g in got)
     assert got_rows == sorted((e[0], e[1], e[2]) for e in expected)
     assert all(g.predicted_cluster is not None for g in got if g.status == "ok")
+
+
+def test_variant_statuses_are_independent(spark, sf001, tmp_out):
+    files = spark.read.parquet(f"{sf001}/batch_files.parquet").select("file_path", "body")
+    # Made-up variants: too many clusters for the first slice, an unsupported method, two supported fits.
+    variants = [C.Variant("x1", "kmeans", "tfidf", 500, 0), C.Variant("x2", "gmm", "tfidf", 10, 0),
+                C.Variant("x3", "kmeans", "tfidf", 5, 0), C.Variant("x4", "bkm", "word2vec", 5, 2)]
+    report = {r.variant_id: r for r in training.train_variants(spark, files, variants, tmp_out).collect()}
+    assert report["x1"].status == "too_few_rows" and report["x1"].silhouette is None
+    assert report["x2"].status == "unsupported"
+    assert report["x3"].status == "trained" and report["x4"].status == "trained"
+    assert report["x4"].n_files >= report["x3"].n_files
+    assert C.load_model(tmp_out, "recipe_cluster_model_x3_kmeans_tfidf_k5") is not None
+    with pytest.raises(C.ModelNotFoundError):
+        C.load_model(tmp_out, "recipe_cluster_model_x2_gmm_tfidf_k10")
