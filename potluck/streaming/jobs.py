@@ -26,13 +26,20 @@ from potluck.sources import messages as M
 BATCH_FILE_PREFIX = "recipes_batch_"
 
 
-def run_available(writer, checkpoint: str, start_path: str | None = None) -> StreamingQuery:
-    """Run a stream until it has caught up with its source, then stop."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def run_available(writer, checkpoint: str, start_path: str | None = None,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Start a checkpointed stream.
+
+    With no `trigger`, run until the stream has caught up with its source,
+    then stop (and raise its error, if any).  With a trigger such as
+    ``{"processingTime": "30 seconds"}``, return the running query.
+    """
+    w = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     q = w.start(start_path) if start_path else w.start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    if trigger is None:
+        q.awaitTermination()
+        if q.exception():
+            raise q.exception()
     return q
 
 
@@ -46,10 +53,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
 
 # ---------------------------------------------------------------- raw ingest
 
-def resumable_ingest(messages: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def resumable_ingest(messages: DataFrame, sink: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
     """Copy each message to the sink exactly once, decoded as text with a corrupt flag."""
     d = M.with_decoded(messages).select("msg_partition", "msg_offset", "msg_ts", "record", "corrupt")
-    return run_available(d.writeStream.format("parquet"), checkpoint, sink)
+    return run_available(d.writeStream.format("parquet"), checkpoint, sink, trigger)
 
 
 # ---------------------------------------------------------------- batching
@@ -117,7 +125,8 @@ def _batch_state_fn(max_records: int, max_age_us: int):
 
 
 def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
-                   max_records: int = MAX_RECORDS, max_age_seconds: float = MAX_AGE_SECONDS) -> StreamingQuery:
+                   max_records: int = MAX_RECORDS, max_age_seconds: float = MAX_AGE_SECONDS,
+                   trigger: dict | None = None) -> StreamingQuery:
     """Decode messages, quarantine bad ones, cut each partition into count-or-age
     batches and write every closed batch as one JSON-array file.
 
@@ -138,7 +147,7 @@ def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
         "value")
     q_quarantine = quarantine_stream.writeStream.foreachBatch(
         lambda df, bid: _write_batch(df, f"{out_dir}/quarantine", bid))
-    run_available(q_quarantine, f"{checkpoint}/quarantine")
+    run_available(q_quarantine, f"{checkpoint}/quarantine", trigger=trigger)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -151,7 +160,7 @@ def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
          .partitionBy("msg_partition", "file_name").text(f"{out_dir}/files/batch_id={batch_id}"))
         df.unpersist()
 
-    return run_available(batched.writeStream.foreachBatch(sink), f"{checkpoint}/batches")
+    return run_available(batched.writeStream.foreachBatch(sink), f"{checkpoint}/batches", trigger=trigger)
 
 
 def batched_rows(spark, out_dir: str) -> DataFrame:
@@ -165,7 +174,8 @@ def batched_rows(spark, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tokenizing
 
-def tokenize_messages(messages: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+def tokenize_messages(messages: DataFrame, out_dir: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Word sets of arriving messages (rule chosen per message); bad messages quarantined."""
     d = M.with_decoded(messages)
 
@@ -179,10 +189,11 @@ def tokenize_messages(messages: DataFrame, out_dir: str, checkpoint: str) -> Str
             F.octet_length("value").cast("int").alias("raw_bytes"), "value"), f"{out_dir}/quarantine", batch_id)
         df.unpersist()
 
-    return run_available(d.writeStream.foreachBatch(sink), checkpoint)
+    return run_available(d.writeStream.foreachBatch(sink), checkpoint, trigger=trigger)
 
 
-def funnel_counts(messages: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+def funnel_counts(messages: DataFrame, out_dir: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Running per-partition counts: read, decoded, with an NER value, usable.
 
     A streaming aggregation keeps the counts in the checkpointed state
@@ -202,29 +213,32 @@ def funnel_counts(messages: DataFrame, out_dir: str, checkpoint: str) -> Streami
     def sink(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/counts")
 
-    return run_available(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
+    return run_available(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger=trigger)
 
 
-def scan_batch_files(files: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def scan_batch_files(files: DataFrame, sink: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
     """Records of batch files as they land: file_path, row_no, title, NER, site."""
     recs = B.record_columns(B.explode_records(files), ["row_no", "title", "NER", "site"]) \
         .select("file_path", "row_no", "title", "NER", "site")
-    return run_available(recs.writeStream.format("parquet"), checkpoint, sink)
+    return run_available(recs.writeStream.format("parquet"), checkpoint, sink, trigger)
 
 
 # ---------------------------------------------------------------- scoring
 
-def score_messages(messages: DataFrame, model, model_name: str, sink: str, checkpoint: str) -> StreamingQuery:
+def score_messages(messages: DataFrame, model, model_name: str, sink: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
     """Cluster of every arriving recipe message (the model is loaded once, by the caller)."""
     d = M.with_decoded(messages).where(~F.col("corrupt"))
     t = d.select("msg_partition", "msg_offset",
                  T.tokenize_variant(J.field_variant(F.col("parsed"), "NER")).alias("tokens"))
     scored = scoring.predict(model, t).select(
         "msg_partition", "msg_offset", F.lit(model_name).alias("model_used"), "tokens", "predicted_cluster")
-    return run_available(scored.writeStream.format("parquet"), checkpoint, sink)
+    return run_available(scored.writeStream.format("parquet"), checkpoint, sink, trigger)
 
 
-def score_requests(requests: DataFrame, models: dict, sink: str, checkpoint: str) -> StreamingQuery:
+def score_requests(requests: DataFrame, models: dict, sink: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
     """Score arriving requests with the models their routes name; errors kept as rows."""
     labelled = scoring.label_requests(requests, list(models))
 
@@ -233,10 +247,11 @@ def score_requests(requests: DataFrame, models: dict, sink: str, checkpoint: str
         _write_batch(scoring.score_requests(df, models), sink, batch_id)
         df.unpersist()
 
-    return run_available(labelled.writeStream.foreachBatch(write), checkpoint)
+    return run_available(labelled.writeStream.foreachBatch(write), checkpoint, trigger=trigger)
 
 
-def cluster_counts(requests: DataFrame, models: dict, out_dir: str, checkpoint: str) -> StreamingQuery:
+def cluster_counts(requests: DataFrame, models: dict, out_dir: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
     """Running counts of ok requests per (model, predicted cluster) while requests are scored."""
     labelled = scoring.label_requests(requests, list(models)).where("status = 'ok'")
     parts = [scoring.predict(m, labelled.where(F.col("model_name") == n)).select("model_name", "predicted_cluster")
@@ -250,4 +265,4 @@ def cluster_counts(requests: DataFrame, models: dict, out_dir: str, checkpoint:
     def sink(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/counts")
 
-    return run_available(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
+    return run_available(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger=trigger)

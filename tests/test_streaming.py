@@ -90,3 +90,21 @@ def test_out_of_order_offsets_fail_loudly(spark, tmp_path):
     with pytest.raises(Exception) as err:
         jobs.ingest_batches(src(), out, ck)
     assert "OutOfOrderError" in str(err.value) or isinstance(err.value, OutOfOrderError)
+
+
+def test_running_trigger_returns_live_query(spark, sf001, tmp_path):
+    src = f"{sf001}/recipe_messages.parquet"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    staged = _split_log(src, str(landing), 2)
+    schema = spark.read.parquet(src).schema
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    q = jobs.resumable_ingest(folder_stream(spark, str(landing), schema), sink, ck,
+                              trigger={"processingTime": "1 second"})
+    try:
+        assert q.isActive
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(sink).count() == spark.read.parquet(src).count()
+    assert len(staged) == 2
