@@ -36,8 +36,12 @@ MIN_WORD_LENGTH = 3
 
 # A word character: any Unicode letter, digit or underscore.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
+# The lookahead on the terms' first letters is implied by the alternation;
+# it lets most positions fail before the costlier look-behind is tried.
+_NOISE_FIRST = "".join(sorted({t[0] for t in NOISE_TERMS}))
 NOISE_PATTERN = (
-    r"(?iu)(?<!" + _WORD_CHAR + r")(?:" + "|".join(NOISE_TERMS) + r")(?!" + _WORD_CHAR + r")"
+    r"(?iu)(?=[" + _NOISE_FIRST + r"])(?<!" + _WORD_CHAR + r")(?:" + "|".join(NOISE_TERMS) + r")(?!"
+    + _WORD_CHAR + r")"
 )
 # Parenthesised note inside one phrase; a comma ends a phrase, so a note
 # never spans one when the whole comma-separated text is cleaned at once.
