@@ -81,8 +81,8 @@ def score_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
             p = tokens.select(F.lit(name).alias("model_name"), "row_no", F.lit("model_error").alias("status"),
                               F.lit(None).cast("int").alias("predicted_cluster"))
         parts.append(p)
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "model_name string, row_no bigint, status string, predicted_cluster int")
+    for p in parts:
         out = out.unionByName(p)
     return out
 
@@ -132,8 +132,8 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     # Independent fits on one persisted corpus, submitted side by side.
     parts = map_concurrently(one_variant, [v for v in training.read_variants(spark, tables_dir) if v.supported])
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "model_name string, row_no bigint, cluster_before int, cluster_after int")
+    for p in parts:
         out = out.unionByName(p)
     return out
 

@@ -256,8 +256,9 @@ def cluster_counts(requests: DataFrame, models: dict, out_dir: str, checkpoint:
     labelled = scoring.label_requests(requests, list(models)).where("status = 'ok'")
     parts = [scoring.predict(m, labelled.where(F.col("model_name") == n)).select("model_name", "predicted_cluster")
              for n, m in models.items()]
-    scored = parts[0]
-    for p in parts[1:]:
+    # With no saved model no request is ok, and the counts stay empty.
+    scored = labelled.select("model_name", F.lit(None).cast("int").alias("predicted_cluster")).where(F.lit(False))
+    for p in parts:
         scored = scored.unionByName(p)
     counts = scored.groupBy(F.col("model_name").alias("model_used"), "predicted_cluster").agg(
         F.count(F.lit(1)).alias("n_requests"))

@@ -108,3 +108,10 @@ def test_running_trigger_returns_live_query(spark, sf001, tmp_path):
         q.stop()
     assert spark.read.parquet(sink).count() == spark.read.parquet(src).count()
     assert len(staged) == 2
+
+
+def test_cluster_counts_without_models(spark, sf001, tmp_path):
+    requests = spark.readStream.schema(spark.read.parquet(f"{sf001}/score_requests.parquet").schema) \
+        .option("pathGlobFilter", "score_requests.parquet").parquet(sf001)
+    jobs.cluster_counts(requests, {}, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert spark.read.parquet(str(tmp_path / "out" / "counts")).count() == 0
