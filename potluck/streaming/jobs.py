@@ -64,7 +64,7 @@ def resumable_ingest(messages: DataFrame, sink: str, checkpoint: str,
 
 _BATCH_OUT = ("kind string, msg_partition int, msg_offset bigint, msg_ts timestamp, batch_index bigint, "
               "closes boolean, file_name string, body string, n_records int, first_offset bigint, "
-              "last_offset bigint")
+              "last_offset bigint, reason string, raw_bytes int, value binary")
 _BATCH_STATE = "batch_index long, count long, clock long, pending string, last_offset long"
 
 
@@ -89,8 +89,14 @@ def _batch_state_fn(max_records: int, max_age_us: int):
         if last_offset is not None and len(pdf) and int(pdf["msg_offset"].iloc[0]) <= last_offset:
             raise OutOfOrderError(f"partition {key[0]}: offset {int(pdf['msg_offset'].iloc[0])} "
                                   f"arrived after offset {last_offset}")
-        rows, files = [], []
-        for off, ts, ts_us, rec in zip(pdf["msg_offset"], pdf["msg_ts"], pdf["_ts_us"], pdf["record"]):
+        rows, files, bad = [], [], []
+        for off, ts, ts_us, rec, corrupt, reason, raw, value in zip(
+                pdf["msg_offset"], pdf["msg_ts"], pdf["_ts_us"], pdf["record"], pdf["corrupt"],
+                pdf["reason"], pdf["raw_bytes"], pdf["value"]):
+            if corrupt:
+                # Quarantined messages pass through and do not count toward batches.
+                bad.append((int(off), ts, reason, None if pd.isna(raw) else int(raw), value))
+                continue
             if clock is None:
                 clock = int(ts_us)
             count += 1
@@ -107,20 +113,25 @@ def _batch_state_fn(max_records: int, max_age_us: int):
             last_offset = int(pdf["msg_offset"].iloc[-1])
         state.update((index, count, clock, json.dumps(pending), last_offset))
         part = key[0]
+        n_rows, n_files, n_bad = len(rows), len(files), len(bad)
         out = pd.DataFrame({
-            "kind": ["row"] * len(rows) + ["file"] * len(files),
-            "msg_partition": [part] * (len(rows) + len(files)),
-            "msg_offset": [r[0] for r in rows] + [f[6] for f in files],
-            "msg_ts": [r[1] for r in rows] + [f[7] for f in files],
-            "batch_index": [r[2] for r in rows] + [f[0] for f in files],
-            "closes": [r[3] for r in rows] + [True] * len(files),
-            "file_name": [None] * len(rows) + [f[1] for f in files],
-            "body": [None] * len(rows) + [f[2] for f in files],
-            "n_records": [None] * len(rows) + [f[3] for f in files],
-            "first_offset": [None] * len(rows) + [f[4] for f in files],
-            "last_offset": [None] * len(rows) + [f[5] for f in files],
+            "kind": ["row"] * n_rows + ["file"] * n_files + ["quarantine"] * n_bad,
+            "msg_partition": [part] * (n_rows + n_files + n_bad),
+            "msg_offset": [r[0] for r in rows] + [f[6] for f in files] + [b[0] for b in bad],
+            "msg_ts": [r[1] for r in rows] + [f[7] for f in files] + [b[1] for b in bad],
+            "batch_index": [r[2] for r in rows] + [f[0] for f in files] + [None] * n_bad,
+            "closes": [r[3] for r in rows] + [True] * n_files + [None] * n_bad,
+            "file_name": [None] * n_rows + [f[1] for f in files] + [None] * n_bad,
+            "body": [None] * n_rows + [f[2] for f in files] + [None] * n_bad,
+            "n_records": [None] * n_rows + [f[3] for f in files] + [None] * n_bad,
+            "first_offset": [None] * n_rows + [f[4] for f in files] + [None] * n_bad,
+            "last_offset": [None] * n_rows + [f[5] for f in files] + [None] * n_bad,
+            "reason": [None] * (n_rows + n_files) + [b[2] for b in bad],
+            "raw_bytes": [None] * (n_rows + n_files) + [b[3] for b in bad],
+            "value": [None] * (n_rows + n_files) + [b[4] for b in bad],
         })
-        yield out.astype({"msg_offset": "int64", "batch_index": "int64", "closes": "bool"})
+        yield out.astype({"msg_offset": "int64", "batch_index": "Int64", "closes": "boolean", "n_records": "Int64",
+                          "first_offset": "Int64", "last_offset": "Int64", "raw_bytes": "Int64"})
     return fn
 
 
@@ -135,24 +146,21 @@ def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
     by partition and file name) and ``quarantine``.  Records must arrive in
     offset order within a partition, as a topic delivers them.
     """
-    d = M.with_decoded(messages)
-    good = d.where(~F.col("corrupt")).select(
-        "msg_partition", "msg_offset", "msg_ts", F.unix_micros("msg_ts").alias("_ts_us"), "record")
-    batched = good.groupBy("msg_partition").applyInPandasWithState(
+    d = M.with_decoded(messages).select(
+        "msg_partition", "msg_offset", "msg_ts", F.unix_micros("msg_ts").alias("_ts_us"), "record", "corrupt",
+        "reason", F.octet_length("value").cast("int").alias("raw_bytes"), "value")
+    # One stateful pass per partition: decodable records are batched, the
+    # rest are passed through to quarantine, so the topic is read once.
+    batched = d.groupBy("msg_partition").applyInPandasWithState(
         _batch_state_fn(max_records, int(max_age_seconds * 1_000_000)), _BATCH_OUT, _BATCH_STATE,
         "append", GroupStateTimeout.NoTimeout)
 
-    quarantine_stream = d.where(F.col("corrupt")).select(
-        "msg_partition", "msg_offset", "msg_ts", "reason", F.octet_length("value").cast("int").alias("raw_bytes"),
-        "value")
-    q_quarantine = quarantine_stream.writeStream.foreachBatch(
-        lambda df, bid: _write_batch(df, f"{out_dir}/quarantine", bid))
-    run_available(q_quarantine, f"{checkpoint}/quarantine", trigger=trigger)
-
     def sink(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         _write_batch(df.where("kind = 'row'").select("msg_partition", "msg_offset", "msg_ts", "batch_index",
                                                      "closes"), f"{out_dir}/rows", batch_id)
+        _write_batch(df.where("kind = 'quarantine'").select("msg_partition", "msg_offset", "msg_ts", "reason",
+                                                            "raw_bytes", "value"), f"{out_dir}/quarantine", batch_id)
         files = df.where("kind = 'file'")
         _write_batch(files.select("msg_partition", "batch_index", "n_records", "first_offset", "last_offset",
                                   "file_name"), f"{out_dir}/closed", batch_id)
@@ -160,7 +168,7 @@ def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
          .partitionBy("msg_partition", "file_name").text(f"{out_dir}/files/batch_id={batch_id}"))
         df.unpersist()
 
-    return run_available(batched.writeStream.foreachBatch(sink), f"{checkpoint}/batches", trigger=trigger)
+    return run_available(batched.writeStream.foreachBatch(sink), checkpoint, trigger=trigger)
 
 
 def batched_rows(spark, out_dir: str) -> DataFrame:

@@ -67,6 +67,9 @@ def test_stream_batching_matches_table_batching(spark, sf001, tmp_path):
         assert got[(r.msg_partition, r.msg_offset)] == (r.batch_index, bool(closed[key]), int(sizes[key]))
     files = spark.read.text(f"{out}/files").count()
     assert files == int(closed.sum())
+    q = {(r.msg_partition, r.msg_offset, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    want = {(r.msg_partition, r.msg_offset, r.reason) for r in M.quarantine(spark.read.parquet(src)).collect()}
+    assert q == want
 
 
 
