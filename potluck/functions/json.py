@@ -1,13 +1,15 @@
 """JSON decoding and encoding expressions for recipe records and messages.
 
-Decoding goes through Spark's VARIANT type: ``try_parse_json`` parses a text
-once, keeps the JSON type of every value, and never fails a query on a bad
-input.  Fields are then read by exact key.
+Texts are parsed into Spark's VARIANT type, which keeps the JSON type of every
+value; a bad input gives null and never fails a query.  Fields are then read by
+exact key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The columns of the recipe CSV, in header order.
@@ -23,9 +25,48 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+def _parsed(text: Column, records: bool) -> Column:
+    """The one JSON value in `text` as VARIANT, or as an array of them if `records`; else null.
+
+    The value is parsed as the first of two elements, the second being a hash
+    of the text, which the text cannot hold itself.  Anything after the value,
+    which a parser would otherwise skip, makes the array invalid or hides the hash.
+    """
+    session = SparkSession.getActiveSession()
+    if session:  # of a repeated key the last value counts, as in other JSON readers
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    mark = F.xxhash64(text)
+    second = F.concat(F.lit("["), mark, F.lit("]")) if records else mark.cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), second, F.lit("]")), "array<array<variant>>" if records else "array<variant>", strict)
+
+    def first(pair: Column) -> Column:
+        last = F.get(pair, F.lit(1))
+        found = F.try_variant_get(F.get(last, F.lit(0)) if records else last, "$", "bigint")
+        return F.when((F.size(pair) == 2) & (found == mark), F.get(pair, F.lit(0)))
+
+    # The records of a file can be too many to copy; they are rather parsed again for the check.
+    return first(pair) if records else _once(pair, first)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with `value` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_json(text: Column) -> Column:
-    """VARIANT of a JSON text, or null if the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text, or null if the text is null or not exactly one JSON value."""
+    return _parsed(text, records=False)
+
+
+def parse_records(text: Column) -> Column:
+    """The records of a batch-file body: the elements of a JSON array, or one object; else null.
+
+    Each record is a VARIANT of its own, so the length of the whole text isn't
+    limited by what one VARIANT can hold.
+    """
+    one = _once(parse_json(text), lambda value: F.when(is_object(value), F.array(value)))
+    return F.when(text.rlike(r"^\s*\["), _parsed(text, records=True)).otherwise(one)
 
 
 def is_object(parsed: Column) -> Column:

@@ -29,8 +29,7 @@ MAX_ITER = 20
 KMEANS_TOL = 1e-4
 KMEANS_INIT_STEPS = 2
 BKM_MIN_DIVISIBLE = 1.0
-ROWS_PER_TRAINING_PARTITION = 250_000
-MIN_ROWS_PER_TRAINING_PARTITION = 5_000
+ROWS_PER_TRAINING_PARTITION = 20_000
 
 
 class ModelNotFoundError(RuntimeError):
@@ -93,13 +92,9 @@ def pipeline(feature_method: str, algo: str, k: int, tokens_col: str = "tokens",
     return Pipeline(stages=stages)
 
 
-def training_partitions(spark, n_rows: int) -> int:
-    """Partitions for training input: enough to use every core, at least
-    `MIN_ROWS_PER_TRAINING_PARTITION` rows each, and at most
-    `ROWS_PER_TRAINING_PARTITION` rows each as the data grows."""
-    by_size = math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)
-    by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TRAINING_PARTITION))
-    return max(1, by_size, by_cores)
+def training_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
+    """Partitions for training input, by its size alone, so that every cluster lays it out alike."""
+    return max(1, math.ceil(n_rows / rows_per_partition))
 
 
 def stable_layout(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
@@ -107,10 +102,9 @@ def stable_layout(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
 
     Cluster results depend on the layout, so rows are range-partitioned on
     their identifying keys into a count of partitions derived from the row
-    count and the cluster's parallelism, then sorted: refitting on the same
-    data on the same cluster gives the same model.
+    count, then sorted: refitting on the same data gives the same model.
     """
-    parts = training_partitions(df.sparkSession, n_rows)
+    parts = training_partitions(n_rows)
     return df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
 
 

@@ -19,7 +19,7 @@ W2V_VECTOR_SIZE = 100       # width of a learned word vector
 W2V_MIN_COUNT = 5           # words seen fewer times get no vector
 W2V_WINDOW = 5
 W2V_SEED = 42
-W2V_ROWS_PER_PARTITION = 1_000_000
+W2V_ROWS_PER_PARTITION = 100_000
 
 
 def stop_words_remover(input_col: str = "tokens", output_col: str = "filtered") -> StopWordsRemover:
@@ -40,14 +40,15 @@ def idf(input_col: str = "raw_features", output_col: str = "features",
 
 def word2vec(input_col: str = "filtered", output_col: str = "features", n_rows: int | None = None,
              vector_size: int = W2V_VECTOR_SIZE, min_count: int = W2V_MIN_COUNT,
-             window: int = W2V_WINDOW, seed: int = W2V_SEED) -> Word2Vec:
+             window: int = W2V_WINDOW, seed: int = W2V_SEED,
+             rows_per_partition: int = W2V_ROWS_PER_PARTITION) -> Word2Vec:
     """Skip-gram word vectors; a row's vector is the mean over its words, unknown
     words counting in the divisor.
 
-    Training runs on one partition for small inputs, as the library default,
-    and on one partition per million rows beyond that, up to 256.
+    Training runs on one partition for each `rows_per_partition` rows, whose
+    vectors are averaged.
     """
-    parts = 1 if not n_rows else max(1, min(256, -(-n_rows // W2V_ROWS_PER_PARTITION)))
+    parts = max(1, -(-(n_rows or 1) // rows_per_partition))
     return Word2Vec(inputCol=input_col, outputCol=output_col, vectorSize=vector_size,
                     minCount=min_count, windowSize=window, seed=seed, numPartitions=parts)
 

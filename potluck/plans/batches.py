@@ -44,9 +44,7 @@ def compact_records(files: DataFrame, out_dir: str, quarantine_dir: str | None =
     prune by file; no directory per file is created.
     """
     recs = B.compact(B.explode_records(files))
-    n_files = files.count()
-    parts = max(1, min(n_files, 1 + n_files // 1000))
-    (recs.repartitionByRange(parts, "file_path").sortWithinPartitions("file_path", "position")
+    (recs.repartitionByRange("file_path").sortWithinPartitions("file_path", "position")
      .write.mode("errorifexists").parquet(out_dir))
     if quarantine_dir:
         B.unreadable(files).write.mode("errorifexists").parquet(quarantine_dir)
@@ -108,23 +106,18 @@ def cumulative_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file with its name rank, parsed stamp and index, readability and record count."""
-    files = B.with_parsed_body(batch_file_table(spark, tables_dir).select("file_path", "body"))
-    ranked = slices.name_ranks(files, "file_path")
+    # Only names, flags and counts take part in the ranking, not the bodies.
+    files = B.with_records(batch_file_table(spark, tables_dir).select("file_path", "body")).select(
+        "file_path", "readable", F.when(F.col("readable"), F.size("records")).alias("n_records"))
     stamp, index = B.name_parts(F.col("file_path"))
-    n_records = F.when(J.is_array(F.col("parsed")),
-                       F.array_size(F.try_variant_get(F.col("parsed"), "$", "array<variant>"))) \
-        .when(J.is_object(F.col("parsed")), F.lit(1))
-    return ranked.select("file_path", "name_rank", stamp.alias("stamp"), index.alias("file_index"),
-                         F.col("readable"), n_records.cast("int").alias("n_records"))
+    return slices.name_ranks(files, "file_path").select(
+        "file_path", "name_rank", stamp.alias("stamp"), index.alias("file_index"), "readable", "n_records")
 
 
 def _per_file_counts(files: DataFrame, with_usable: bool) -> DataFrame:
     """Per file: records, records with an NER value, [usable records], readable."""
-    p = B.with_parsed_body(files)
-    recs = F.coalesce(
-        F.when(J.is_array(F.col("parsed")), F.try_variant_get(F.col("parsed"), "$", "array<variant>"))
-        .when(J.is_object(F.col("parsed")), F.array(F.col("parsed"))),
-        F.array().cast("array<variant>"))
+    p = B.with_records(files)
+    recs = F.coalesce(F.col("records"), F.array().cast("array<variant>"))
     ners = F.transform(recs, lambda r: J.field_variant(r, "NER"))
     cols = [F.size(recs).alias("n"),
             F.size(F.filter(ners, lambda v: v.isNotNull() & (T.json_kind(v) != "null"))).alias("n_ner"),

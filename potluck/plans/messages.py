@@ -170,14 +170,13 @@ def write_batch_files(batches: DataFrame, out_dir: str) -> None:
     The writer commits through Spark's output committer, so files appear
     atomically; partitions never share a folder.
     """
-    (batches.select("msg_partition", "file_name", "body").repartition("msg_partition", "file_name")
-     .write.mode("errorifexists").partitionBy("msg_partition", "file_name").text(out_dir))
+    (batches.select("msg_partition", "file_name", "body").write.mode("errorifexists").partitionBy("msg_partition", "file_name").text(out_dir))
 
 
 def json_batch_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decoded messages batched per partition and written as one JSON-array file per batch."""
     d = M.with_decoded(topic_log(spark, tables_dir)).where(~F.col("corrupt")) \
-        .select("msg_partition", "msg_offset", "msg_ts", "record")
+        .select("msg_partition", "msg_offset", "msg_ts", F.to_json("parsed").alias("record"))
     labels = batching.count_or_age_batches(d, "msg_partition", "msg_offset", "msg_ts")
     b = batch_files_of(labels, d).persist()
     write_batch_files(b, out_dir or new_work_dir(spark, "batch_files"))

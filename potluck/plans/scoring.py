@@ -227,13 +227,16 @@ def score_requests(labelled: DataFrame, models: dict) -> DataFrame:
 
 
 def score_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged request scored by the model its route names, or an error status."""
+    """Score every logged request with the model its route names; results and errors go to an output table."""
     model_dir = training.ensure_trained(spark, tables_dir)
     names = saved_models(spark, model_dir)
     models = load_models(model_dir, names)
     req = read_table(spark, tables_dir, "score_requests")
     labelled = label_requests(req, names).persist()
-    return score_requests(labelled, models)
+    out = new_work_dir(spark, "scored_requests")
+    score_requests(labelled, models).write.parquet(out)
+    labelled.unpersist()
+    return spark.read.parquet(out)
 
 
 

@@ -12,7 +12,9 @@ Artifacts below the model folder:
 
 - ``<model_name>/``: the saved ``PipelineModel``;
 - ``_training/funnel``: records read, with an NER value and usable;
-- ``_training/report``: one row per variant (status, rows, silhouette);
+- ``_training/report``: one row per variant (status, rows, silhouette, and
+  the error of a failed fit);
+- ``_training/sizes``: training rows per cluster of every trained model;
 - ``_training/labels``: (model_name, file_path, position, cluster, filtered)
   for every trained model's slice rows.
 """
@@ -33,7 +35,8 @@ from potluck.session import checkpoint_root, read_table
 from potluck.sources import batch_files as B
 
 REPORT_SCHEMA = ("variant_id string, model_name string, n_files bigint, n_rows bigint, "
-                 "status string, silhouette double, k int")
+                 "status string, silhouette double, k int, error string")
+SIZES_SCHEMA = "model_name string, cluster int, n_rows bigint"
 TOP_TOKENS_PER_CLUSTER = 10
 EXTRA_CLUSTERS_SHOWN = 5
 
@@ -67,9 +70,9 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
         n_rows = rows.count()
         n_files = files_per_slice.get(v.slice_idx, 0)
         if n_rows < 2 * v.k:
-            return (v.variant_id, v.model_name, n_files, n_rows, "too_few_rows", None, v.k)
+            return (v.variant_id, v.model_name, n_files, n_rows, "too_few_rows", None, v.k, None)
         if not v.supported:
-            return (v.variant_id, v.model_name, n_files, n_rows, "unsupported", None, v.k)
+            return (v.variant_id, v.model_name, n_files, n_rows, "unsupported", None, v.k, None)
         # The usable rows are a written table: counting and laying them out
         # read it twice rather than recompute it.
         data = C.stable_layout(rows, ["file_path", "position"], n_rows).persist()
@@ -83,10 +86,10 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
             C.save_model(model, model_dir, v.model_name, overwrite=True)
             (pred.select("file_path", "position", F.col("prediction").cast("int").alias("cluster"), "filtered")
              .write.mode("overwrite").parquet(f"{work}/labels/model_name={v.model_name}"))
-            return (v.variant_id, v.model_name, n_files, n_rows, "trained", sil, v.k)
-        except Exception:
-            # A failed fit is reported and does not stop the other variants.
-            return (v.variant_id, v.model_name, n_files, n_rows, "failed", None, v.k)
+            return (v.variant_id, v.model_name, n_files, n_rows, "trained", sil, v.k, None)
+        except Exception as exc:
+            # A failed fit is reported with its reason and does not stop the other variants.
+            return (v.variant_id, v.model_name, n_files, n_rows, "failed", None, v.k, f"{type(exc).__name__}: {exc}")
         finally:
             if pred is not None:
                 pred.unpersist()
@@ -95,6 +98,10 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
     # Variants are independent; their jobs run side by side.
     report = map_concurrently(train_one, variants)
     sl.unpersist()
+    trained = [r[1] for r in report if r[4] == "trained"]
+    if trained:
+        (training_labels(spark, model_dir).where(F.col("model_name").isin(trained)).groupBy("model_name", "cluster")
+         .agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(f"{work}/sizes"))
     out = spark.createDataFrame(report, REPORT_SCHEMA)
     out.coalesce(1).write.mode("overwrite").parquet(f"{work}/report")
     return spark.read.parquet(f"{work}/report")
@@ -148,9 +155,11 @@ def train_cluster_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows per cluster of every trained variant."""
-    labels = training_labels(spark, ensure_trained(spark, tables_dir))
-    return labels.groupBy("model_name", "cluster").agg(F.count(F.lit(1)).alias("n_rows"))
+    """Training rows per cluster of every variant that the last training run trained."""
+    model_dir = ensure_trained(spark, tables_dir)
+    if training_report(spark, model_dir).where("status = 'trained'").isEmpty():
+        return spark.createDataFrame([], SIZES_SCHEMA)
+    return spark.read.schema(SIZES_SCHEMA).parquet(f"{model_dir}/_training/sizes")
 
 
 def top_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

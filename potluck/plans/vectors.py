@@ -43,7 +43,7 @@ def first_distinct(df: DataFrame, key: str, vec_col: str, n: int) -> DataFrame:
 def assign_fixed_centres(spark: SparkSession, tables_dir: str, k: int = N_CENTRES) -> DataFrame:
     """Nearest of k fixed points for every vector, via a k-means model fitted on exactly those points.
 
-    With k distinct points and k clusters, each point becomes a centre; the
+    Started from k of k distinct points, each point becomes a centre; the
     centre ids are mapped back to the points' keys by scoring the points.
     """
     e = complete_vectors(read_table(spark, tables_dir, "embeddings"))
@@ -52,7 +52,7 @@ def assign_fixed_centres(spark: SparkSession, tables_dir: str, k: int = N_CENTRE
     centre_rows = vecs.join(centres.select("vec_id"), "vec_id", "left_semi").persist()
     if centre_rows.count() < k:
         raise ValueError(f"fewer than {k} distinct vectors")
-    model = KMeans(k=k, seed=1, maxIter=20, tol=1e-4).fit(centre_rows)
+    model = KMeans(k=k, initMode="random", seed=1, maxIter=20, tol=1e-4).fit(centre_rows)
     # The k centre rows map each model cluster to a point key; the mapping has k rows.
     mapping = model.transform(centre_rows).groupBy("prediction").agg(
         F.min("vec_id").alias("centre_vec_id"), F.count(F.lit(1)).alias("n"))

@@ -7,7 +7,7 @@ that are empty or do not parse yield no records and are listed separately.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from potluck.functions import json as J
@@ -26,10 +26,20 @@ class MissingFieldError(RuntimeError):
     """Raised when no record carries a required field."""
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """One row per file of `folder`: its full path and its whole text."""
-    df = spark.read.text(f"{folder.rstrip('/')}/{pattern}", wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
+def named_file(path) -> Column:
+    """The path of a batch file; for a file written by Spark, that of the folder named after it."""
+    return F.regexp_replace(path, r"/file_name=([^/]+)/part-[^/]*$", "/$1")
+
+
+def read_folder(spark: SparkSession, folder: str, pattern: str = r"\.json$") -> DataFrame:
+    """One row per batch file in `folder` or below: its full path and its whole text.
+
+    Reads plain files and what ``write_batch_files`` writes.  `pattern` is a
+    regular expression for the path.
+    """
+    df = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    return df.select(named_file(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("body")) \
+        .where(F.col("file_path").rlike(pattern))
 
 
 def require_files(files: DataFrame) -> DataFrame:
@@ -39,11 +49,9 @@ def require_files(files: DataFrame) -> DataFrame:
     return files
 
 
-def with_parsed_body(files: DataFrame) -> DataFrame:
-    """Add ``parsed`` (VARIANT or null) and ``readable`` (array or one object)."""
-    return add_once(files, "parsed", J.parse_json(F.col("body"))).withColumn(
-        "readable", J.is_array(F.col("parsed")) | J.is_object(F.col("parsed"))
-    )
+def with_records(files: DataFrame) -> DataFrame:
+    """Add ``records`` (array of VARIANT, or null) and ``readable`` (a JSON array or one object)."""
+    return add_once(files, "records", J.parse_records(F.col("body"))).withColumn("readable", F.col("records").isNotNull())
 
 
 def explode_records(files: DataFrame) -> DataFrame:
@@ -52,18 +60,14 @@ def explode_records(files: DataFrame) -> DataFrame:
     Each element of an array body is a record; a body that is one object is
     the record at position 1.
     """
-    p = with_parsed_body(files).where("readable")
-    as_array = F.when(
-        J.is_array(F.col("parsed")), F.try_variant_get(F.col("parsed"), "$", "array<variant>")
-    ).otherwise(F.array(F.col("parsed")))
-    return p.select("file_path", F.posexplode(as_array).alias("pos0", "rec")).select(
+    return files.select("file_path", F.posexplode(J.parse_records(F.col("body"))).alias("pos0", "rec")).select(
         "file_path", (F.col("pos0") + 1).cast("int").alias("position"), "rec"
     )
 
 
 def unreadable(files: DataFrame) -> DataFrame:
     """Files whose body is empty or is not a JSON array or object."""
-    return with_parsed_body(files).where(~F.col("readable")).select("file_path")
+    return with_records(files).where(~F.col("readable")).select("file_path")
 
 
 def record_columns(records: DataFrame, fields: list[str]) -> DataFrame:
@@ -119,9 +123,10 @@ def name_parts(file_path) -> tuple:
     def part(start: int, length: int):
         return F.substring(text, start, length).cast("int")
 
-    # The stamp is a UTC wall-clock time, whatever the session's time zone.
-    utc = F.make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
+    # The stamp is a UTC wall-clock time, whatever the session's time zone; an
+    # impossible date and an index beyond 64 bits give null.
+    utc = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
                            part(14, 2).cast("decimal(8,6)"), F.lit("UTC"))
     stamp = F.when(ok, utc)
-    index = F.when(ok, F.regexp_extract(name, BATCH_FILE_NAME, 2).cast("decimal(38,0)").cast("bigint"))
+    index = F.when(ok, F.regexp_extract(name, BATCH_FILE_NAME, 2).try_cast("bigint"))
     return stamp, index

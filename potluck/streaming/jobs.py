@@ -147,7 +147,8 @@ def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
     offset order within a partition, as a topic delivers them.
     """
     d = M.with_decoded(messages).select(
-        "msg_partition", "msg_offset", "msg_ts", F.unix_micros("msg_ts").alias("_ts_us"), "record", "corrupt",
+        "msg_partition", "msg_offset", "msg_ts", F.unix_micros("msg_ts").alias("_ts_us"),
+        F.to_json("parsed").alias("record"), "corrupt",
         "reason", F.octet_length("value").cast("int").alias("raw_bytes"), "value")
     # One stateful pass per partition: decodable records are batched, the
     # rest are passed through to quarantine, so the topic is read once.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from potluck.session import table_path
+from potluck.sources.batch_files import named_file
 from potluck.sources.messages import from_kafka
 
 
@@ -20,7 +21,8 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    # A file stream takes a folder or a pattern; the pattern matches one file as well as a folder of parts.
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
@@ -45,12 +47,13 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str,
     return from_kafka(reader.load())
 
 
-def batch_file_stream(spark: SparkSession, folder: str, pattern: str = "*.json",
+def batch_file_stream(spark: SparkSession, folder: str, pattern: str = r"\.json$",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream whole JSON batch files from a folder as (file_path, body) rows."""
+    """Stream whole JSON batch files from a folder and below as (file_path, body) rows."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(folder)
-    return df.select(F.col("path").alias("file_path"), F.col("content").cast("string").alias("body"))
+    return df.select(named_file(F.col("path")).alias("file_path"), F.col("content").cast("string").alias("body")) \
+        .where(F.col("file_path").rlike(pattern))

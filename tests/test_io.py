@@ -74,3 +74,45 @@ def test_batch_folder_readers_table_and_stream(spark, tmp_path):
     streamed = spark.read.parquet(sink).collect()
     assert sorted(r.row_no for r in streamed) == ["1", "2", "3"]
     assert {r.file_path for r in streamed} == {r.file_path for r in recs}
+
+
+def test_written_batches_are_read_back_as_files_and_as_a_stream(spark, tmp_path):
+    import datetime as dt
+
+    from potluck.plans.messages import batch_files_of, write_batch_files
+    from potluck.sources import batch_files as B
+    from potluck.streaming.sources import batch_file_stream
+
+    # Made-up messages: partition 0 has two batches, partition 1 one.
+    at = dt.datetime(2026, 3, 4, 13, 27, 3)
+    rows = [(0, 1, 1), (0, 2, 1), (0, 5, 2), (1, 1, 1)]
+    labels = spark.createDataFrame([(p, o, b, True) for p, o, b in rows], "msg_partition int, msg_offset bigint, batch_index bigint, closes boolean")
+    decoded = spark.createDataFrame([(p, o, at, f'{{"row_no":"{p}{o}"}}') for p, o, _ in rows],
+                                    "msg_partition int, msg_offset bigint, msg_ts timestamp, record string")
+    folder = str(tmp_path / "batches")
+    write_batch_files(batch_files_of(labels, decoded), folder)
+
+    def found(files):
+        records = B.record_columns(B.explode_records(files), ["row_no"]).collect()
+        return sorted((r.file_path.rsplit("/", 2)[1:], r.row_no) for r in records)
+
+    first = found(B.read_folder(spark, folder))
+    assert [n for _, n in first] == ["01", "02", "05", "11"]
+    assert {name for (_, name), _ in first} == {f"recipes_batch_{at:%Y%m%d_%H%M%S}_{i}.json" for i in (1, 2)}
+    query = batch_file_stream(spark, folder).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck")) \
+        .trigger(availableNow=True).start(str(tmp_path / "streamed"))
+    query.awaitTermination()
+    assert found(spark.read.parquet(str(tmp_path / "streamed"))) == first
+
+
+def test_streams_read_one_file_and_a_folder_of_parts(spark, sf0001, tmp_path):
+    from potluck.streaming.sources import table_stream
+
+    table = spark.read.parquet(f"{sf0001}/recipe_messages.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "recipe_messages.parquet"))
+    for i, folder in enumerate([sf0001, str(tmp_path)]):
+        query = table_stream(spark, folder, "recipe_messages", 1).writeStream.format("parquet") \
+            .option("checkpointLocation", str(tmp_path / f"ck{i}")).trigger(availableNow=True).start(str(tmp_path / f"out{i}"))
+        query.awaitTermination()
+        assert spark.read.parquet(str(tmp_path / f"out{i}")).exceptAll(table).isEmpty()
+        assert spark.read.parquet(str(tmp_path / f"out{i}")).count() == table.count()

@@ -3,9 +3,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from potluck.functions import json as J
 from potluck.functions import text as T
 from potluck.session import read_table
-from plain_rules import clean_one, phrases_of_text, tokens_of_array, tokens_of_text
+from plain_rules import cleaned, phrases_between_commas, tokens_of_array, tokens_of_text
 
 # Inputs from the documented tokenizer cases, with their expected word sets.
 TEXT_CASES = [
@@ -68,6 +69,33 @@ def test_array_cases(spark):
         assert sorted(tokens_of_array(json.loads(raw))) == sorted(expected), raw
 
 
+# Expected results worked out by hand: (text, value as JSON or None).
+JSON_CASES = [
+    ('{"a": 1}', '{"a":1}'), (' {"a": 1} \n', '{"a":1}'), ('{"a": 1, "a": 2}', '{"a":2}'), ("[]", "[]"), ('"x"', '"x"'),
+    ('{"row_no":"2"} xyz', None), ('{"a":1}{"b":2}', None), ('{"a":1},{"b":2}', None), ("[1,2]]", None), ('{"a":1},"end"]', None),
+    ('{"a":1', None), ("", None), (" ", None), (None, None), ("{'a':1}", None), ('{"a":NaN}', None),
+]
+
+
+def test_only_one_whole_json_value_parses(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(JSON_CASES)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", F.to_json(J.parse_json(F.col("t"))).alias("v")).collect()}
+    assert got == {i: v for i, (_, v) in enumerate(JSON_CASES)}
+
+
+def test_records_of_batch_bodies(spark):
+    bodies = ['[{"a":1}, {"a":2}]', ' [ ]', '{"a":3}', '[{"a":1}] x', "5", '[{"a":1}', None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(bodies)], "i int, t string")
+    got = [r.v for r in df.orderBy("i").select(F.to_json(J.parse_records(F.col("t"))).alias("v")).collect()]
+    assert got == ['[{"a":1},{"a":2}]', "[]", '[{"a":3}]', None, None, None, None]
+
+
+def test_no_record_of_a_huge_file_is_lost(spark):
+    record = F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}'))
+    body = F.concat(F.lit("["), F.array_join(F.array_repeat(record, 140), ","), F.lit("]"))
+    assert spark.range(1_000_000, 1_000_001).select(F.size(J.parse_records(body)).alias("n")).first().n == 140
+
+
 def test_variant_kinds(spark):
     rows = ['{"NER": "salt"}', '{"NER": ["salt"]}', '{"NER": null}', "{}", '{"NER": 5}']
     df = spark.createDataFrame([(r,) for r in rows], "t string")
@@ -88,5 +116,5 @@ def test_tokenizer_matches_plain_rule_on_table(spark, request, table_dir):
     ).toPandas()
     for r in out.itertuples():
         assert sorted(r.tokens) == sorted(tokens_of_text(r.NER)), r.NER
-        assert list(r.phrases) == phrases_of_text(r.NER), r.NER
-        assert list(r.cleaned) == [clean_one(p) for p in phrases_of_text(r.NER)], r.NER
+        assert list(r.phrases) == phrases_between_commas(r.NER), r.NER
+        assert list(r.cleaned) == [cleaned(p) for p in phrases_between_commas(r.NER)], r.NER
