@@ -30,7 +30,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from potluck.llm.workers import Memo, blocks, built_once
+from potluck.llm.workers import Memo, blocks, built_once, text_session
 
 START = 0
 
@@ -212,7 +212,7 @@ def text_encoder(data: dict):
     split = splitter.pre_tokenizer.pre_tokenize_str
     split_latin, is_latin = latin_splitter(json.loads(data["splitter"])), re.compile("[!-~\u00a1-\u024f]+").fullmatch
     encode_word = word_encoder(data)
-    words = Memo(lambda word: np.array(encode_word(word), "<i4").tobytes())
+    words = Memo(lambda word: np.array(encode_word(word), "<i4").tobytes(), limit=200_000)
     added = data["added"]
     at_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
@@ -250,7 +250,7 @@ def encode(df: DataFrame, automaton: dict, text: str = "text", ids: str = "token
     `automaton` comes from ``load_automaton``.  A null or empty text gives an
     empty array; an existing column named `ids` is replaced, others are kept.
     """
-    shared = df.sparkSession.sparkContext.broadcast(automaton)
+    shared = text_session(df).sparkContext.broadcast(automaton)
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
@@ -264,7 +264,7 @@ def encode(df: DataFrame, automaton: dict, text: str = "text", ids: str = "token
 
 def decode(df: DataFrame, automaton: dict, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that token ids stand for as column `text`; null ids give an empty text."""
-    shared = df.sparkSession.sparkContext.broadcast(automaton)
+    shared = text_session(df).sparkContext.broadcast(automaton)
 
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from potluck.llm.byte_bpe import tiktoken_encoding
-from potluck.llm.workers import built_once
+from potluck.llm.workers import built_once, text_session
 
 MARKS = ("<|im_start|>", "<|im_end|>")
 TRAINED_ROLE = "assistant"
@@ -65,7 +65,7 @@ def format_conversations(df: DataFrame, tokenizer: dict, key: str = "conv_id", t
     repeated rows are kept.  A null role or text counts as empty.  Rows with a
     null key form one conversation.
     """
-    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = text_session(df).sparkContext.broadcast(tokenizer)
     value = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     turns = F.sort_array(F.collect_list(F.struct(F.col(turn).alias("turn"), value(role).alias("role"), value(text).alias("text"))))
 
@@ -106,7 +106,7 @@ def describe(formatted: DataFrame, tokenizer: dict, key: str = "conv_id") -> Dat
     """
     from hashlib import sha256
 
-    shared = formatted.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = text_session(formatted).sparkContext.broadcast(tokenizer)
     shape = "n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,formatted_chars:bigint"
 
     @F.arrow_udf(f"struct<{shape}>")

@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from potluck.llm.workers import text_session
+
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 BUCKETS = 1 << 16
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 
 
 def ngram_blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,7 +54,7 @@ def _ngrams(parts: list[tuple[str, int]], owners: list[int]) -> tuple[np.ndarray
     starts = place - np.repeat(ends - sizes, sizes) < np.repeat([n for _, n in parts], sizes)
     text = np.repeat(owners, sizes)
     value, found_text, found = np.zeros(len(codes), np.uint64), [], []
-    for n in range(1, max(ORDERS) + 1):
+    for n in range(1, min(max(ORDERS), len(codes)) + 1):
         value[: len(codes) - n + 1] = value[: len(codes) - n + 1] * np.uint64(0x100000001B3) + codes[n - 1 :] + np.uint64(1)
         if n in ORDERS:
             whole = starts & (left >= n)
@@ -87,6 +89,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", smoot
             buckets, numbers = np.append(used, -1), np.append(row[used], documents[name])
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(buckets)), pa.array(buckets, pa.int64()), pa.array(numbers, pa.int64())], ["lang", "bucket", "n"])
 
+    text_session(labelled)
     rows = labelled.select(F.col(text), F.col(language).cast("string")).dropna()
     summed = rows.mapInArrow(counts, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = sorted(set(summed["lang"].to_pylist()))
@@ -106,7 +109,7 @@ def predict(df: DataFrame, model: dict, text: str = "text", language: str = "lan
     every text if no language was learned.  Columns that already have these names
     are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = text_session(df).sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def scored(column: pa.Array) -> pa.Array:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from potluck.llm.workers import text_session
+
 WORD = re.compile(r"\w+")
 
 # Notices as they are commonly written, by SPDX identifier.
@@ -130,6 +132,8 @@ def scan_licenses(df: DataFrame, templates: dict[str, str] = NOTICES, coverage:
     A notice is found where at least `coverage` of a template's words are
     matched in order.  Texts without one, null and empty texts have no row.
     """
+    text_session(df)
+
     @F.arrow_udf("array<struct<license:string,coverage:double,start:bigint,end:bigint,notice:string>>")
     def notices(texts: pa.Array) -> pa.Array:
         scanner = Scanner(templates, coverage)

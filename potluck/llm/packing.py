@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from potluck.llm.byte_bpe import text_encoder
-from potluck.llm.workers import built_once
+from potluck.llm.workers import built_once, text_session
 from potluck.session import new_work_dir
 
 PIECE = "array<struct<start:bigint,length:bigint,doc_tokens:bigint,token_ids:binary>>"
@@ -32,7 +32,7 @@ def token_pieces(df: DataFrame, tokenizer: dict, text: str = "text", end_id: int
     `doc_tokens` and `token_ids`, consecutive little-endian 32-bit ids.  A null
     or empty text has one piece, the end id alone.
     """
-    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = text_session(df).sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf(PIECE)
     def cut(texts: pa.Array) -> pa.Array:
@@ -61,7 +61,8 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[t
     """Packing patterns for a histogram of lengths: (number of packs, {length: pieces of it in each pack}).
 
     Every step either uses up a length or a pattern, so there are at most two
-    patterns for each length, whatever the counts.
+    patterns for each length, whatever the counts.  Packs that are not even half
+    full in the end are put together.
     """
     packs: list[tuple[int, int, int, dict[int, int]]] = []  # minus the room left, serial number, packs, pattern
     serial = 0
@@ -78,6 +79,22 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[t
             used = min(count, left)
             left -= used
             heapq.heappush(packs, (room + length, serial, used, pattern | {length: pattern.get(length, 0) + 1}))
+    while packs and -packs[0][0] * 2 >= max_length:
+        room, number, count, pattern = heapq.heappop(packs)
+        fill = max_length + room
+        copies = min(count, max_length // fill)
+        if copies > 1:
+            parts = [(count // copies, {n: c * copies for n, c in pattern.items()}), (1, {n: c * (count % copies) for n, c in pattern.items()})]
+            rest = parts[: 1 + (count % copies > 0)]
+        elif packs and -packs[0][0] >= fill:
+            room, _, others, other = heapq.heappop(packs)
+            rest = [(1, {n: pattern.get(n, 0) + other.get(n, 0) for n in pattern | other}), (others - 1, other)][: 1 + (others > 1)]
+        else:
+            heapq.heappush(packs, (room, number, count, pattern))
+            break
+        for number_of_packs, joined in rest:
+            serial += 1
+            heapq.heappush(packs, (sum(n * c for n, c in joined.items()) - max_length, serial, number_of_packs, joined))
     return [(count, pattern) for _, _, count, pattern in sorted(packs, key=lambda p: p[1])]
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from potluck.llm.components import connected_components
-from potluck.llm.workers import blocks
+from potluck.llm.workers import blocks, text_session
 from potluck.session import new_work_dir
 
 BITS = 64
@@ -64,6 +64,8 @@ def fingerprint(text: str, words: int) -> int:
 
 def with_fingerprints(df: DataFrame, text: str = "text", words: int = 4) -> DataFrame:
     """Add the fingerprint of each text as column `fingerprint` (a signed 64-bit number); null counts as empty."""
+    text_session(df)
+
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t.as_py() or "", words) for t in texts], np.uint64).view(np.int64))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from potluck.llm.byte_bpe import text_encoder, token_lengths
-from potluck.llm.workers import built_once
+from potluck.llm.workers import built_once, text_session
 
 # Characters at the end of a chunk that a later character could still change:
 # longer than any contraction or added token.
@@ -91,7 +91,7 @@ def count_tokens(df: DataFrame, tokenizer: dict, text: str = "text", limit: int
     `tokenizer` comes from ``load_byte_bpe``.  A null text counts as empty, with
     no tokens.  Columns that already have one of the three names are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = text_session(df).sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:

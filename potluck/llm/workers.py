@@ -6,6 +6,16 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+
+# Whole texts are long, and a worker holds a batch of them with all that is made from it.
+TEXTS_PER_BATCH = 1_000
+
+
+def text_session(df: DataFrame) -> SparkSession:
+    """The session of `df`, set to hand workers at most `TEXTS_PER_BATCH` rows at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    return df.sparkSession
 
 
 def built_once(shared: Broadcast, name: str, build: Callable[[dict], Any]) -> Any:
@@ -23,7 +33,7 @@ def built_once(shared: Broadcast, name: str, build: Callable[[dict], Any]) -> An
 class Memo(dict):
     """Results of a function by argument; starts afresh after `limit` distinct arguments."""
 
-    def __init__(self, compute: Callable[[str], Any], limit: int = 500_000):
+    def __init__(self, compute: Callable[[str], Any], limit: int = 250_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
