@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from potluck.operators import clustering as C
 from potluck.plans import batches, messages, scoring, training
-from potluck.session import new_work_dir
+from potluck.session import new_work_dir, read_table
 from potluck.streaming import jobs
 from potluck.streaming.sources import table_stream
 
@@ -49,6 +49,37 @@ def ingest_recipe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.batched_rows(spark, f"{work}/out")
 
 
+def resume_from_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch, for each consumer group, the messages past its latest committed offsets.
+
+    Every group has its own stream, batch files, quarantine and progress.
+    Its new positions are written as commits, from which a later run can start.
+    The driver holds the names of the groups, not their messages.
+    """
+    work = new_work_dir(spark, "resume")
+    messages.latest_commits(read_table(spark, tables_dir, "consumer_commits")).write.parquet(f"{work}/starts")
+    starts = spark.read.parquet(f"{work}/starts")
+    groups = [r.group_id for r in starts.select("group_id").distinct().orderBy("group_id").collect()]
+    found = spark.createDataFrame([], "group_id string, msg_partition int, msg_offset bigint, batch_index bigint, closed boolean, n_records int")
+    for number, group in enumerate(groups):
+        out = f"{work}/group-{number}"
+        start = starts.where(F.col("group_id").eqNullSafe(F.lit(group))).select("msg_partition", "committed_offset")
+
+        def unread() -> DataFrame:
+            log = table_stream(spark, tables_dir, "recipe_messages")
+            return log.join(start, "msg_partition", "left").where(
+                F.col("committed_offset").isNull() | (F.col("msg_offset") >= F.col("committed_offset"))).select(log.columns)
+
+        _runs(lambda: jobs.ingest_batches(unread(), out, f"{out}-checkpoint"))
+        read = spark.read.parquet(f"{out}/rows").select("msg_partition", "msg_offset").unionByName(
+            spark.read.parquet(f"{out}/quarantine").select("msg_partition", "msg_offset"))
+        (read.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("committed_offset"))
+         .select(F.lit(group).cast("string").alias("group_id"), "msg_partition", "committed_offset", F.current_timestamp().alias("committed_at"))
+         .write.mode("append").parquet(f"{work}/commits"))
+        found = found.unionByName(jobs.batched_rows(spark, out).withColumn("group_id", F.lit(group).cast("string")))
+    return found
+
+
 def stream_tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word sets of messages as they arrive, text or array rule per message."""
     work = new_work_dir(spark, "stream_tokenize")

@@ -102,7 +102,7 @@ def _batch_state_fn(max_records: int, max_age_us: int):
             count += 1
             pending.append([int(off), rec])
             closes = count >= max_records or int(ts_us) - clock >= max_age_us
-            rows.append((int(off), ts, index, closes))
+            rows.append((int(off), ts, index, closes, rec))
             if closes:
                 stamp = pd.Timestamp(int(ts_us), unit="us").strftime("%Y%m%d_%H%M%S")
                 files.append((index, f"{BATCH_FILE_PREFIX}{stamp}_{index}.json",
@@ -122,7 +122,7 @@ def _batch_state_fn(max_records: int, max_age_us: int):
             "batch_index": [r[2] for r in rows] + [f[0] for f in files] + [None] * n_bad,
             "closes": [r[3] for r in rows] + [True] * n_files + [None] * n_bad,
             "file_name": [None] * n_rows + [f[1] for f in files] + [None] * n_bad,
-            "body": [None] * n_rows + [f[2] for f in files] + [None] * n_bad,
+            "body": [r[4] for r in rows] + [f[2] for f in files] + [None] * n_bad,
             "n_records": [None] * n_rows + [f[3] for f in files] + [None] * n_bad,
             "first_offset": [None] * n_rows + [f[4] for f in files] + [None] * n_bad,
             "last_offset": [None] * n_rows + [f[5] for f in files] + [None] * n_bad,
@@ -142,7 +142,7 @@ def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
     batches and write every closed batch as one JSON-array file.
 
     Output folders below `out_dir`: ``rows`` (one row per decoded record with
-    its batch), ``files`` (one text file per closed batch, in a folder named
+    its batch and text, so the records of open batches can be read as well), ``files`` (one text file per closed batch, in a folder named
     by partition and file name) and ``quarantine``.  Records must arrive in
     offset order within a partition, as a topic delivers them.
     """
@@ -159,7 +159,7 @@ def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
     def sink(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         _write_batch(df.where("kind = 'row'").select("msg_partition", "msg_offset", "msg_ts", "batch_index",
-                                                     "closes"), f"{out_dir}/rows", batch_id)
+                                                     "closes", F.col("body").alias("record")), f"{out_dir}/rows", batch_id)
         _write_batch(df.where("kind = 'quarantine'").select("msg_partition", "msg_offset", "msg_ts", "reason",
                                                             "raw_bytes", "value"), f"{out_dir}/quarantine", batch_id)
         files = df.where("kind = 'file'")

@@ -118,3 +118,30 @@ def test_cluster_counts_without_models(spark, sf001, tmp_path):
         .option("pathGlobFilter", "score_requests.parquet").parquet(sf001)
     jobs.cluster_counts(requests, {}, str(tmp_path / "out"), str(tmp_path / "ck"))
     assert spark.read.parquet(str(tmp_path / "out" / "counts")).count() == 0
+
+
+def test_groups_resume_at_their_commits(spark, sf0001):
+    import json
+
+    from plain_rules import plain_batches
+    from potluck.plans.streams import resume_from_commits
+
+    log = spark.read.parquet(f"{sf0001}/recipe_messages.parquet").orderBy("msg_partition", "msg_offset").collect()
+    latest = {}
+    for c in sorted(spark.read.parquet(f"{sf0001}/consumer_commits.parquet").collect(), key=lambda c: (c.committed_at, c.committed_offset)):
+        latest[c.group_id, c.msg_partition] = c.committed_offset
+
+    def is_object(value):
+        try:
+            return isinstance(json.loads(bytes(value).decode()), dict)
+        except (TypeError, ValueError):
+            return False
+
+    wanted = set()
+    for group in {g for g, _ in latest}:
+        for part in {m.msg_partition for m in log}:
+            rows = [(m.msg_offset, int(m.msg_ts.timestamp() * 1_000_000 + 0.5)) for m in log
+                    if m.msg_partition == part and m.msg_offset >= latest.get((group, part), 0) and is_object(m.value)]
+            wanted |= {(group, part, offset, index) for (offset, _), (index, _) in zip(rows, plain_batches(rows))}
+    got = resume_from_commits(spark, sf0001).collect()
+    assert {(r.group_id, r.msg_partition, r.msg_offset, r.batch_index) for r in got} == wanted and len(got) == len(wanted)
