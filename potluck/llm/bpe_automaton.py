@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from potluck.llm.workers import Memo, blocks, built_once, text_session
 
 START = 0
+# Words whose ids a worker keeps; each takes about 200 bytes.
+MEMO_WORDS = 500_000
 
 
 class _Table:
@@ -226,10 +228,18 @@ def text_encoder(data: dict):
             return encode_plain(part)
         return b"".join([np.array([added[p]], "<i4").tobytes() if p in added else encode_plain(p) for p in at_added.split(part)])
 
-    memo = Memo(encode_part)
-    if data["suffix"]:  # white space only separates words, so what stands between spaces is encoded alone
-        return lambda text: b"".join(
-            [b"".join(map(memo.__getitem__, b.replace("\n", " ").split(" "))) for b in blocks(text)])
+    memo = Memo(encode_part, MEMO_WORDS)
+    is_latin_text = re.compile("[\n -~\u00a1-\u024f]+").fullmatch
+
+    def encode_words(text: str) -> bytes:
+        """White space only separates words here, so what stands between spaces is encoded alone."""
+        text = text.replace("\n", " ")
+        if split_latin and is_latin_text(text) and not (at_added and at_added.search(text.lower())):
+            text = text.lower()  # as the splitter would do; fewer different words to keep
+        return b"".join(map(memo.__getitem__, text.split(" ")))
+
+    if data["suffix"]:
+        return lambda text: b"".join(map(encode_words, blocks(text)))
     return lambda text: b"".join(map(encode_part, blocks(text)))
 
 
