@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import re
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -35,6 +36,8 @@ from potluck.llm.workers import Memo, blocks, built_once, text_session
 START = 0
 # Words whose ids a worker keeps; each takes about 200 bytes.
 MEMO_WORDS = 500_000
+# Stands for the end of a word while it is encoded; Unicode assigns it to no character.
+WORD_END = "\U0010ffff"
 
 
 class _Table:
@@ -137,38 +140,47 @@ def load_automaton(path: str) -> dict:
 
 
 def word_encoder(data: dict):
-    """Function from one pre-split word to its token ids."""
-    vocab, suffix = data["vocab"], data["suffix"]
+    """Function from one pre-split word to its token ids as consecutive little-endian 32-bit numbers.
+
+    At each position a trie tells how far any token can reach.  The tokens that
+    start there form a chain from the longest down, and the first that has an arc
+    from the present state is taken.
+    """
+    suffix = data["suffix"]
     table = [row.tobytes() for row in data["table"]]
-    # An arc: where its bit stands in a state's row, the state it leads to, and its token.
-    arcs = {t: (c >> 3, 1 << (c & 7), data["state"][i], i) for t, i in vocab.items() for c in [data["column"][i]]}
-    inside = {t[:n]: () for t in vocab for n in range(1, len(t) + 1)}
-    inside |= {t: arc for t, arc in arcs.items() if not (suffix and t.endswith(suffix))}
-    arc_inside, arc_at_end = inside.get, arcs.get
-
-    def encode(word: str) -> list[int]:
-        end = len(word)
-        at, row = 0, table[START]
-        ids, shorter = [], []
+    spelled = {t[: -len(suffix)] + WORD_END if suffix and t.endswith(suffix) else t: i for t, i in data["vocab"].items()}
+    trie, chains = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {"": None}
+    for token in spelled:
+        trie.add_word(token)
+    for prefix in sorted({t[:n] for t in spelled for n in range(1, len(t) + 1)}):
+        chain = chains[prefix[:-1]]
+        if prefix in spelled:
+            # An arc: where its bit stands in a state's row, the state it leads to, its token, and the next shorter one.
+            i = spelled[prefix]
+            column = data["column"][i]
+            chain = (column >> 3, 1 << (column & 7), data["state"][i], i.to_bytes(4, "little"), len(prefix), chain)
+        chains[prefix] = chain
+    reach, longest, last = trie.longest_prefix, max(map(len, spelled)), WORD_END if suffix else ""
+
+    def encode(word: str) -> bytes:
+        word += last
+        at, end, row, ids, taken = 0, len(word), table[START], [], []
         while at < end:
-            steps = []
-            for j in range(at + 1, end + 1):
-                piece = word[at:j]
-                arc = arc_inside(piece)
-                if arc is None:
+            ahead = word[at : at + longest]
+            arc = chains[ahead[: reach(ahead)]]
+            while True:
+                while arc and not row[arc[0]] & arc[1]:
+                    arc = arc[5]
+                if arc:
                     break
-                if j == end and suffix:
-                    arc = arc_at_end(piece + suffix)
-                if arc and row[arc[0]] & arc[1]:
-                    steps.append((j, arc))
-            while not steps:  # no arc leads on from here: take the next shorter token one step back
-                steps = shorter.pop()
+                # No arc leads on from here: take the next shorter token one step back.
+                at, row, arc = taken.pop()
+                arc = arc[5]
                 ids.pop()
-            at, arc = steps.pop()
-            shorter.append(steps)
+            taken.append((at, row, arc))
             ids.append(arc[3])
-            row = table[arc[2]]
-        return ids
+            at, row = at + arc[4], table[arc[2]]
+        return b"".join(ids)
 
     return encode
 
@@ -213,8 +225,7 @@ def text_encoder(data: dict):
     normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
     split = splitter.pre_tokenizer.pre_tokenize_str
     split_latin, is_latin = latin_splitter(json.loads(data["splitter"])), re.compile("[!-~\u00a1-\u024f]+").fullmatch
-    encode_word = word_encoder(data)
-    words = Memo(lambda word: np.array(encode_word(word), "<i4").tobytes(), limit=200_000)
+    words = Memo(word_encoder(data), limit=200_000)
     added = data["added"]
     at_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
@@ -279,6 +290,6 @@ def decode(df: DataFrame, automaton: dict, ids: str = "token_ids", text: str = "
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
         decoder = built_once(shared, "id_decoder", id_decoder)
-        return pa.array([decoder(r.values.to_pylist() if r.is_valid else []) for r in rows], pa.string())
+        return pa.array([decoder(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows], pa.string())
 
     return df.withColumn(text, text_of(F.col(ids)))

@@ -42,7 +42,7 @@ def test_small_merge_list_gives_the_merged_tokens():
     vocab = {t: i for i, t in enumerate(["a", "b", "ab", "aa", "aab"])}
     data = bpe_automaton.compile_merges(vocab, ["a b", "a a", "aa b"], "") | {"vocab": vocab, "suffix": ""}
     encode = bpe_automaton.word_encoder(data)
-    names = lambda word: [list(vocab)[i] for i in encode(word)]
+    names = lambda word: [list(vocab)[i] for i in np.frombuffer(encode(word), "<i4")]
     # "a b" comes first, so "aab" is never made.
     assert names("aab") == ["a", "ab"] and names("aaa") == ["aa", "a"] and names("aaaab") == ["aa", "a", "ab"]
 
