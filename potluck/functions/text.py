@@ -122,14 +122,14 @@ def tokenize_phrase_array(phrases: Column) -> Column:
 
 
 def variant_phrase_array(value: Column) -> Column:
-    """Phrases of a JSON array held in a VARIANT: strings as is, numbers as text.
+    """Phrases of a JSON array held in a VARIANT: strings as is, numbers and booleans as text.
 
-    Nulls, booleans, objects and nested arrays are dropped.
+    Nulls, objects and nested arrays are dropped.
     """
     elements = F.try_variant_get(value, "$", "array<variant>")
     kept = F.filter(
         elements,
-        lambda e: F.schema_of_variant(e).rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"),
+        lambda e: F.schema_of_variant(e).rlike(r"^(STRING|BOOLEAN|BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"),
     )
     return F.transform(kept, lambda e: e.cast("string"))
 

@@ -359,10 +359,10 @@ from ({SPLIT_PHRASES_SQL})
 
 
 def array_tokens_sql(json_expr: str) -> str:
-    """DuckDB expression: the word set of a JSON array, each string or number one phrase."""
+    """DuckDB expression: the word set of a JSON array, each string, number or boolean one phrase."""
     elements = f"json_extract({json_expr}, '$[*]')"
     as_text = ("list_transform(list_filter({e}, lambda x: json_type(x) in "
-               "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')), "
+               "('VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')), "
                "lambda x: case when json_type(x) = 'VARCHAR' then x ->> '$' "
                "when json_type(x) = 'DOUBLE' then cast(cast(x as double) as varchar) "
                "else cast(x as varchar) end)").format(e=elements)

@@ -13,7 +13,7 @@ Artifacts below the model folder:
 - ``<model_name>/``: the saved ``PipelineModel``;
 - ``_training/funnel``: records read, with an NER value and usable;
 - ``_training/report``: one row per variant (status, rows, silhouette, and
-  the error of a failed fit);
+  the reason if it was not trained);
 - ``_training/sizes``: training rows per cluster of every trained model;
 - ``_training/labels``: (model_name, file_path, position, cluster, filtered)
   for every trained model's slice rows.
@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from potluck.operators import clustering as C
 from potluck.operators import slices
 from potluck.operators.parallel import map_concurrently
-from potluck.plans import batches
-from potluck.session import checkpoint_root, read_table
+from potluck.plans import batches, messages
+from potluck.session import checkpoint_root, new_work_dir, read_table
 from potluck.sources import batch_files as B
 
 REPORT_SCHEMA = ("variant_id string, model_name string, n_files bigint, n_rows bigint, "
-                 "status string, silhouette double, k int, error string")
+                 "status string, silhouette double, k int, reason string")
 SIZES_SCHEMA = "model_name string, cluster int, n_rows bigint"
 TOP_TOKENS_PER_CLUSTER = 10
 EXTRA_CLUSTERS_SHOWN = 5
@@ -70,9 +70,11 @@ def train_variants(spark: SparkSession, files: DataFrame, variants: list[C.Varia
         n_rows = rows.count()
         n_files = files_per_slice.get(v.slice_idx, 0)
         if n_rows < 2 * v.k:
-            return (v.variant_id, v.model_name, n_files, n_rows, "too_few_rows", None, v.k, None)
+            return (v.variant_id, v.model_name, n_files, n_rows, "too_few_rows", None, v.k,
+                    f"{n_rows} usable rows; {v.k} clusters need at least {2 * v.k}")
         if not v.supported:
-            return (v.variant_id, v.model_name, n_files, n_rows, "unsupported", None, v.k, None)
+            return (v.variant_id, v.model_name, n_files, n_rows, "unsupported", None, v.k,
+                    f"no such method: {v.algo} on {v.feature_method}")
         # The usable rows are a written table: counting and laying them out
         # read it twice rather than recompute it.
         data = C.stable_layout(rows, ["file_path", "position"], n_rows).persist()
@@ -154,6 +156,30 @@ def train_cluster_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("variant_id", "model_name", "n_files", "n_rows", "status", "silhouette")
 
 
+def train_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the recipe topic into batch files, then train every variant on the files as written.
+
+    Messages that are not JSON objects are set aside.  Files are taken in the
+    order of their names, then of topic partitions.  Each variant's row says why
+    it was not trained, or how many rows each of its clusters has, largest first.
+    """
+    folder = new_work_dir(spark, "topic_training")
+    messages.quarantine_messages(messages.topic_log(spark, tables_dir), f"{folder}/quarantine")
+    messages.json_batch_sink(spark, tables_dir, f"{folder}/files")
+    path = r"msg_partition=(\d+)/([^/]+)$"
+    in_order = F.concat_ws("/", F.regexp_extract("file_path", path, 2), F.lpad(F.regexp_extract("file_path", path, 1), 10, "0"))
+    files = B.read_folder(spark, f"{folder}/files").select(in_order.alias("file_path"), "body")
+    model_dir = f"{model_dir_for(spark, tables_dir)}-topic"
+    report = train_variants(spark, files, read_variants(spark, tables_dir), model_dir)
+    if report.where("status = 'trained'").isEmpty():
+        sizes = spark.createDataFrame([], SIZES_SCHEMA)
+    else:
+        sizes = spark.read.schema(SIZES_SCHEMA).parquet(f"{model_dir}/_training/sizes")
+    per_model = sizes.groupBy("model_name").agg(F.sort_array(F.collect_list("n_rows"), asc=False).alias("cluster_sizes"))
+    return report.join(per_model, "model_name", "left").select(
+        "variant_id", "model_name", "n_files", "n_rows", "status", "reason", "silhouette", "cluster_sizes")
+
+
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows per cluster of every variant that the last training run trained."""
     model_dir = ensure_trained(spark, tables_dir)

@@ -52,7 +52,7 @@ def tokens_of_text(text):
 def tokens_of_array(values):
     phrases = []
     for v in values or []:
-        if isinstance(v, bool) or v is None or isinstance(v, (list, dict)):
+        if v is None or isinstance(v, (list, dict)):
             continue
         s = str(v).strip().lower()
         if s:

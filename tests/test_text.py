@@ -40,7 +40,7 @@ ARRAY_CASES = [
     ('["salt,pepper"]', ["saltpepper"]),
     ('["butter (soft, unsalted)"]', ["butter"]),
     ("[250, 12]", ["250"]),
-    ("[true, {\"a\": 1}, [\"nested\"], \"kept\"]", ["kept"]),
+    ("[true, {\"a\": 1}, [\"nested\"], \"kept\"]", ["kept", "true"]),
     ("[]", []),
 ]
 
