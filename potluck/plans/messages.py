@@ -110,21 +110,19 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each consumer group resumes per partition, and how much it has left to read.
 
-    The latest commits form a small table (groups x partitions).  The log is
-    read once: each message is joined to the commits of its partition, one
-    placeholder row per commit keeps partitions without messages, and one
-    aggregation gives the last offset and the messages at or past the
-    resume point, with partial counts before the shuffle.
+    The latest commits form a small table (groups x partitions).  Each message
+    is counted once, under the last resume point of its partition that it has
+    reached; a group's remaining messages are those counted at its own resume
+    point or a later one.  So the log's size isn't multiplied by the groups.
     """
-    commits = read_table(spark, tables_dir, "consumer_commits")
-    latest = latest_commits(commits)
-    log = topic_log(spark, tables_dir).select("msg_partition", "msg_offset")
-    joined = log.join(latest, "msg_partition").select("group_id", "msg_partition", "committed_offset", "msg_offset")
-    placeholders = latest.select("group_id", "msg_partition", "committed_offset",
-                                 F.lit(None).cast("bigint").alias("msg_offset"))
-    return joined.unionByName(placeholders).groupBy("group_id", "msg_partition", "committed_offset").agg(
-        F.max("msg_offset").alias("last_offset"),
-        F.count_if(F.col("msg_offset") >= F.col("committed_offset")).alias("remaining"),
+    latest = latest_commits(read_table(spark, tables_dir, "consumer_commits"))
+    points = latest.groupBy("msg_partition").agg(F.collect_set("committed_offset").alias("points"))
+    reached = F.array_max(F.filter("points", lambda p: p <= F.col("msg_offset"))).alias("reached")
+    counts = (topic_log(spark, tables_dir).select("msg_partition", "msg_offset").join(points, "msg_partition")
+              .groupBy("msg_partition", reached).agg(F.count(F.lit(1)).alias("n"), F.max("msg_offset").alias("last")))
+    ahead = F.when(F.col("reached") >= F.col("committed_offset"), F.col("n")).otherwise(0)
+    return latest.join(counts, "msg_partition", "left").groupBy("group_id", "msg_partition", "committed_offset").agg(
+        F.max("last").alias("last_offset"), F.sum(ahead).alias("remaining"),
     ).select("group_id", "msg_partition", "committed_offset", "last_offset", "remaining")
 
 

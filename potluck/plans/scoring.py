@@ -125,10 +125,9 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         C.save_model(model, folder, v.model_name)
         C.save_model(model, folder, v.model_name, overwrite=True)
         loaded = C.load_model(folder, v.model_name)
-        before = predict(model, data).select("row_no", F.col("predicted_cluster").alias("cluster_before"))
-        after = predict(loaded, data).select("row_no", F.col("predicted_cluster").alias("cluster_after"))
-        return before.join(after, "row_no").select(F.lit(v.model_name).alias("model_name"), "row_no",
-                                                   "cluster_before", "cluster_after")
+        before = predict(model, data).select("row_no", "tokens", F.col("predicted_cluster").alias("cluster_before"))
+        return predict(loaded, before).select(F.lit(v.model_name).alias("model_name"), "row_no", "cluster_before",
+                                              F.col("predicted_cluster").alias("cluster_after"))
 
     # Independent fits on one persisted corpus, submitted side by side.
     parts = map_concurrently(one_variant, [v for v in training.read_variants(spark, tables_dir) if v.supported])
