@@ -188,10 +188,6 @@ def min_rows_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.coalesce("n_rows", F.lit(0)) >= F.col("k") * MIN_ROWS_PER_CLUSTER).alias("passes"))
 
 
-
-
-
-
 def ner_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and rows without words, per JSON type of the NER field, in messages and batch files."""
     m = msg_jobs.tokenize_mixed_ner(spark, tables_dir).select(
