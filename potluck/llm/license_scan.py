@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from potluck.llm.workers import text_session
+from potluck.llm.license_texts import standard_texts
+from potluck.llm.workers import built_once, text_session
 
 WORD = re.compile(r"\w+")
 
@@ -30,6 +32,7 @@ NOTICES = {
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+TEMPLATES = [*NOTICES.items(), *standard_texts()]
 
 
 def words(text: str) -> list[str]:
@@ -82,61 +85,90 @@ def _once(sequence: list[str], start: int, end: int) -> dict[str, int]:
     return {w: i for w, i in seen.items() if i >= 0}
 
 
-class Scanner:
-    """Templates, prepared for scanning many texts."""
+def compact(matched: list[tuple[int, int]], need: float) -> list[tuple[int, int]]:
+    """The matched words without stray ones before and after the notice, if still at least `need` are left.
+
+    A word at either end is worth up to ten skipped words of the text.
+    """
+    best, total, start, cut = 0.0, 0.0, 0, (0, 0)
+    for i, (at, _) in enumerate(matched):
+        total -= 0.1 * (at - matched[i - 1][0] - 1) if i else 0
+        if total <= 0:
+            total, start = 0.0, i
+        total += 1
+        if total > best:
+            best, cut = total, (start, i + 1)
+    return matched[slice(*cut)] if cut[1] - cut[0] >= need else matched
 
-    def __init__(self, templates: dict[str, str], coverage: float):
-        self.templates = {name: words(text) for name, text in templates.items()}
-        self.coverage = coverage
-        self.names_of: dict[str, list[str]] = {}
-        for name, template in self.templates.items():
-            for w in set(template):
-                self.names_of.setdefault(w, []).append(name)
+
+class Scanner:
+    """Templates, as pairs of a licence and a text, prepared for scanning many texts."""
+
+    def __init__(self, templates: Iterable[tuple[str, str]], coverage: float):
+        self.templates = [(name, words(text)) for name, text in templates]
+        self.need = np.array([coverage * len(template) for _, template in self.templates])
+        self.numbers: dict[str, int] = {}
+        for _, template in self.templates:
+            for w in template:
+                self.numbers.setdefault(w, len(self.numbers))
+        # How often each template has each word; the last row stands for words that no template has.
+        self.counts = np.zeros((len(self.numbers) + 1, len(self.templates)), np.int32)
+        for t, (_, template) in enumerate(self.templates):
+            np.add.at(self.counts[:, t], [self.numbers[w] for w in template], 1)
+
+    def shared(self, numbers: np.ndarray, templates: int | slice = slice(None)) -> np.ndarray:
+        """The most words that a stretch of text could have matched with the templates, in any order."""
+        said = np.bincount(numbers)
+        present = np.flatnonzero(said)
+        counts = self.counts[present, templates]
+        return np.minimum(counts, said[present].reshape(-1, *[1] * (counts.ndim - 1))).sum(axis=0)
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """(template, coverage, first character, end) of each notice in `text`, in order.
+        """(licence, coverage, first character, end) of each notice in `text`, in order.
 
         A template is aligned with every window of twice its length, in steps of
         half its length, that has enough of its words.  Of overlapping finds the
-        one with the most matched words counts.
+        one with the most matched words counts, or else the one that misses the
+        fewest words.
         """
         spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
         said = [text[a:b].lower() for a, b in spans]
-        places: dict[str, list[int]] = {}
-        for i, w in enumerate(said):
-            for name in self.names_of.get(w, ()):
-                places.setdefault(name, []).append(i)
+        numbers = np.array([self.numbers.get(w, len(self.numbers)) for w in said], np.int64)
         found = []
-        for name, at in places.items():
-            template = self.templates[name]
-            size, need = len(template), self.coverage * len(template)
-            step = max(1, size // 2)
-            starts = np.arange(-(size // 2), len(said), step)
-            hits = np.searchsorted(at, starts + 2 * size) - np.searchsorted(at, starts)
+        for t in np.flatnonzero(self.shared(numbers) >= self.need):
+            (name, template), need = self.templates[t], self.need[t]
+            size = len(template)
+            starts = np.arange(-(size // 2), len(said), max(1, size // 2))
+            hits = np.concatenate([[0], np.cumsum(self.counts[numbers, t] > 0)])
+            hits = hits[np.minimum(starts + 2 * size, len(said))] - hits[np.maximum(starts, 0)]
             for start in starts[hits >= need]:
-                first = max(0, int(start))
-                matched = align(said[first : start + 2 * size], template)
+                first, end = max(0, int(start)), int(start) + 2 * size
+                if self.shared(numbers[first:end], t) < need:
+                    continue
+                matched = align(said[first:end], template)
                 if len(matched) >= need:
+                    matched = compact(matched, need)
                     begin, end = spans[first + matched[0][0]][0], spans[first + matched[-1][0]][1]
-                    found.append((-len(matched), end - begin, begin, end, name, len(matched) / size))
+                    found.append((-len(matched), size, end - begin, begin, end, name))
         kept: list[tuple[str, float, int, int]] = []
-        for _, _, begin, end, name, share in sorted(found):
+        for fewer, size, _, begin, end, name in sorted(found):
             if all(end <= b or begin >= e for _, _, b, e in kept):
-                kept.append((name, share, begin, end))
+                kept.append((name, -fewer / size, begin, end))
         return sorted(kept, key=lambda f: f[2])
 
 
-def scan_licenses(df: DataFrame, templates: dict[str, str] = NOTICES, coverage: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(df: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, coverage: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per notice found: `key`, `license`, `coverage`, `start`, `end` (characters) and the `notice` itself.
 
+    `templates` are pairs of a licence and a text; a licence may have several.
     A notice is found where at least `coverage` of a template's words are
     matched in order.  Texts without one, null and empty texts have no row.
     """
-    text_session(df)
+    shared = text_session(df).sparkContext.broadcast({"templates": list(templates)})
 
     @F.arrow_udf("array<struct<license:string,coverage:double,start:bigint,end:bigint,notice:string>>")
     def notices(texts: pa.Array) -> pa.Array:
-        scanner = Scanner(templates, coverage)
+        scanner = built_once(shared, "scanner", lambda data: Scanner(data["templates"], coverage))
         kind = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64()), ("notice", pa.string())])
         rows = [[{"license": n, "coverage": c, "start": a, "end": b, "notice": t[a:b]} for n, c, a, b in scanner.scan(t or "")] for t in texts.to_pylist()]
         return pa.array(rows, pa.list_(kind))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from potluck.llm import hamming_topk, language_id, license_scan, url_filter
+from potluck.llm import hamming_topk, language_id, license_scan, license_texts, url_filter
 
 
 def test_nearest_codes_equal_brute_force(spark):
@@ -84,6 +84,17 @@ def test_license_notices_are_found_whole_and_nowhere_else(spark):
     assert (3, "Apache-2.0", plain) in got
 
 
+def test_licence_texts_and_file_headers_are_found(spark):
+    texts = license_texts.standard_texts()
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "Apache-2.0", "MPL-2.0"} <= {name for name, _ in texts}
+    rows = [(i, f"Some words before it.\n{text}\nSome words after it.") for i, (_, text) in enumerate(texts)]
+    several = ["MIT", "BSD-3-Clause", "ISC"]
+    rows.append((len(texts), "\n".join(dict(reversed(texts))[name] for name in several)))
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id", "start").collect()
+    assert [(r.doc_id, r.license) for r in got] == [(i, name) for i, (name, _) in enumerate(texts)] + [(len(texts), name) for name in several]
+    assert all(r.coverage == 1 for r in got)
+
+
 def test_alignment_follows_the_longest_chain_of_anchors():
     assert license_scan.longest_rising([3, 1, 2, 5, 4]) in ([1, 2, 3], [1, 2, 4])
     pairs = license_scan.align("x a the b y the c".split(), "a the b the c".split())
