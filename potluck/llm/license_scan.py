@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from potluck.llm.license_texts import standard_texts
+from potluck.llm.license_texts import GNU, standard_texts
 from potluck.llm.workers import built_once, text_session
 
-WORD = re.compile(r"\w+")
+WORD = re.compile(r"[vV](?=\d)|\w+")
 
 # Notices as they are commonly written, by SPDX identifier.
 NOTICES = {
@@ -32,11 +32,47 @@ NOTICES = {
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-TEMPLATES = [*NOTICES.items(), *standard_texts()]
+# The same sentences for other licences, variants and versions.  "BSD License" alone doesn't say which variant is meant.
+RELATED = [
+    *[(f"Apache-{v}", f"Licensed under the Apache License, Version {v}.") for v in ("1.0", "1.1")],
+    *[(f"MPL-{v}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.") for v in ("1.0", "1.1")],
+    *[(name, f"This work is licensed under the {title}, version {v}.") for name, (title, v) in GNU.items() if name != "GPL-3.0"],
+    *[(name, f"This work is licensed under the General Public License, version {v}.") for name, (_, v) in GNU.items() if name.startswith("GPL")],
+    ("LGPL-2.0", "This work is licensed under the GNU Lesser General Public License, version 2."),
+    *[(f"CC-{kind}-{v}", f"Licensed under CC {kind} {v}.") for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+      for v in ("1.0", "2.0", "2.5", "3.0", "4.0") if f"CC-{kind}-{v}" not in NOTICES],
+    ("LicenseRef-BSD", "Released under the BSD License."),
+    ("ISC", "Released under the ISC License."),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
+]
+TEMPLATES = [*NOTICES.items(), *RELATED, *standard_texts()]
+
+
+# What tells a licence apart from others with nearly the same words: name, variant, version, or a clause of its own.
+TELLING = {
+    "MIT": ["MIT", "shall be included in all"],
+    "ISC": ["ISC", "appear in all copies"],
+    "LicenseRef-BSD": ["BSD"],
+    "BSD-3-Clause": ["BSD", "endorse or promote"],
+    "BSD-4-Clause": ["advertising materials", "endorse or promote"],
+    **{f"Apache-{v}": ["Apache", v] for v in ("1.0", "1.1", "2.0")},
+    **{f"MPL-{v}": ["Mozilla Public License", v] for v in ("1.0", "1.1", "2.0")},
+    **{name: [title.removeprefix("GNU "), v] for name, (title, v) in GNU.items()},
+    **{name: [title, "under the General Public License", v] for name, (title, v) in GNU.items() if name.startswith("GPL")},
+    "LGPL-2.0": ["Library General Public License", "Lesser General Public License", "2"],
+    **{name: [name.replace("-", " ")] for name, _ in [*NOTICES.items(), *RELATED] if name.startswith("CC-")},
+}
 
 
 def words(text: str) -> list[str]:
-    return [w.lower() for w in WORD.findall(text)]
+    """The words of a text in lower case; v3 and v. 3 are version 3."""
+    lower = " ".join(WORD.findall(text)).lower()
+    return ["version" if w == "v" else w for w in lower.split(" ")] if lower else []
+
+
+def places(phrase: list[str], template: list[str]) -> list[int]:
+    """Where a phrase begins in a template."""
+    return [i for i in range(len(template) - len(phrase) + 1) if template[i : i + len(phrase)] == phrase]
 
 
 def longest_rising(values: list[int]) -> list[int]:
@@ -101,11 +137,31 @@ def compact(matched: list[tuple[int, int]], need: float) -> list[tuple[int, int]
     return matched[slice(*cut)] if cut[1] - cut[0] >= need else matched
 
 
+def tells(text: list[str], matched: list[tuple[int, int]], phrase: list[str], begins: list[int]) -> bool:
+    """Whether the text has a phrase, unbroken, where the template has it.
+
+    A version must not follow on another number that the template doesn't have.
+    """
+    at = dict((b, a) for a, b in matched)
+    for begin in begins:
+        for i in range(len(phrase)):
+            first = at.get(begin + i, -1) - i
+            if first >= 0 and text[first : first + len(phrase)] == phrase:
+                before = max((a for a, b in matched if b < begin), default=first)
+                if not (phrase[0].isdigit() and any(w.isdigit() for w in text[before + 1 : first])):
+                    return True
+    return False
+
+
 class Scanner:
     """Templates, as pairs of a licence and a text, prepared for scanning many texts."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], coverage: float):
         self.templates = [(name, words(text)) for name, text in templates]
+        self.telling = []
+        for name, template in self.templates:
+            phrases = [(phrase, places(phrase, template)) for phrase in map(words, TELLING.get(name, ()))]
+            self.telling.append([(phrase, begins) for phrase, begins in phrases if begins])
         self.need = np.array([coverage * len(template) for _, template in self.templates])
         self.numbers: dict[str, int] = {}
         for _, template in self.templates:
@@ -131,22 +187,23 @@ class Scanner:
         one with the most matched words counts, or else the one that misses the
         fewest words.
         """
-        spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
-        said = [text[a:b].lower() for a, b in spans]
-        numbers = np.array([self.numbers.get(w, len(self.numbers)) for w in said], np.int64)
-        found = []
-        for t in np.flatnonzero(self.shared(numbers) >= self.need):
+        heard = words(text)
+        numbers = np.array([self.numbers.get(w, len(self.numbers)) for w in heard], np.int64)
+        found, likely = [], np.flatnonzero(self.shared(numbers) >= self.need)
+        spans = [m.span() for m in WORD.finditer(text)] if len(likely) else []
+        for t in likely:
             (name, template), need = self.templates[t], self.need[t]
             size = len(template)
-            starts = np.arange(-(size // 2), len(said), max(1, size // 2))
+            starts = np.arange(-(size // 2), len(heard), max(1, size // 2))
             hits = np.concatenate([[0], np.cumsum(self.counts[numbers, t] > 0)])
-            hits = hits[np.minimum(starts + 2 * size, len(said))] - hits[np.maximum(starts, 0)]
+            hits = hits[np.minimum(starts + 2 * size, len(heard))] - hits[np.maximum(starts, 0)]
             for start in starts[hits >= need]:
                 first, end = max(0, int(start)), int(start) + 2 * size
                 if self.shared(numbers[first:end], t) < need:
                     continue
-                matched = align(said[first:end], template)
-                if len(matched) >= need:
+                window = heard[first:end]
+                matched = align(window, template)
+                if len(matched) >= need and all(tells(window, matched, *telling) for telling in self.telling[t]):
                     matched = compact(matched, need)
                     begin, end = spans[first + matched[0][0]][0], spans[first + matched[-1][0]][1]
                     found.append((-len(matched), size, end - begin, begin, end, name))
@@ -162,7 +219,8 @@ def scan_licenses(df: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATE
 
     `templates` are pairs of a licence and a text; a licence may have several.
     A notice is found where at least `coverage` of a template's words are
-    matched in order.  Texts without one, null and empty texts have no row.
+    matched in order, among them those that tell the licence apart (`TELLING`).
+    Texts without one, null and empty texts have no row.
     """
     shared = text_session(df).sparkContext.broadcast({"templates": list(templates)})
 

@@ -95,6 +95,26 @@ def test_licence_texts_and_file_headers_are_found(spark):
     assert all(r.coverage == 1 for r in got)
 
 
+def test_similar_notices_are_not_taken_for_each_other(spark):
+    cases = {
+        "Released under the BSD License.": "LicenseRef-BSD",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Released under the Zlib License.": None,
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Licensed under the Apache License, Version 3.0. See section 2.0.": None,
+        "This work is licensed under the GNU General Public License v3": "GPL-3.0",
+        "This work is licensed under the General Public License, version 3": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "This work is licensed under the GNU Free Documentation License, version 3.": None,
+        license_texts.MIT.replace("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", ""): None,
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(df).collect()}
+    assert [got.get(i) for i in range(len(cases))] == list(cases.values())
+
+
 def test_alignment_follows_the_longest_chain_of_anchors():
     assert license_scan.longest_rising([3, 1, 2, 5, 4]) in ([1, 2, 3], [1, 2, 4])
     pairs = license_scan.align("x a the b y the c".split(), "a the b the c".split())
