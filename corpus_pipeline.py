@@ -18,8 +18,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     These are texts that are null or have no letters, and texts for which no
     language known from the table is at least as likely as all others together.
+    If the table names no language, all texts with letters stay.
     """
     model = language_id.train(docs)
+    if not model["languages"]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict(docs, model, language="__language", score="__score")
     return found.where((F.col("__language") != language_id.UNDETERMINED) & (F.col("__score") >= 0.5)).select(docs.columns)
 

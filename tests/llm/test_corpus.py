@@ -134,3 +134,9 @@ def test_pipeline_keeps_clean_documents_once(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, once, "").where("doc_id is null").count() == 1
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_texts_stay_where_no_language_is_named(spark):
+    texts = ["plain words", "Été", "漢字", None, "", "12 34 !?"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1, 2]
