@@ -100,19 +100,29 @@ def _links_in_bucket(bits: int, radius: int):
         rows = rows.sort_values(["left", "fingerprint"])
         prints, left = rows["fingerprint"].to_numpy().view(np.uint64), rows["left"].to_numpy()
         low = np.uint64((1 << (BITS - bits)) - 1)
-        variants, owners = [], []
+        variants, owners, flipped = [], [], []
         for n in range(half + 1):
             own = np.flatnonzero(left == n)
             if len(own):
                 masks = flips(BITS - bits, n)
                 variants.append(((prints[own] & low)[:, None] ^ masks).ravel())
                 owners.append(np.repeat(own, len(masks)))
+                if radius % 2:
+                    flipped.append(np.tile((half - n + np.bitwise_count(masks)).astype(np.uint8), len(own)))
         variants, owners = np.concatenate(variants), np.concatenate(owners)
-        order = np.argsort(variants, kind="stable")
+        order = np.lexsort((np.concatenate(flipped), variants)) if radius % 2 else np.argsort(variants, kind="stable")
         variants, owners = variants[order], owners[order]
-        # Those behind one variant are all within the radius of each other, so a chain links them.
         same = np.flatnonzero(variants[1:] == variants[:-1])
-        a, b = owners[same], owners[same + 1]
+        if radius % 2:
+            # Two that both flip (radius + 1) / 2 bits can be too far apart, but all are within the
+            # radius of one that flips fewer.  So each is linked to the one that flips the fewest.
+            first = np.flatnonzero(np.append(True, variants[1:] != variants[:-1]))
+            nearest = first[np.searchsorted(first, same + 1, side="right") - 1]
+            close = np.concatenate(flipped)[order][nearest] < half
+            a, b = owners[nearest[close]], owners[same[close] + 1]
+        else:
+            # Those behind one variant are all within the radius of each other, so a chain links them.
+            a, b = owners[same], owners[same + 1]
         pairs = np.unique(np.minimum(a, b).astype(np.int64) * len(prints) + np.maximum(a, b))
         a, b = prints[pairs // len(prints)], prints[pairs % len(prints)]
         if bits:  # pairs with the same first bits meet in their own bucket; leave them out elsewhere

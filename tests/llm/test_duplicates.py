@@ -102,6 +102,18 @@ def test_links_survive_crowded_buckets(spark):
         assert len(set.union(*groups.values())) == len(groups)
 
 
+def test_links_of_odd_radii_equal_brute_force(spark):
+    rng = random.Random(7)
+    near = {0x0123456789ABCDEF ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 4))) for _ in range(60)}
+    low = set(rng.sample(range(1 << 10), 60))
+    for radius, prints, crowded in ((1, [3, 7, 10, 11], 10**9), (1, sorted(near | low), 10**9), (3, sorted(near | {p << 40 | p for p in low}), 20_000)):
+        df = spark.createDataFrame([(p,) for p in prints], "fingerprint bigint")
+        labels = components(prints, radius)
+        nodes = {r.node: r.component for r in connected_components(simhash.near_fingerprints(df, radius, bucket_variants=crowded)).collect()}
+        found = [nodes.get(p, p) for p in prints]
+        assert len(set(zip(labels, found))) == len(set(labels)) == len(set(found))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
