@@ -46,11 +46,17 @@ def drop_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows are told apart by id and text, so ids may repeat or be null.
+    Rows are told apart by id and text, so ids may repeat or be null.  Of rows
+    that repeat both, one stays.
     """
     rows = docs.withColumn("__row", F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text")))
     kept = simhash.near_duplicates(rows, key="__row").where("__row = component_id").select("__row")
-    return rows.join(kept, "__row", "left_semi").select(docs.columns)
+    found = rows.join(kept, "__row", "left_semi")
+    repeated = rows.groupBy("__row").agg(F.count("*").alias("__rows")).where("__rows > 1").select("__row")
+    if not repeated.isEmpty():
+        once = found.join(repeated, "__row", "left_semi").dropDuplicates(["__row", "text"])
+        found = found.join(repeated, "__row", "left_anti").unionByName(once)
+    return found.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

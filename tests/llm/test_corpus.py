@@ -140,3 +140,10 @@ def test_texts_stay_where_no_language_is_named(spark):
     texts = ["plain words", "Été", "漢字", None, "", "12 34 !?"]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1, 2]
+
+
+def test_repeated_rows_stay_once_without_near_duplicates(spark):
+    texts = [" ".join(random.Random(i).choices([f"word{j}" for j in range(900)], k=80)) for i in range(3)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[2])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[4], rows[5]], key=str)
