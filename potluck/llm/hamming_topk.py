@@ -22,18 +22,29 @@ from pyspark.sql import functions as F
 from potluck.llm.simhash import flips
 
 BITS = 64
+SEED = 42
 
 
 def with_codes(df: DataFrame, vector: str = "embedding") -> DataFrame:
-    """Add the signs of the first 64 numbers of each vector as `code` (a signed 64-bit number).
+    """Add a code of 64 signs for each vector as `code` (a signed 64-bit number).
 
-    Missing, null and NaN numbers count as not positive; a null vector has a null code.
+    Up to 64 numbers give their own signs; missing, null and NaN numbers count as
+    not positive.  Of a longer vector the signs of 64 fixed random projections are
+    taken, to which all its numbers add; null and NaN numbers add nothing.  A null
+    vector has a null code.
     """
     @F.arrow_udf("long")
     def codes(vectors: pa.Array) -> pa.Array:
         signs = np.zeros((len(vectors), BITS), bool)
-        for i, v in enumerate(vectors.to_pylist()):
-            for j, x in enumerate((v or ())[:BITS]):
+        rows = vectors.to_pylist()
+        widest = max((len(v) for v in rows if v), default=0)
+        # Filled row by row, so a number's weights don't depend on the widest vector.
+        weights = np.random.default_rng(SEED).standard_normal((widest, BITS)) if widest > BITS else None
+        for i, v in enumerate(rows):
+            if v and len(v) > BITS:
+                signs[i] = np.nan_to_num(np.array(v, np.float64), posinf=1e300, neginf=-1e300) @ weights[: len(v)] > 0
+                continue
+            for j, x in enumerate(v or ()):
                 signs[i, j] = x is not None and x > 0
         found = np.packbits(signs, axis=1, bitorder="little").view("<i8").ravel()
         return pa.array(found, mask=vectors.is_null().to_numpy(zero_copy_only=False))

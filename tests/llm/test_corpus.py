@@ -147,3 +147,15 @@ def test_repeated_rows_stay_once_without_near_duplicates(spark):
     rows = [(1, texts[0]), (1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[2])]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[4], rows[5]], key=str)
+
+
+def test_codes_of_wide_vectors_depend_on_all_numbers(spark):
+    rng = np.random.default_rng(4)
+    start, ends = rng.standard_normal(64), rng.standard_normal((2, 236))
+    close = np.append(start, ends[0]) + 0.01 * rng.standard_normal(300)
+    vectors = [np.append(start, ends[0]), close, np.append(start, ends[1]), -np.append(start, ends[0])]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(4, [None, float("nan"), *[0.0] * 98])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    codes = np.array([r.code for r in hamming_topk.with_codes(df).orderBy("vec_id").collect()])
+    near, far, opposite = np.bitwise_count((codes[1:4] ^ codes[0]).view(np.uint64))
+    assert near <= 4 and far >= 12 and opposite == 64 and codes[4] == 0
