@@ -3,7 +3,8 @@
 A stream reads a digest of every text and keeps, for each digest, the number
 of rows and the identifier and locator of the row that stays.  The state lies
 in RocksDB on the executors' disks, is saved below the checkpoint folder and
-never expires, so later runs with the same folder go on where this one ended.
+never expires during a run.  Each run starts afresh and compares the rows of one
+table; to compare a later delivery with earlier ones, pass them together.
 
 Wherever a digest is hit more than once, the full texts are compared.  Should
 two different texts ever share a digest, they are told apart by their text.
