@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from potluck.llm import (
-    bpe_automaton, byte_bpe, chat_format, exact_dedup, hamming_topk, language_id, license_scan, packing, simhash, token_counts, url_filter,
+    bpe_automaton, byte_bpe, chat_format, exact_dedup, filter_audit, hamming_topk, language_id, license_scan, minhash, packing, simhash, spelling,
+    token_counts, url_filter,
 )
 from potluck.session import read_table
+from potluck.streaming.sources import table_stream
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -92,3 +94,19 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in the documents."""
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four in five of their shingles of four words."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
+
+
+def spelling_variants(texts: DataFrame) -> DataFrame:
+    """The usual form of every word of at least five letters, for words misspelt in one of them."""
+    return spelling.spelling_variants(spelling.word_counts(texts))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of the filters."""
+    documents = table_stream(spark, tables_dir, "documents", files_per_batch)
+    return filter_audit.audit(documents, read_table(spark, tables_dir, "labels"))
