@@ -8,7 +8,7 @@ Five filters judge a text; the letters name the reasons to remove it:
 - D: it holds one of the characters #$%&*|;
 - E: a text with a smaller identifier is identical.
 
-Texts arrive as a stream.  For every different text a state keeps the smallest
+Texts arrive as a stream.  Its state keeps, for every different text, the smallest
 identifier met and the rows that have it.  When a smaller one arrives, the rows
 counted as the first of their kind are taken back and counted again as copies.
 So the counters, one for each part of the corpus and combination of filters
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
@@ -86,14 +87,15 @@ def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["digest", "failed", "no_id", "id", "firsts", "later"])
 
 
-def _update(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters by new rows with one text."""
-    held = state.get if state.exists else None
-    first, firsts = ((held[0], held[1]), json.loads(held[2])) if held else (None, [])
+def _update(slot: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of the counters by new rows; the state holds the first rows of every text in the slot."""
+    texts = pickle.loads(state.get[0]) if state.exists else {}
     changes: Counter = Counter()
     for frame in frames:
-        for failed, no_id, number, new, later in zip(frame["failed"], frame["no_id"], frame["id"], frame["firsts"], frame["later"]):
-            failed, place, new = int(failed), (bool(no_id), int(number)), json.loads(new)
+        columns = (frame[name].tolist() for name in ("digest", "failed", "no_id", "id", "firsts", "later"))
+        for digest, failed, no_id, number, new, later in zip(*columns):
+            place, new = (no_id, number), json.loads(new)
+            first, firsts = texts.get(digest, (None, []))
             if first is None or place < first:
                 for *who, n in firsts:  # these have become copies
                     changes[failed, *who] -= n
@@ -103,19 +105,20 @@ def _update(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
                 changes[failed | COPY * (place != first), *who] += n
             for *who, n in json.loads(later):
                 changes[failed | COPY, *who] += n
-            if place == first:
-                firsts += new
-    state.update((*first, json.dumps(firsts)))
+            texts[digest] = (first, firsts + new if place == first else firsts)
+    state.update((pickle.dumps(texts),))
     rows = [(part, failed, good, toxic, n) for (failed, part, good, toxic), n in changes.items() if n]
     yield pd.DataFrame(rows, columns=["part", "failed", "good", "toxic", "n"]).astype({"failed": "int32", "n": "int64"})
 
 
-def counters(documents: DataFrame, labels: DataFrame, folder: str, key: str = "doc_id", text: str = "text", part: str = "source") -> DataFrame:
+def counters(documents: DataFrame, labels: DataFrame, folder: str, key: str = "doc_id", text: str = "text", part: str = "source", slots: int = 64) -> DataFrame:
     """Read the stream `documents` to its present end; how many rows of each part fail which filters.
 
     Returns `part`, `failed` (bits from A, the lowest, to E), `good`, `toxic` and `n`.
     Progress, state and changes are kept in `folder`.  If it is given again, only
     documents that are new since then are read, and the counters include the old ones.
+    Texts are dealt out to `slots` states, each read and written as a whole; about one
+    for 1,000 different texts is a good number.  It can't change for a given folder.
     """
     spark = documents.sparkSession
     marks = labels.groupBy(F.col(key).alias("labelled")).agg(
@@ -127,8 +130,9 @@ def counters(documents: DataFrame, labels: DataFrame, folder: str, key: str = "d
     known = rows.join(marks, F.col("id") == F.col("labelled"), "left").select(
         "found.digest", "found.failed", F.col("id").isNull().alias("no_id"), F.coalesce("id", F.lit(0)).alias("id"),
         "part", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"))
-    changes = (known.mapInArrow(_combined, "digest binary, failed int, no_id boolean, id bigint, firsts string, later string").groupBy("digest")
-               .applyInPandasWithState(_update, _COUNTER, "no_id boolean, id bigint, firsts string", "append", GroupStateTimeout.NoTimeout))
+    changes = (known.mapInArrow(_combined, "digest binary, failed int, no_id boolean, id bigint, firsts string, later string")
+               .withColumn("slot", F.pmod(F.xxhash64("digest"), F.lit(slots))).groupBy("slot")
+               .applyInPandasWithState(_update, _COUNTER, "texts binary", "append", GroupStateTimeout.NoTimeout))
 
     def store(batch: DataFrame, number: int) -> None:
         batch.groupBy("part", "failed", "good", "toxic").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
@@ -179,11 +183,11 @@ def by_order(counted: DataFrame) -> DataFrame:
         total(fails, share).alias("shapley"))
 
 
-def audit(documents: DataFrame, labels: DataFrame, folder: str | None = None, key: str = "doc_id", text: str = "text", part: str = "source") -> DataFrame:
+def audit(documents: DataFrame, labels: DataFrame, folder: str | None = None, key: str = "doc_id", text: str = "text", part: str = "source", slots: int = 64) -> DataFrame:
     """`by_order` for a stream of documents with their labels (`quality`, `toxic`).
 
     Null texts count as empty and null parts as ''.  Rows with a null key come
     after all others; neither they nor rows that share a key are copies of each
     other.  Labels repeated for a key count if one of them is 1.
     """
-    return by_order(counters(documents, labels, folder or new_work_dir(documents.sparkSession, "filter-audit"), key, text, part))
+    return by_order(counters(documents, labels, folder or new_work_dir(documents.sparkSession, "filter-audit"), key, text, part, slots))

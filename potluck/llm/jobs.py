@@ -109,4 +109,5 @@ def spelling_variants(texts: DataFrame) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str, files_per_batch: int = 10_000) -> DataFrame:
     """What each of five quality filters removes from each source, in every order of the filters."""
     documents = table_stream(spark, tables_dir, "documents", files_per_batch)
-    return filter_audit.audit(documents, read_table(spark, tables_dir, "labels"))
+    slots = 1 + read_table(spark, tables_dir, "documents").count() // 1_000
+    return filter_audit.audit(documents, read_table(spark, tables_dir, "labels"), slots=slots)
