@@ -22,7 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import LongType
 
 from potluck.llm.components import connected_components
 from potluck.llm.workers import Memo, blocks, text_session
@@ -31,8 +31,6 @@ from potluck.session import new_work_dir
 BANDS, ROWS = 32, 4
 SEED = 42
 MIX = np.uint64(0x9E3779B97F4A7C15)
-# Two sets at the wanted similarity agree in fewer minima than this much less with a probability below 1 in 10 million.
-SIGNATURE_MARGIN = 0.2
 _word_hash = Memo(lambda word: xxhash.xxh64_intdigest(word, SEED), 100_000)
 
 
@@ -72,10 +70,10 @@ def minima(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray, block
 
 
 def with_signatures(df: DataFrame, text: str = "text", words: int = 4) -> DataFrame:
-    """Add `found`: number of shingles, digest of the whole set, band hashes, and the signature (a byte of each minimum)."""
+    """Add `found`: number of shingles, digest of the whole set, band hashes, and the signature (two bits of each minimum)."""
     text_session(df)
 
-    @F.arrow_udf("struct<n_shingles:bigint,digest:binary,bands:array<bigint>,signature:binary>")
+    @F.arrow_udf("struct<n_shingles:bigint,digest:binary,bands:array<bigint>,signature:array<bigint>>")
     def of(texts: pa.Array) -> pa.Array:
         factors, offsets = np.random.default_rng(SEED).integers(0, 1 << 64, (2, BANDS * ROWS), np.uint64)
         factors |= np.uint64(1)
@@ -87,19 +85,23 @@ def with_signatures(df: DataFrame, text: str = "text", words: int = 4) -> DataFr
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             rows = least.reshape(BANDS, ROWS).astype(np.uint64).T
             bands.append((_combined([*rows, np.arange(BANDS, dtype=np.uint64)])).view(np.int64) if len(shingles) else None)
-            signatures.append(least.astype(np.uint8).tobytes())
+            signatures.append(((least & 3).astype(np.uint64).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=1).view(np.int64))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.list_(pa.int64()))],
             ["n_shingles", "digest", "bands", "signature"])
 
     return df.withColumn("found", of(F.col(text)))
 
 
-@F.arrow_udf(IntegerType())
-def _agreeing(a: pa.Array, b: pa.Array) -> pa.Array:
-    """In how many minima two signatures agree."""
-    left, right = (np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for column in (a, b))
-    return pa.array((left == right).sum(axis=1), pa.int32())
+def _differing(a: Column, b: Column) -> Column:
+    """In how many bits two signatures differ; minima that differ do so in one of their two bits on average."""
+    return reduce(Column.__add__, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BANDS * ROWS // 32)])
+
+
+def most_differing(percent: int, deviations: float = 5.5) -> int:
+    """Bits in which signatures of sets at this similarity differ at most, but for one pair in ten million."""
+    apart = 1 - percent / 100
+    return int(BANDS * ROWS * apart + deviations * (BANDS * ROWS * (1.5 * apart - apart**2)) ** 0.5)
 
 
 @F.arrow_udf(LongType())
@@ -117,15 +119,26 @@ def _shingle_sets(df: DataFrame, text: str, words: int) -> Column:
     return of(F.col(text))
 
 
+def _merged(links: DataFrame) -> DataFrame:
+    """New names (`merged`) of linked parts (`component`): those of their smallest neighbours' smallest neighbours.
+
+    Parts with one name are connected, though connected parts may need more
+    turns to get one name.
+    """
+    both = links.select("part_a", "part_b").unionByName(links.select(F.col("part_b").alias("part_a"), F.col("part_a").alias("part_b")))
+    least = both.groupBy("part_a").agg(F.least(F.min("part_b"), F.col("part_a")).alias("next"))
+    after = least.select(F.col("part_a").alias("next"), F.col("next").alias("after"))
+    return least.join(after, "next").select(F.col("part_a").alias("component"), F.col("after").alias("merged"))
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str, first_turn: int) -> DataFrame:
     """Links (`a`, `b`) that connect all sets (`node`) that share a `bucket` and are similar enough.
 
     In the first turn up to `first_turn` members of every bucket are compared
-    with the rest of it, in later turns eight times as many as in the one before.
+    with the rest of it, in later turns sixteen times as many as in the one before.
     Whoever has had a turn leaves the bucket.
     """
     spark = members.sparkSession
-    least_agreeing = int((percent / 100 - SIGNATURE_MARGIN) * BANDS * ROWS)
     members, links, turn, slots = members.withColumn("component", F.col("node")), None, 0, first_turn
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -142,16 +155,20 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str, first
         slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(slots)).alias("slot")
         asking = stored(members.where("component <> largest").groupBy("bucket", slot)
                         .agg(F.min(F.struct("node", "component", "signature")).alias("p")).select("bucket", "p.*"), "asking")
-        met = members.alias("x").join(asking.alias("p"), F.expr("x.bucket = p.bucket and x.component <> p.component"))
-        alike = met.where(_agreeing(F.col("x.signature"), F.col("p.signature")) >= least_agreeing)
-        pairs = alike.select(F.least("x.node", "p.node").alias("a"), F.greatest("x.node", "p.node").alias("b")).distinct()
+        # Spread evenly, as a few small files can hold very many comparisons.
+        spread = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node")
+        alike = spread.alias("x").join(asking.alias("p"), F.expr("x.bucket = p.bucket and x.component <> p.component")).where(
+            _differing(F.col("x.signature"), F.col("p.signature")) <= most_differing(percent))
+        x, p = F.struct("x.node", "x.component"), F.struct("p.node", "p.component")
+        pairs = alike.select(F.least(x, p).alias("a"), F.greatest(x, p).alias("b")).distinct().select(
+            F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.component").alias("part_a"), F.col("b.component").alias("part_b"))
         both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b").withColumn("shared", _in_both(F.col("in_a"), F.col("in_b")))
         total = (F.octet_length("in_a") + F.octet_length("in_b")) / 8 - F.col("shared")
-        found = stored(both.where(F.col("shared") * 100 >= total * percent).select("a", "b"), "links")
-        links = found if links is None else links.unionByName(found)
-        left = members.join(asking.select("bucket", "node"), ["bucket", "node"], "left_anti").select("bucket", "node", "signature")
-        members = left.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-        turn, slots = turn + 1, slots * 8
+        found = stored(both.where(F.col("shared") * 100 >= total * percent).select("a", "b", "part_a", "part_b"), "links")
+        links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
+        left = members.join(asking.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("largest")
+        members = left.join(_merged(found), "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+        turn, slots = turn + 1, slots * 16
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, first_turn: int = 4) -> DataFrame:

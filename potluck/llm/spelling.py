@@ -5,7 +5,9 @@ cut into two halves, its chunks.  An edit leaves one of them whole: the first
 in its place, or the second, shifted by the difference in length, which is one
 at most.  The other word contributes the positional grams that such a chunk of
 a word of its own length, or of one letter more or less, can have become.
-Words that share a chunk and a gram are then checked.
+Halves of short words are too common to meet by alone, so the edited half is
+cut in two again, and the quarter of it that is still whole must match too.
+Words that meet are then checked.
 """
 
 from __future__ import annotations
@@ -32,31 +34,30 @@ def word_counts(df: DataFrame, text: str = "text", letters: str = LETTERS, short
     return words.where(F.col("n") >= fewest)
 
 
-def _keys(places: list[Column]) -> Column:
-    return F.explode(F.array(*places))
+def _without(word: Column, start: Column, letters: Column) -> Column:
+    """A word around a gap of so many letters, with the gap marked."""
+    return F.concat(F.substring(word, F.lit(1), start), F.lit("|"), F.substring(word, start + letters + 1, F.length(word)))
 
 
-def _key(length: Column, half: int, gram: Column) -> Column:
-    """What a chunk and a gram must share: length of the cut word, which half it is, and the letters."""
-    return F.struct(length.cast("int").alias("length"), F.lit(half).alias("half"), gram.alias("gram"))
+def _keys(word: Column, longer: int) -> list[Column]:
+    """What `word` has left if one quarter of a word was edited that has `longer` letters more than it.
+
+    The uncut half comes whole, the edited half without the edited quarter.
+    """
+    cut = F.length(word) + longer
+    half = F.floor(cut / 2).cast("int")
+    first, second = F.floor(half / 2).cast("int"), half + F.floor((cut - half) / 2).cast("int")
+    places = [F.lit(0), first, half, second, cut]
+    return [F.struct(cut.alias("length"), F.lit(i).alias("quarter"), _without(word, places[i], places[i + 1] - places[i] - longer).alias("left")) for i in range(4)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs of different `word`s one inserted, deleted or replaced letter apart: `word`, `n`, `near`, `near_n`."""
-    length = F.length("word")
-    middle = F.floor(length / 2).cast("int")
-    chunks = words.select("word", "n", F.substring("word", F.lit(1), middle).alias("first_half"),
-                          _keys([_key(length, 1, F.substring("word", F.lit(1), middle)), _key(length, 2, F.substring("word", middle + 1, length))]).alias("key"))
-    grams = []
-    for difference in (-1, 0, 1):  # the cut word has so many letters more
-        cut = length + difference
-        at = F.floor(cut / 2).cast("int")
-        grams += [_key(cut, 1, F.substring("word", F.lit(1), at)), _key(cut, 2, F.substring("word", at + 1 - difference, length))]
-    others = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), _keys(grams).alias("key"))
-    # A pair whose halves both match is taken once, by the first half.
-    once = (F.col("key.half") == 1) | ~F.col("near").startswith(F.col("first_half"))
-    near = F.levenshtein("word", "near", 1) == 1
-    return chunks.join(others, "key").where(near & once).select("word", "n", "near", "near_n")
+    chunks = words.select("word", "n", F.explode(F.array(*_keys(F.col("word"), 0))).alias("key"))
+    grams = F.array(*[key for longer in (-1, 0, 1) for key in _keys(F.col("word"), longer)])
+    others = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(grams).alias("key"))
+    # Words that differ in one of several equal letters share more than one key.
+    return chunks.join(others, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct()
 
 
 def spelling_variants(words: DataFrame, times: int = 2) -> DataFrame:
