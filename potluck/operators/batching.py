@@ -174,8 +174,11 @@ def _labels(chunk_rows: int, max_records: int, max_age_us: int):
     return run
 
 
-def _prefix_compose(trans: DataFrame, max_chunks: int) -> DataFrame:
-    """Compose chunk transitions from chunk 0: (key, chunk, entry, before) per chunk."""
+def _prefix_compose(trans: DataFrame, max_chunks: int, led: DataFrame) -> DataFrame:
+    """Compose chunk transitions from chunk 0: (key, chunk, entry, before) per chunk.
+
+    Keys start at entry 0, those in `led` at entry 1.
+    """
     cur = trans
     d = 1
     while d < max_chunks:
@@ -194,38 +197,45 @@ def _prefix_compose(trans: DataFrame, max_chunks: int) -> DataFrame:
         # lineage, and so the recomputation after a lost executor, linear.
         cur = nxt.checkpoint(eager=True)
         d *= 2
-    later = cur.select("_key", (F.col("_chunk") + 1).alias("_chunk"),
-                       F.element_at("_f", 1).alias("_entry"), F.element_at("_g", 1).alias("_before"))
-    first = trans.where(F.col("_chunk") == 0).select(
-        "_key", "_chunk", F.lit(0).cast("bigint").alias("_entry"), F.lit(0).cast("bigint").alias("_before"))
+    start = F.coalesce("_led", F.lit(0))
+    later = cur.join(led, "_key", "left").select(
+        "_key", (F.col("_chunk") + 1).alias("_chunk"), F.element_at("_f", start + 1).alias("_entry"), F.element_at("_g", start + 1).alias("_before"))
+    first = trans.where(F.col("_chunk") == 0).join(led, "_key", "left").select(
+        "_key", "_chunk", start.cast("bigint").alias("_entry"), F.lit(0).cast("bigint").alias("_before"))
     return first.unionByName(later.where(F.col("_entry") >= 0))
 
 
 def count_or_age_batches(df: DataFrame, key: str, order: str, ts: str,
                          max_records: int = MAX_RECORDS, max_age_seconds: float = MAX_AGE_SECONDS,
-                         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                         chunk_rows: int = CHUNK_ROWS, led: str | None = None) -> DataFrame:
     """Label each record with its batch: (key, order, batch_index, close_reason, closes).
 
     ``close_reason`` is 'count', 'age', or null for a key's open last batch;
     ``closes`` marks the record that closed its batch.  `order` must be an
     integer unique within the key; batches are numbered from 1 per key.
+
+    To go on after earlier records, pass the record that closed a key's last
+    batch as the key's first one, marked true in the boolean column `led`: the
+    clock starts at its timestamp, and it gets no label itself.  If batches hold
+    one record each, it isn't needed and not allowed.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be positive")
     max_age_us = int(round(max_age_seconds * 1_000_000))
     base = df.select(F.col(key).alias("_key"), F.col(order).cast("bigint").alias("_ord"),
-                     F.unix_micros(F.col(ts).cast("timestamp")).alias("_ts"))
+                     F.unix_micros(F.col(ts).cast("timestamp")).alias("_ts"), (F.col(led) if led else F.lit(False)).alias("_leads"))
     # Both passes read the numbered records; a checkpoint computes them once
     # and keeps them through the loss of an executor.
     pos = dense_positions(base, "_key", "_ord").checkpoint(eager=True)
-    halo = pos.select("*", F.explode(_chunk_members(F.col("_pos"), chunk_rows, max_records)).alias("_chunk"))
+    leaders = pos.where("_leads").select("_key", F.lit(1).alias("_led"))
+    halo = pos.drop("_leads").select("*", F.explode(_chunk_members(F.col("_pos"), chunk_rows, max_records)).alias("_chunk"))
     key_type = df.schema[key].dataType.simpleString()
     trans = halo.groupBy("_key", "_chunk").applyInPandas(
         _transitions(chunk_rows, max_records, max_age_us),
         f"_key {key_type}, _chunk bigint, _f array<bigint>, _g array<bigint>")
     trans = trans.checkpoint(eager=True)
     max_chunks = trans.groupBy("_key").count().agg(F.max("count")).first()[0] or 0
-    entries = _prefix_compose(trans, int(max_chunks))
+    entries = _prefix_compose(trans, int(max_chunks), leaders)
     labelled = halo.join(entries, ["_key", "_chunk"]).groupBy("_key", "_chunk").applyInPandas(
         _labels(chunk_rows, max_records, max_age_us),
         f"_key {key_type}, _ord bigint, batch_index bigint, close_reason string, closes boolean")

@@ -7,6 +7,8 @@ partition-parallel and none gathers a whole topic partition in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,12 +165,32 @@ def batch_files_of(labels: DataFrame, decoded: DataFrame) -> DataFrame:
 
 
 def write_batch_files(batches: DataFrame, out_dir: str) -> None:
-    """One JSON-array text file per batch, in a folder per partition and file name.
+    """One JSON-array file per batch: ``msg_partition=<partition>/<file_name>`` below `out_dir`.
 
-    The writer commits through Spark's output committer, so files appear
-    atomically; partitions never share a folder.
+    Spark writes the files to a hidden folder first; each then gets its name by
+    a rename, so readers only ever see whole files.  A file that is there
+    already stays as it is, so a batch may be written again after a failure.
     """
-    (batches.select("msg_partition", "file_name", "body").write.mode("errorifexists").partitionBy("msg_partition", "file_name").text(out_dir))
+    staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    batches.select("msg_partition", "file_name", "body").write.partitionBy("msg_partition", "file_name").text(staging)
+    context = batches.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(context._jsc.hadoopConfiguration())
+    files = fs.listFiles(path(staging), True)
+    folders = set()
+    while files.hasNext():
+        staged = files.next().getPath()
+        batch = staged.getParent()
+        if not batch.getName().startswith("file_name="):
+            continue
+        folder = path(out_dir, batch.getParent().getName())
+        if folder.getName() not in folders:
+            fs.mkdirs(folder)
+            folders.add(folder.getName())
+        target = path(folder, batch.getName().removeprefix("file_name="))
+        if not fs.exists(target) and not fs.rename(staged, target):
+            raise OSError(f"could not name batch file {target}")
+    fs.delete(path(staging), True)
 
 
 def json_batch_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -176,8 +198,10 @@ def json_batch_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     d = M.with_decoded(topic_log(spark, tables_dir)).where(~F.col("corrupt")) \
         .select("msg_partition", "msg_offset", "msg_ts", F.to_json("parsed").alias("record"))
     labels = batching.count_or_age_batches(d, "msg_partition", "msg_offset", "msg_ts")
-    b = batch_files_of(labels, d).persist()
-    write_batch_files(b, out_dir or new_work_dir(spark, "batch_files"))
+    work = new_work_dir(spark, "batch_files")
+    batch_files_of(labels, d).write.parquet(f"{work}/batches")
+    b = spark.read.parquet(f"{work}/batches")
+    write_batch_files(b, out_dir or f"{work}/files")
     return b.drop("body")
 
 

@@ -8,23 +8,18 @@ folder with overwrite, so a replayed micro-batch replaces its own output.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from potluck.functions import json as J
 from potluck.functions import text as T
-from potluck.operators.batching import MAX_AGE_SECONDS, MAX_RECORDS
+from potluck.operators.batching import CHUNK_ROWS, MAX_AGE_SECONDS, MAX_RECORDS, count_or_age_batches
 from potluck.plans import scoring
+from potluck.plans.messages import batch_files_of, write_batch_files
 from potluck.sources import batch_files as B
 from potluck.sources import messages as M
 
-BATCH_FILE_PREFIX = "recipes_batch_"
-
 
 def run_available(writer, checkpoint: str, start_path: str | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
@@ -62,114 +57,82 @@ def resumable_ingest(messages: DataFrame, sink: str, checkpoint: str,
 
 # ---------------------------------------------------------------- batching
 
-_BATCH_OUT = ("kind string, msg_partition int, msg_offset bigint, msg_ts timestamp, batch_index bigint, "
-              "closes boolean, file_name string, body string, n_records int, first_offset bigint, "
-              "last_offset bigint, reason string, raw_bytes int, value binary")
-_BATCH_STATE = "batch_index long, count long, clock long, pending string, last_offset long"
+_OPEN = "msg_partition int, msg_offset bigint, msg_ts timestamp, record string, batch_index bigint, leads boolean"
+_POSITIONS = "msg_partition int, next_offset bigint"
 
 
 class OutOfOrderError(RuntimeError):
     """Raised when a partition's records arrive out of offset order across micro-batches."""
 
 
-def _batch_state_fn(max_records: int, max_age_us: int):
-    """Per partition: number records into count-or-age batches, keeping the open batch in state.
-
-    The state holds the open batch's index, size, clock start and its
-    records (at most `max_records` - 1 JSON texts), so a closing record
-    emits the whole batch as one JSON-array file row.
-    """
-    def fn(key, pdfs, state):
-        if state.exists:
-            index, count, clock, pending_json, last_offset = state.get
-            pending = json.loads(pending_json)
-        else:
-            index, count, clock, pending, last_offset = 1, 0, None, [], None
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("msg_offset")
-        if last_offset is not None and len(pdf) and int(pdf["msg_offset"].iloc[0]) <= last_offset:
-            raise OutOfOrderError(f"partition {key[0]}: offset {int(pdf['msg_offset'].iloc[0])} "
-                                  f"arrived after offset {last_offset}")
-        rows, files, bad = [], [], []
-        for off, ts, ts_us, rec, corrupt, reason, raw, value in zip(
-                pdf["msg_offset"], pdf["msg_ts"], pdf["_ts_us"], pdf["record"], pdf["corrupt"],
-                pdf["reason"], pdf["raw_bytes"], pdf["value"]):
-            if corrupt:
-                # Quarantined messages pass through and do not count toward batches.
-                bad.append((int(off), ts, reason, None if pd.isna(raw) else int(raw), value))
-                continue
-            if clock is None:
-                clock = int(ts_us)
-            count += 1
-            pending.append([int(off), rec])
-            closes = count >= max_records or int(ts_us) - clock >= max_age_us
-            rows.append((int(off), ts, index, closes, rec))
-            if closes:
-                stamp = pd.Timestamp(int(ts_us), unit="us").strftime("%Y%m%d_%H%M%S")
-                files.append((index, f"{BATCH_FILE_PREFIX}{stamp}_{index}.json",
-                              "[" + ",".join(r for _, r in pending) + "]", len(pending),
-                              pending[0][0], pending[-1][0], int(off), ts))
-                index, count, clock, pending = index + 1, 0, int(ts_us), []
-        if len(pdf):
-            last_offset = int(pdf["msg_offset"].iloc[-1])
-        state.update((index, count, clock, json.dumps(pending), last_offset))
-        part = key[0]
-        n_rows, n_files, n_bad = len(rows), len(files), len(bad)
-        out = pd.DataFrame({
-            "kind": ["row"] * n_rows + ["file"] * n_files + ["quarantine"] * n_bad,
-            "msg_partition": [part] * (n_rows + n_files + n_bad),
-            "msg_offset": [r[0] for r in rows] + [f[6] for f in files] + [b[0] for b in bad],
-            "msg_ts": [r[1] for r in rows] + [f[7] for f in files] + [b[1] for b in bad],
-            "batch_index": [r[2] for r in rows] + [f[0] for f in files] + [None] * n_bad,
-            "closes": [r[3] for r in rows] + [True] * n_files + [None] * n_bad,
-            "file_name": [None] * n_rows + [f[1] for f in files] + [None] * n_bad,
-            "body": [r[4] for r in rows] + [f[2] for f in files] + [None] * n_bad,
-            "n_records": [None] * n_rows + [f[3] for f in files] + [None] * n_bad,
-            "first_offset": [None] * n_rows + [f[4] for f in files] + [None] * n_bad,
-            "last_offset": [None] * n_rows + [f[5] for f in files] + [None] * n_bad,
-            "reason": [None] * (n_rows + n_files) + [b[2] for b in bad],
-            "raw_bytes": [None] * (n_rows + n_files) + [b[3] for b in bad],
-            "value": [None] * (n_rows + n_files) + [b[4] for b in bad],
-        })
-        yield out.astype({"msg_offset": "int64", "batch_index": "Int64", "closes": "boolean", "n_records": "Int64",
-                          "first_offset": "Int64", "last_offset": "Int64", "raw_bytes": "Int64"})
-    return fn
+def _carried(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """What the micro-batch before this one left in `folder`; nothing before the first."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch_id={batch_id - 1}")
 
 
 def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
                    max_records: int = MAX_RECORDS, max_age_seconds: float = MAX_AGE_SECONDS,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, chunk_rows: int = CHUNK_ROWS) -> StreamingQuery:
     """Decode messages, quarantine bad ones, cut each partition into count-or-age
     batches and write every closed batch as one JSON-array file.
 
-    Output folders below `out_dir`: ``rows`` (one row per decoded record with
-    its batch and text, so the records of open batches can be read as well), ``files`` (one text file per closed batch, in a folder named
-    by partition and file name) and ``quarantine``.  Records must arrive in
-    offset order within a partition, as a topic delivers them.
+    Folders below `out_dir`: ``rows`` (one row per decoded record with its batch
+    and text, so the records of open batches can be read as well), ``files``
+    (the batch files, see `write_batch_files`), ``closed`` (their offsets),
+    ``quarantine``, ``positions`` (where each partition is read next) and
+    ``open``.  Records must arrive in offset order within a partition, as a topic
+    delivers them.
+
+    Each micro-batch is batched like a table, in chunks of `chunk_rows` records,
+    so a partition with most of the messages is shared by many tasks.  The records
+    of open batches, and the record at which each partition's clock started, are
+    kept in ``open`` and put before the next micro-batch.
     """
-    d = M.with_decoded(messages).select(
-        "msg_partition", "msg_offset", "msg_ts", F.unix_micros("msg_ts").alias("_ts_us"),
-        F.to_json("parsed").alias("record"), "corrupt",
-        "reason", F.octet_length("value").cast("int").alias("raw_bytes"), "value")
-    # One stateful pass per partition: decodable records are batched, the
-    # rest are passed through to quarantine, so the topic is read once.
-    batched = d.groupBy("msg_partition").applyInPandasWithState(
-        _batch_state_fn(max_records, int(max_age_seconds * 1_000_000)), _BATCH_OUT, _BATCH_STATE,
-        "append", GroupStateTimeout.NoTimeout)
+    decoded = M.with_decoded(messages).select(
+        "msg_partition", "msg_offset", "msg_ts", F.to_json("parsed").alias("record"), "corrupt",
+        "reason", F.octet_length("value").cast("int").alias("raw_bytes"), F.when(F.col("corrupt"), F.col("value")).alias("value"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
         df = df.persist()
-        _write_batch(df.where("kind = 'row'").select("msg_partition", "msg_offset", "msg_ts", "batch_index",
-                                                     "closes", F.col("body").alias("record")), f"{out_dir}/rows", batch_id)
-        _write_batch(df.where("kind = 'quarantine'").select("msg_partition", "msg_offset", "msg_ts", "reason",
-                                                            "raw_bytes", "value"), f"{out_dir}/quarantine", batch_id)
-        files = df.where("kind = 'file'")
-        _write_batch(files.select("msg_partition", "batch_index", "n_records", "first_offset", "last_offset",
-                                  "file_name"), f"{out_dir}/closed", batch_id)
-        (files.select("msg_partition", "file_name", "body").write.mode("overwrite")
-         .partitionBy("msg_partition", "file_name").text(f"{out_dir}/files/batch_id={batch_id}"))
-        df.unpersist()
-
-    return run_available(batched.writeStream.foreachBatch(sink), checkpoint, trigger=trigger)
+        read = df.groupBy("msg_partition").agg(F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("end"))
+        before = _carried(spark, f"{out_dir}/positions", batch_id, _POSITIONS)
+        positions = before.join(read, "msg_partition", "full").persist()
+        late = positions.where("first < next_offset").first()
+        if late:
+            raise OutOfOrderError(f"partition {late.msg_partition}: offset {late.first} arrived after offset {late.next_offset - 1}")
+        _write_batch(positions.select("msg_partition", F.coalesce("end", "next_offset").alias("next_offset")), f"{out_dir}/positions", batch_id)
+        _write_batch(df.where("corrupt").select("msg_partition", "msg_offset", "msg_ts", "reason", "raw_bytes", "value"), f"{out_dir}/quarantine", batch_id)
+
+        kept = _carried(spark, f"{out_dir}/open", batch_id, _OPEN)
+        new = df.where("not corrupt").select("msg_partition", "msg_offset", "msg_ts", "record", F.lit(None).cast("bigint").alias("batch_index"), F.lit(False).alias("leads"))
+        records = new.unionByName(kept)
+        to_label = records if max_records > 1 else records.where("not leads")
+        labels = count_or_age_batches(to_label, "msg_partition", "msg_offset", "msg_ts", max_records, max_age_seconds, chunk_rows, "leads")
+        done = kept.where("leads").select("msg_partition", F.col("batch_index").alias("done"))
+        numbered = labels.join(done, "msg_partition", "left").select(
+            "msg_partition", "msg_offset", (F.col("batch_index") + F.coalesce("done", F.lit(0))).alias("batch_index"), "closes").persist()
+        batched = records.withColumnRenamed("batch_index", "earlier").join(numbered, ["msg_partition", "msg_offset"])
+
+        # A record is listed when it is read, not again when its batch closes later.
+        _write_batch(batched.where("earlier is null").select("msg_partition", "msg_offset", "msg_ts", "batch_index", "closes", "record"), f"{out_dir}/rows", batch_id)
+        closed = batch_files_of(numbered, records.select("msg_partition", "msg_offset", "msg_ts", "record")).where("closed").persist()
+        write_batch_files(closed, f"{out_dir}/files")
+        _write_batch(closed.select("msg_partition", "batch_index", "n_records", "first_offset", "last_offset", "file_name"), f"{out_dir}/closed", batch_id)
+
+        last = numbered.where("closes").groupBy("msg_partition").agg(F.max("msg_offset").alias("last_close"))
+        leaders = batched.where("closes").select("msg_partition", "msg_offset", "msg_ts", F.lit(None).cast("string").alias("record"), "batch_index", F.lit(True).alias("leads"))
+        state = (batched.select("msg_partition", "msg_offset", "msg_ts", "record", "batch_index", F.lit(False).alias("leads"))
+                 .unionByName(leaders).unionByName(kept.where("leads")).join(last, "msg_partition", "left"))
+        closing = F.col("msg_offset") == F.col("last_close")
+        _write_batch(state.where(F.col("last_close").isNull() | (F.col("msg_offset") > F.col("last_close")) | (closing & F.col("leads"))).drop("last_close"),
+                     f"{out_dir}/open", batch_id)
+        for frame in (closed, numbered, positions, df):
+            frame.unpersist()
+
+    return run_available(decoded.writeStream.foreachBatch(sink), checkpoint, trigger=trigger)
 
 
 def batched_rows(spark, out_dir: str) -> DataFrame:

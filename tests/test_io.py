@@ -90,7 +90,12 @@ def test_written_batches_are_read_back_as_files_and_as_a_stream(spark, tmp_path)
     decoded = spark.createDataFrame([(p, o, at, f'{{"row_no":"{p}{o}"}}') for p, o, _ in rows],
                                     "msg_partition int, msg_offset bigint, msg_ts timestamp, record string")
     folder = str(tmp_path / "batches")
-    write_batch_files(batch_files_of(labels, decoded), folder)
+    for _ in range(2):  # the second time, the files are there already
+        write_batch_files(batch_files_of(labels, decoded), folder)
+    names = [f"recipes_batch_{at:%Y%m%d_%H%M%S}_{i}.json" for i in (1, 2)]
+    assert sorted(str(p.relative_to(folder)) for p in (tmp_path / "batches").rglob("*.json")) == [
+        f"msg_partition=0/{names[0]}", f"msg_partition=0/{names[1]}", f"msg_partition=1/{names[0]}"]
+    assert not list((tmp_path / "batches").glob("_*"))
 
     def found(files):
         records = B.record_columns(B.explode_records(files), ["row_no"]).collect()

@@ -52,7 +52,7 @@ def test_stream_batching_matches_table_batching(spark, sf001, tmp_path):
     for i, p in enumerate(staged):
         shutil.copy(p, landing / f"{i:03d}.parquet")
         jobs.ingest_batches(folder_stream(spark, str(landing), schema, max_files_per_trigger=1), out, ck,
-                            max_records=7, max_age_seconds=30)
+                            max_records=7, max_age_seconds=30, chunk_rows=50)
     got = {(r.msg_partition, r.msg_offset): (r.batch_index, r.closed, r.n_records)
            for r in jobs.batched_rows(spark, out).collect()}
     from potluck.sources import messages as M
