@@ -49,15 +49,25 @@ def ingest_recipe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.batched_rows(spark, f"{work}/out")
 
 
-def resume_from_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_from_commits(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
     """Batch, for each consumer group, the messages past its latest committed offsets.
 
-    Every group has its own stream, batch files, quarantine and progress.
-    Its new positions are written as commits, from which a later run can start.
-    The driver holds the names of the groups, not their messages.
+    Every group has its own stream, batch files and quarantine.  Its new
+    positions are added to the commits kept in the folder `progress`; a later run
+    with the same folder starts at the latest of these and the group's logged
+    commits, so it reads only what has been added to the log since.  A group keeps
+    its position in partitions without new messages.  The driver holds the names
+    of the groups, not their messages.
     """
     work = new_work_dir(spark, "resume")
-    messages.latest_commits(read_table(spark, tables_dir, "consumer_commits")).write.parquet(f"{work}/starts")
+    progress = progress or f"{work}/progress"
+    schema = "group_id string, msg_partition int, committed_offset bigint, committed_at timestamp"
+    # Creates the folder on its first use.
+    spark.createDataFrame([], schema).write.mode("append").parquet(progress)
+    known = read_table(spark, tables_dir, "consumer_commits").select("group_id", "msg_partition", "committed_offset", "committed_at")
+    # Positions reached by reading never fall behind: they come after all commits logged before them.
+    reached = spark.read.schema(schema).parquet(progress)
+    messages.latest_commits(known.unionByName(reached)).write.parquet(f"{work}/starts")
     starts = spark.read.parquet(f"{work}/starts")
     groups = [r.group_id for r in starts.select("group_id").distinct().orderBy("group_id").collect()]
     found = spark.createDataFrame([], "group_id string, msg_partition int, msg_offset bigint, batch_index bigint, closed boolean, n_records int")
@@ -71,11 +81,10 @@ def resume_from_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.col("committed_offset").isNull() | (F.col("msg_offset") >= F.col("committed_offset"))).select(log.columns)
 
         _runs(lambda: jobs.ingest_batches(unread(), out, f"{out}-checkpoint"))
-        read = spark.read.parquet(f"{out}/rows").select("msg_partition", "msg_offset").unionByName(
-            spark.read.parquet(f"{out}/quarantine").select("msg_partition", "msg_offset"))
-        (read.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("committed_offset"))
-         .select(F.lit(group).cast("string").alias("group_id"), "msg_partition", "committed_offset", F.current_timestamp().alias("committed_at"))
-         .write.mode("append").parquet(f"{work}/commits"))
+        read = jobs.positions(spark, out).join(start, "msg_partition", "full")
+        (read.select(F.lit(group).cast("string").alias("group_id"), "msg_partition",
+                     F.coalesce("next_offset", "committed_offset").alias("committed_offset"), F.current_timestamp().alias("committed_at"))
+         .write.mode("append").parquet(progress))
         found = found.unionByName(jobs.batched_rows(spark, out).withColumn("group_id", F.lit(group).cast("string")))
     return found
 

@@ -135,6 +135,11 @@ def ingest_batches(messages: DataFrame, out_dir: str, checkpoint: str,
     return run_available(decoded.writeStream.foreachBatch(sink), checkpoint, trigger=trigger)
 
 
+def positions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Where `ingest_batches` reads on in each partition: `msg_partition`, `next_offset`."""
+    return spark.read.parquet(f"{out_dir}/positions").groupBy("msg_partition").agg(F.max("next_offset").alias("next_offset"))
+
+
 def batched_rows(spark, out_dir: str) -> DataFrame:
     """Final view of `ingest_batches` output: each record with its batch, closed flag and size."""
     rows = spark.read.parquet(f"{out_dir}/rows").drop("batch_id")

@@ -145,3 +145,25 @@ def test_groups_resume_at_their_commits(spark, sf0001):
             wanted |= {(group, part, offset, index) for (offset, _), (index, _) in zip(rows, plain_batches(rows))}
     got = resume_from_commits(spark, sf0001).collect()
     assert {(r.group_id, r.msg_partition, r.msg_offset, r.batch_index) for r in got} == wanted and len(got) == len(wanted)
+
+
+def test_a_later_run_continues_at_the_saved_positions(spark, tmp_path):
+    import datetime as dt
+
+    from potluck.plans.streams import resume_from_commits
+
+    # Made-up log: partition 1 gets no further messages, and the log grows between the runs.
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schema = "msg_partition int, msg_offset long, topic string, msg_ts timestamp, value binary"
+    log = str(tmp_path / "recipe_messages.parquet")
+    spark.createDataFrame([("g", 0, 2, at), ("g", 1, 9, at), ("h", 0, 0, at)],
+                          "group_id string, msg_partition int, committed_offset long, committed_at timestamp").write.parquet(str(tmp_path / "consumer_commits.parquet"))
+
+    def run(rows):
+        spark.createDataFrame([(p, o, "t", at, b"{}" if o != 4 else b"bad") for p, o in rows], schema).coalesce(1).write.mode("append").parquet(log)
+        found = resume_from_commits(spark, str(tmp_path), str(tmp_path / "progress")).collect()
+        return sorted((r.group_id, r.msg_partition, r.msg_offset) for r in found)
+
+    assert run([(0, 1), (0, 2), (0, 4), (1, 7)]) == [("g", 0, 2), ("h", 0, 1), ("h", 0, 2), ("h", 1, 7)]
+    assert run([(0, 5), (0, 6)]) == [("g", 0, 5), ("g", 0, 6), ("h", 0, 5), ("h", 0, 6)]
+    assert run([(1, 8), (1, 9)]) == [("g", 1, 9), ("h", 1, 8), ("h", 1, 9)]
