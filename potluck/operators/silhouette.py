@@ -3,21 +3,28 @@
 Squared Euclidean distance lets the mean distance from a row to a whole
 cluster be computed from that cluster's count, vector sum and sum of
 squared norms:  mean_d(x, C) = |x|^2 - 2 x.S_C / n_C + Q_C / n_C.  One
-aggregation gathers these statistics (k rows), which are broadcast to
-every task; each task then scores its rows with one matrix product.  No
-pair of rows is ever formed.
+aggregation gathers these statistics, which are broadcast in blocks of
+bounded size; each task scores its rows with one matrix product a block and
+keeps each row's distance to its own cluster and to the nearest other one.
+No pair of rows is ever formed.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# Upper bound on clusters x width of the broadcast statistics (doubles).
-MAX_BROADCAST_CELLS = 20_000_000
+from potluck.session import new_work_dir
+
+# About clusters x width of the statistics (doubles) that are broadcast at once.
+BLOCK_CELLS = 4_000_000
 
 
 class SilhouetteError(ValueError):
@@ -34,58 +41,67 @@ def cluster_stats(df: DataFrame, vec_col: str, cluster_col: str) -> DataFrame:
     )
 
 
-def per_row(df: DataFrame, vec_col: str, cluster_col: str, key_cols: list[str] | None = None) -> DataFrame:
+def _nearest(data: DataFrame, stats: list[Row]) -> DataFrame:
+    """Update each row's mean distance to its own cluster (`own`) and to the nearest other (`other`) from some clusters."""
+    shared = data.sparkSession.sparkContext.broadcast(
+        (np.array([r.cluster for r in stats]), *(np.array([r[name] for r in stats], np.float64) for name in ("n", "q", "s"))))
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        labels, n, q, sums = shared.value
+        place = {label: i for i, label in enumerate(labels.tolist())}
+        for frame in frames:
+            if len(frame) == 0:
+                continue
+            x = np.stack(frame["vec"].to_numpy()).astype(np.float64)
+            distance = np.maximum((x * x).sum(axis=1)[:, None] - 2.0 * (x @ sums.T) / n + q / n, 0.0)
+            own = np.array([place.get(c, -1) for c in frame["cluster"].tolist()])
+            here = np.flatnonzero(own >= 0)
+            size = n[own[here]]
+            # The row itself is no neighbour; one alone in its cluster has none, marked by -1.
+            nearest = np.where(size > 1, distance[here, own[here]] * size / np.maximum(size - 1, 1), -1.0)
+            distance[here, own[here]] = np.inf
+            yield frame.assign(own=_replaced(frame["own"], here, nearest), other=np.minimum(frame["other"], distance.min(axis=1)))
+
+    return data.mapInPandas(measure, data.schema)
+
+
+def _replaced(values: pd.Series, places: np.ndarray, new: np.ndarray) -> np.ndarray:
+    out = values.to_numpy(copy=True)
+    out[places] = new
+    return out
+
+
+def per_row(df: DataFrame, vec_col: str, cluster_col: str, key_cols: list[str] | None = None, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """s(i) for every row: ``cluster``, optional keys and ``s``.
 
     `vec_col` is an array of numbers, all of one width; rows with a null
-    cluster, vector or element must be removed beforehand.
+    cluster, vector or element must be removed beforehand.  Clusters whose
+    statistics hold more than `block_cells` numbers are taken in blocks, with the
+    rows written to the shared work folder in between.
     """
     key_cols = key_cols or []
-    data = df.select(*key_cols, F.col(cluster_col).alias("cluster"),
-                     F.col(vec_col).cast("array<double>").alias("vec"))
-    stats = cluster_stats(data, "vec", "cluster").collect()
-    if len(stats) < 2:
+    spark = df.sparkSession
+    data = df.select(*key_cols, F.col(cluster_col).alias("cluster"), F.col(vec_col).cast("array<double>").alias("vec"),
+                     F.lit(-1.0).alias("own"), F.lit(float("inf")).alias("other"))
+    folder = new_work_dir(spark, "silhouette")
+    cluster_stats(data, "vec", "cluster").write.parquet(f"{folder}/clusters")
+    clusters = spark.read.parquet(f"{folder}/clusters")
+    number, narrow, wide = clusters.agg(F.count("*"), F.min(F.size("s")), F.max(F.size("s"))).first()
+    if number < 2:
         raise SilhouetteError("a silhouette needs at least two clusters")
-    widths = {len(r.s) for r in stats}
-    if len(widths) != 1:
+    if narrow != wide:
         raise SilhouetteError("vectors differ in width")
-    width = widths.pop()
-    if len(stats) * width > MAX_BROADCAST_CELLS:
-        raise SilhouetteError("too many clusters for a broadcast of their statistics")
-    labels = np.array([r.cluster for r in stats])
-    n = np.array([r.n for r in stats], dtype=np.float64)
-    q = np.array([r.q for r in stats], dtype=np.float64)
-    s = np.array([r.s for r in stats], dtype=np.float64)
-    bc = df.sparkSession.sparkContext.broadcast((labels, n, q, s))
-
-    def score(batches):
-        lab, cnt, qs, sums = bc.value
-        pos = {int(c): i for i, c in enumerate(lab)}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-            own = np.array([pos[int(c)] for c in pdf["cluster"]])
-            norms = (x * x).sum(axis=1)
-            mean_d = norms[:, None] - 2.0 * (x @ sums.T) / cnt[None, :] + (qs / cnt)[None, :]
-            mean_d = np.maximum(mean_d, 0.0)
-            rows = np.arange(len(pdf))
-            n_own = cnt[own]
-            a = np.where(n_own > 1, mean_d[rows, own] * n_own / np.maximum(n_own - 1, 1), 0.0)
-            other = mean_d.copy()
-            other[rows, own] = np.inf
-            b = other.min(axis=1)
-            denom = np.maximum(a, b)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                sil = np.where(denom > 0, (b - a) / denom, 0.0)
-            sil = np.where(n_own > 1, sil, 0.0)
-            out = pdf[key_cols + ["cluster"]].copy()
-            out["s"] = sil
-            yield out
-
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in data.schema.fields
-                        if f.name != "vec"] + ["s double"])
-    return data.mapInPandas(score, schema)
+    blocks = math.ceil(number * wide / block_cells)
+    for block in range(blocks):
+        stats = clusters.where(F.pmod(F.xxhash64("cluster"), F.lit(blocks)) == block).collect()
+        if stats:
+            data = _nearest(data, stats)
+        if blocks > 1:
+            data.write.parquet(f"{folder}/block-{block}")
+            data = spark.read.schema(data.schema).parquet(f"{folder}/block-{block}")
+    larger = F.greatest("own", "other")
+    score = F.when((F.col("own") < 0) | (larger <= 0), 0.0).otherwise((F.col("other") - F.col("own")) / larger)
+    return data.select(*key_cols, "cluster", score.alias("s"))
 
 
 def by_cluster(df: DataFrame, vec_col: str, cluster_col: str) -> DataFrame:

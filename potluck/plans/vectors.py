@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from potluck.operators import silhouette as S
@@ -43,24 +43,26 @@ def first_distinct(df: DataFrame, key: str, vec_col: str, n: int) -> DataFrame:
 def assign_fixed_centres(spark: SparkSession, tables_dir: str, k: int = N_CENTRES) -> DataFrame:
     """Nearest of k fixed points for every vector, via a k-means model fitted on exactly those points.
 
-    Started from k of k distinct points, each point becomes a centre; the
-    centre ids are mapped back to the points' keys by scoring the points.
+    Started from k of k distinct points, each point becomes a centre.  Of equally
+    near centres the one with the smallest key is taken, which the model's own
+    prediction doesn't promise, so distances are compared here.
     """
-    e = complete_vectors(read_table(spark, tables_dir, "embeddings"))
-    vecs = e.select("vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
-    centres = first_distinct(e, "vec_id", "embedding", k)
-    centre_rows = vecs.join(centres.select("vec_id"), "vec_id", "left_semi").persist()
-    if centre_rows.count() < k:
+    e = complete_vectors(read_table(spark, tables_dir, "embeddings")).select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    centres = first_distinct(e, "vec_id", "v", k).select("vec_id", "v", array_to_vector("v").alias("features")).persist()
+    points = centres.collect()
+    if len(points) < k:
         raise ValueError(f"fewer than {k} distinct vectors")
-    model = KMeans(k=k, initMode="random", seed=1, maxIter=20, tol=1e-4).fit(centre_rows)
-    # The k centre rows map each model cluster to a point key; the mapping has k rows.
-    mapping = model.transform(centre_rows).groupBy("prediction").agg(
-        F.min("vec_id").alias("centre_vec_id"), F.count(F.lit(1)).alias("n"))
-    if mapping.where("n > 1").limit(1).count() or mapping.count() != k:
+    model = KMeans(k=k, initMode="random", seed=1, maxIter=20, tol=1e-4).fit(centres)
+    centres.unpersist()
+    if {tuple(c) for c in model.clusterCenters()} != {tuple(p.v) for p in points}:
         raise ValueError("k-means did not place one centre on each fixed point")
-    scored = model.transform(vecs)
-    return scored.join(F.broadcast(mapping.select("prediction", "centre_vec_id")), "prediction") \
-        .select("vec_id", "centre_vec_id")
+
+    def distance(point: list[float]) -> Column:
+        differences = F.zip_with("v", F.array(*map(F.lit, point)), lambda x, c: (x - c) * (x - c))
+        return F.aggregate(differences, F.lit(0.0), lambda total, d: total + d)
+
+    nearest = F.least(*[F.struct(distance(p.v).alias("distance"), F.lit(p.vec_id).alias("vec_id")) for p in points])
+    return e.select("vec_id", nearest["vec_id"].alias("centre_vec_id"))
 
 
 # ---------------------------------------------------------------- SQL statements (DuckDB)

@@ -63,3 +63,21 @@ def test_assign_fixed_centres(spark, sf001):
     for vid, emb in zip(e.vec_id, e.embedding):
         d = [((np.array(emb, dtype=float) - c) ** 2).sum() for _, c in centres]
         assert got[vid] == centres[int(np.argmin(d))][0]
+
+
+def test_silhouette_in_blocks_of_clusters_matches_pairwise(spark):
+    rng = np.random.default_rng(1)
+    labels = rng.integers(0, 23, 200)
+    points = rng.normal(size=(200, 3)) + labels[:, None] % 5
+    df = spark.createDataFrame([(i, int(c), v.tolist()) for i, (c, v) in enumerate(zip(labels, points))], "i int, c int, v array<double>")
+    got = {r.i: r.s for r in S.per_row(df, "v", "c", ["i"], block_cells=12).collect()}
+    assert [got[i] for i in range(200)] == pytest.approx(_brute(points, labels), abs=1e-9)
+
+
+def test_equally_near_centres_go_to_the_smaller_key(spark, tmp_path):
+    # Made-up points on a line: the odd places lie halfway between two of the ten centres.
+    rows = [(i, [float(2 * ((7 * i) % 10))]) for i in range(10)] + [(10 + i, [float(2 * i + 1)]) for i in range(9)]
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    centre = {v[0]: i for i, v in rows[:10]}
+    got = {r.vec_id: r.centre_vec_id for r in vectors.assign_fixed_centres(spark, str(tmp_path)).collect()}
+    assert got == {i: i if i < 10 else min(centre[v[0] - 1], centre[v[0] + 1]) for i, v in rows}
