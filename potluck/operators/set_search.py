@@ -59,9 +59,11 @@ def most_similar(queries: DataFrame, items: DataFrame, query_key: str, item_key:
     waiting = stored(_rarest_first(query_sets, frequency).toDF("query", "asked"), "asked")
     index = stored(_rarest_first(item_sets, frequency).join(item_sets.select("id", "items"), "id").toDF("item", "words", "items"), "index")
 
+    # A few queries can meet very many sets, so they are spread over all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = []
     for number, similarity in enumerate(LEVELS):
-        looked_up = waiting.withColumn("word", F.explode(_prefix(F.col("asked"), similarity)))
+        looked_up = waiting.repartition(tasks, "query").withColumn("word", F.explode(_prefix(F.col("asked"), similarity)))
         listed = index.withColumn("word", F.explode(_prefix(F.col("words"), similarity)))
         # Sets of too different sizes can't be so similar.
         fits = (F.size("words") >= F.size("asked") * similarity) & (F.size("asked") >= F.size("words") * similarity)
