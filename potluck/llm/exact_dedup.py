@@ -17,14 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from potluck.llm.state_store import state_on_disk
 from potluck.session import new_work_dir
 
-# State on disk.  A state of many small parts must not reserve space for logs in each of them.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -48,16 +43,10 @@ def remembered(keys: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
     def store(updates: DataFrame, batch: int) -> None:
         updates.write.mode("overwrite").parquet(f"{folder}/updates/batch={batch}")
 
-    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
-    for name, value in STATE_STORE.items():
-        spark.conf.set(name, value)
-    try:
+    with state_on_disk(spark):
         query = (stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/state")
                  .trigger(availableNow=True).foreachBatch(store).start())
         query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     updates = spark.read.schema(f"text_sha256 string, group_size bigint, keep {keys.select(F.struct('id', 'locator').alias('k')).schema['k'].dataType.simpleString()}")
     return (updates.option("basePath", f"{folder}/updates").parquet(f"{folder}/updates").groupBy("text_sha256")
             .agg(F.max("group_size").alias("group_size"), F.max("keep").alias("keep")))

@@ -32,17 +32,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from potluck.llm.state_store import state_on_disk
 from potluck.llm.workers import text_session
 from potluck.session import new_work_dir
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 CAPITALS, MARKS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _COUNTER = "part string, failed int, good boolean, toxic boolean, n bigint"
 
 
@@ -137,15 +133,9 @@ def counters(documents: DataFrame, labels: DataFrame, folder: str, key: str = "d
     def store(batch: DataFrame, number: int) -> None:
         batch.groupBy("part", "failed", "good", "toxic").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
-    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
-    for name, value in STATE_STORE.items():
-        spark.conf.set(name, value)
-    try:
+    with state_on_disk(spark):
         query = (changes.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).foreachBatch(store).start())
         query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     stored = spark.read.schema(_COUNTER).option("basePath", f"{folder}/changes").parquet(f"{folder}/changes")
     return stored.groupBy("part", "failed", "good", "toxic").agg(F.sum("n").alias("n")).where("n <> 0")
 
