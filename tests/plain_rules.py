@@ -1,13 +1,12 @@
 """The cleaning and batching rules worked out step by step, to check the jobs against."""
 
 import json
-import re
 from itertools import groupby
 
-MEASURES = {"oz", "ounce", "g", "gram", "kg", "lb", "pound", "cup", "tbsp", "tsp", "ml", "l"}
-PREPARATION = {"chopped", "sliced", "diced", "minced", "peeled", "fresh", "dried", "ground", "optional"}
-TWO_WORDS = {("to", "taste"), ("as", "needed")}
-CONNECTING = {"and", "the", "for", "with", "into", "onto", "from", "or", "some", "other", "type", "brand"}
+from potluck.functions.text import FILLER_WORDS, NOISE_TERMS
+
+NOISE_WORDS = {term for term in NOISE_TERMS if " " not in term}
+TWO_WORDS = {tuple(term.split()) for term in NOISE_TERMS if " " in term}
 KEPT = set("abcdefghijklmnopqrstuvwxyz0123456789-")
 
 
@@ -29,7 +28,7 @@ def cleaned(phrase: str) -> str:
             skip -= 1
         elif runs[i + 1:i + 2] == [" "] and (run, *runs[i + 2:i + 3]) in TWO_WORDS:
             skip = 2
-        elif run not in MEASURES | PREPARATION:
+        elif run not in NOISE_WORDS:
             text += run
     return " ".join("".join(c for c in part if c in KEPT) for part in text.split() if KEPT & set(part))
 
@@ -37,12 +36,12 @@ def cleaned(phrase: str) -> str:
 def word_set(phrases: list[str]) -> list[str]:
     """Distinct words of lower-case phrases in the order in which they first occur."""
     words = " ".join(map(cleaned, phrases)).split()
-    return list(dict.fromkeys(w for w in words if len(w) >= 3 and w not in CONNECTING))
+    return list(dict.fromkeys(w for w in words if len(w) >= 3 and w not in FILLER_WORDS))
 
 
 def phrases_between_commas(text) -> list[str]:
-    """The stretches without a comma that have something to read, lower-cased and trimmed."""
-    return [stretch.strip() for stretch in re.findall(r"[^,]*[^,\s][^,]*", (text or "").lower())]
+    """The text's phrases, lower-cased and trimmed, without blank ones."""
+    return [phrase.strip() for phrase in (text or "").lower().split(",") if phrase.strip()]
 
 
 def tokens_of_text(text):
