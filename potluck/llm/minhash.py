@@ -3,8 +3,10 @@
 Each text's set of shingles is described by the minima of many universal hash
 functions; two sets agree in a minimum with a probability equal to their
 similarity.  The minima are cut into bands, and texts with equal bands share a
-bucket.  At a similarity of 0.8, 32 bands of 4 minima miss a pair with a
-probability of 5 in 100 million.
+bucket.  At a similarity of 0.8, a pair shares at least three of 48 bands of 5
+minima, but for 1.5 pairs in a million.  Each text therefore leaves its two most
+crowded buckets: of three that a pair shares, the least crowded remains to both.
+So texts that only have a common passage don't meet in the buckets it fills.
 
 Within a bucket, a few texts at a time are compared with all others, first by
 their signatures, then by their whole sets.  Texts that are already connected
@@ -28,7 +30,9 @@ from potluck.llm.components import connected_components
 from potluck.llm.workers import Memo, blocks, text_session
 from potluck.session import new_work_dir
 
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 48, 5
+SPARE = 2  # buckets that each text leaves
+SIGNED = 128  # minima in a signature
 SEED = 42
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _word_hash = Memo(lambda word: xxhash.xxh64_intdigest(word, SEED), 100_000)
@@ -85,7 +89,7 @@ def with_signatures(df: DataFrame, text: str = "text", words: int = 4) -> DataFr
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             rows = least.reshape(BANDS, ROWS).astype(np.uint64).T
             bands.append((_combined([*rows, np.arange(BANDS, dtype=np.uint64)])).view(np.int64) if len(shingles) else None)
-            signatures.append(((least & 3).astype(np.uint64).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=1).view(np.int64))
+            signatures.append(((least[:SIGNED] & 3).astype(np.uint64).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=1).view(np.int64))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.list_(pa.int64()))],
             ["n_shingles", "digest", "bands", "signature"])
@@ -95,13 +99,13 @@ def with_signatures(df: DataFrame, text: str = "text", words: int = 4) -> DataFr
 
 def _differing(a: Column, b: Column) -> Column:
     """In how many bits two signatures differ; minima that differ do so in one of their two bits on average."""
-    return reduce(Column.__add__, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BANDS * ROWS // 32)])
+    return reduce(Column.__add__, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SIGNED // 32)])
 
 
 def most_differing(percent: int, deviations: float = 5.5) -> int:
     """Bits in which signatures of sets at this similarity differ at most, but for one pair in ten million."""
     apart = 1 - percent / 100
-    return int(BANDS * ROWS * apart + deviations * (BANDS * ROWS * (1.5 * apart - apart**2)) ** 0.5)
+    return int(SIGNED * apart + deviations * (SIGNED * (1.5 * apart - apart**2)) ** 0.5)
 
 
 @F.arrow_udf(LongType())
@@ -119,6 +123,18 @@ def _shingle_sets(df: DataFrame, text: str, words: int) -> Column:
     return of(F.col(text))
 
 
+def _least_crowded(placed: DataFrame) -> DataFrame:
+    """Rows (`node`, `signature`, `bucket`) without buckets of one text and without each text's `SPARE` most crowded ones.
+
+    Equally crowded buckets are ordered by their hash, in the same way for all texts.
+    """
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = placed.join(sizes, "bucket").groupBy("node").agg(
+        F.first("signature").alias("signature"), F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("buckets"))
+    kept = F.slice("buckets", F.lit(1), F.greatest(F.size("buckets") - SPARE, F.lit(0)))
+    return ordered.select("node", "signature", F.explode(kept.getField("bucket")).alias("bucket"))
+
+
 def _merged(links: DataFrame) -> DataFrame:
     """New names (`merged`) of linked parts (`component`): those of their smallest neighbours' smallest neighbours.
 
@@ -193,8 +209,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     placed = texts.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
     placed.select("node", "signature", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    placed.join(shared, "bucket", "left_semi").write.parquet(f"{folder}/members")
+    _least_crowded(placed).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     candidates = texts.withColumnRenamed("row", "node").join(members.select("node").distinct(), "node", "left_semi")
     candidates.select("node", _shingle_sets(candidates, "text", words).alias("shingles")).write.parquet(f"{folder}/sets")

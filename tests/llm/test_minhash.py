@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from potluck.llm import minhash
 
@@ -60,3 +61,15 @@ def test_long_texts_are_cut_without_losing_shingles(monkeypatch):
     assert len(whole) == len(plain_set(text, 5))
     monkeypatch.setattr(minhash, "blocks", lambda t: (" ".join(t.split()[i : i + 3]) for i in range(0, 3000, 3)))
     assert (minhash.shingle_set(text, 5) == whole).all()
+
+
+def test_texts_with_one_common_passage_rarely_meet(spark):
+    rng = random.Random(3)
+    passage = " ".join(rng.choices(WORDS, k=40))
+    texts = [passage + " " + " ".join(rng.choices(WORDS, k=25)) for _ in range(600)]
+    rows = list(enumerate(texts + [edited(rng, text, 1) for text in texts[:40]]))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in minhash.near_duplicates(df).collect()) == plain_groups(rows, 5)
+    signed = minhash.with_signatures(df).select(F.col("doc_id").alias("node"), "found.signature", F.explode("found.bands").alias("bucket"))
+    crowd = minhash._least_crowded(signed).groupBy("bucket").count()
+    assert crowd.agg(F.max("count")).first()[0] < signed.groupBy("bucket").count().agg(F.max("count")).first()[0] / 4
