@@ -12,7 +12,8 @@ Within a bucket, a few texts at a time are compared with all others, first by
 their signatures, then by their whole sets.  Texts that are already connected
 aren't compared, so a large group of copies costs a few comparisons a text.
 Only texts outside a bucket's largest component take their turn, and a bucket
-is done once its remaining texts are connected.  No pair is left out.
+is done once its remaining texts are connected.  After the first turn, a pair is
+compared only in the least crowded bucket that it shares.  No pair is left out.
 """
 
 from __future__ import annotations
@@ -124,15 +125,17 @@ def _shingle_sets(df: DataFrame, text: str, words: int) -> Column:
 
 
 def _least_crowded(placed: DataFrame) -> DataFrame:
-    """Rows (`node`, `signature`, `bucket`) without buckets of one text and without each text's `SPARE` most crowded ones.
+    """Rows (`node`, `signature`, `bucket`, `before`) without buckets of one text and without each text's `SPARE` most crowded ones.
 
-    Equally crowded buckets are ordered by their hash, in the same way for all texts.
+    `before` lists the text's less crowded buckets.  Equally crowded ones are
+    ordered by their hash, in the same way for all texts.
     """
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     ordered = placed.join(sizes, "bucket").groupBy("node").agg(
         F.first("signature").alias("signature"), F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("buckets"))
-    kept = F.slice("buckets", F.lit(1), F.greatest(F.size("buckets") - SPARE, F.lit(0)))
-    return ordered.select("node", "signature", F.explode(kept.getField("bucket")).alias("bucket"))
+    kept = F.slice("buckets", F.lit(1), F.greatest(F.size("buckets") - SPARE, F.lit(0))).getField("bucket")
+    each = ordered.select("node", "signature", kept.alias("kept")).select("*", F.posexplode("kept").alias("place", "bucket"))
+    return each.select("node", "signature", "bucket", F.slice("kept", F.lit(1), F.col("place")).alias("before"))
 
 
 def _merged(links: DataFrame) -> DataFrame:
@@ -170,11 +173,13 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str, first
             return links
         slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(slots)).alias("slot")
         asking = stored(members.where("component <> largest").groupBy("bucket", slot)
-                        .agg(F.min(F.struct("node", "component", "signature")).alias("p")).select("bucket", "p.*"), "asking")
+                        .agg(F.min(F.struct("node", "component", "signature", "before")).alias("p")).select("bucket", "p.*"), "asking")
         # Spread evenly, as a few small files can hold very many comparisons.
         spread = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node")
         alike = spread.alias("x").join(asking.alias("p"), F.expr("x.bucket = p.bucket and x.component <> p.component")).where(
             _differing(F.col("x.signature"), F.col("p.signature")) <= most_differing(percent))
+        if turn:
+            alike = alike.where(~F.arrays_overlap("x.before", "p.before"))
         x, p = F.struct("x.node", "x.component"), F.struct("p.node", "p.component")
         pairs = alike.select(F.least(x, p).alias("a"), F.greatest(x, p).alias("b")).distinct().select(
             F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.component").alias("part_a"), F.col("b.component").alias("part_b"))
