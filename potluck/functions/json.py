@@ -89,6 +89,16 @@ def field_text(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, _path(key), "string")
 
 
+def element_texts(text: Column, key: str) -> Column:
+    """The elements of the array under `key` in a JSON object's text, as text; null if no number there needs it.
+
+    Whole numbers keep all digits and fractions are as short as they can be with at
+    least one decimal: 100.0 and 2.5, also for 2.50.  A VARIANT would change only
+    fractions, exponents and very long numbers.
+    """
+    return F.when(text.rlike(r"\d[.eE]|\d{18}"), F.from_json(text, f"struct<`{key}`:array<string>>").getField(key))
+
+
 def has_key(obj: Column, key: str) -> Column:
     return field_variant(obj, key).isNotNull()
 

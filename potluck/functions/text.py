@@ -121,17 +121,21 @@ def tokenize_phrase_array(phrases: Column) -> Column:
     return _words_to_set(F.regexp_extract_all(joined, F.lit(WORD_PATTERN), 0))
 
 
-def variant_phrase_array(value: Column) -> Column:
+def variant_phrase_array(value: Column, texts: Column | None = None) -> Column:
     """Phrases of a JSON array held in a VARIANT: strings as is, numbers and booleans as text.
 
-    Nulls, objects and nested arrays are dropped.
+    Nulls, objects and nested arrays are dropped.  A VARIANT holds 100.0 as 100
+    and rounds very long numbers; `texts`, see `functions.json.element_texts`, has them whole.
     """
     elements = F.try_variant_get(value, "$", "array<variant>")
-    kept = F.filter(
-        elements,
-        lambda e: F.schema_of_variant(e).rlike(r"^(STRING|BOOLEAN|BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"),
-    )
-    return F.transform(kept, lambda e: e.cast("string"))
+    whole = F.array().cast("array<string>") if texts is None else F.coalesce(texts, F.array().cast("array<string>"))
+
+    def phrase(element: Column, text: Column) -> Column:
+        kind = F.schema_of_variant(element)
+        return (F.when(kind.rlike(r"^(STRING|BOOLEAN)$"), element.cast("string"))
+                .when(kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"), F.coalesce(text, element.cast("string"))))
+
+    return F.array_compact(F.zip_with(elements, whole, phrase))
 
 
 def json_kind(value: Column) -> Column:
@@ -146,17 +150,18 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def tokenize_variant(value: Column) -> Column:
+def tokenize_variant(value: Column, texts: Column | None = None) -> Column:
     """Word set of an ingredient field held in a VARIANT, choosing the rule per row.
 
     A string follows `tokenize_text`, an array `tokenize_phrase_array`; any
-    other value, JSON null or a missing field gives [].
+    other value, JSON null or a missing field gives [].  `texts` are an array's
+    elements as text, see `variant_phrase_array`.
     """
     kind = json_kind(value)
     empty = F.array().cast("array<string>")
     return (
         F.when(kind == "string", tokenize_text(F.try_variant_get(value, "$", "string")))
-        .when(kind == "array", tokenize_phrase_array(variant_phrase_array(value)))
+        .when(kind == "array", tokenize_phrase_array(variant_phrase_array(value, texts)))
         .otherwise(empty)
     )
 

@@ -63,14 +63,14 @@ def tokenize_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word sets of the messages whose NER is a JSON array, each element one phrase."""
     o = _objects(spark, tables_dir).where(T.json_kind(F.col("ner")) == "array")
     return o.select("msg_partition", "msg_offset",
-                    T.tokenize_phrase_array(T.variant_phrase_array(F.col("ner"))).alias("tokens"))
+                    T.tokenize_phrase_array(T.variant_phrase_array(F.col("ner"), J.element_texts(F.col("record"), "NER"))).alias("tokens"))
 
 
 def tokenize_mixed_ner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word sets of every decodable message, the rule chosen by the NER field's JSON type."""
     o = _objects(spark, tables_dir)
     return o.select("msg_partition", "msg_offset", T.json_kind(F.col("ner")).alias("ner_kind"),
-                    T.tokenize_variant(F.col("ner")).alias("tokens"))
+                    T.tokenize_variant(F.col("ner"), J.element_texts(F.col("record"), "NER")).alias("tokens"))
 
 
 def count_or_age_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,9 +183,12 @@ def route_model(route) -> object:
                   F.concat(F.lit(C.MODEL_PREFIX), F.substring(route, len(ROUTE_PREFIX) + 1, 1 << 30)))
 
 
-def request_tokens(value) -> object:
-    """Words of an ingredients value: text or list rules by JSON type; none otherwise."""
-    return T.tokenize_variant(value)
+def request_tokens(value, body=None) -> object:
+    """Words of the ingredients value of a request body: text or list rules by JSON type; none otherwise.
+
+    Without `body`, fractions and very long numbers in lists are taken as the VARIANT holds them.
+    """
+    return T.tokenize_variant(value, None if body is None else J.element_texts(body, "ingredients"))
 
 
 def label_requests(req: DataFrame, available: list[str]) -> DataFrame:
@@ -204,7 +207,7 @@ def label_requests(req: DataFrame, available: list[str]) -> DataFrame:
           .when(~kind.isin("string", "null", "array"), F.lit("bad_request"))
           .otherwise(F.lit("ok")))
     return d.select("request_id", "route", model.alias("model_name"), st.alias("status"),
-                    F.col("ingredients").alias("input_ingredients_string"), request_tokens(value).alias("tokens"))
+                    F.col("ingredients").alias("input_ingredients_string"), request_tokens(value, F.col("body")).alias("tokens"))
 
 
 def score_requests(labelled: DataFrame, models: dict) -> DataFrame:

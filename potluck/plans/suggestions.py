@@ -19,6 +19,6 @@ def recipes_for_request(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     """
     logged = read_table(spark, tables_dir, "score_requests").select("request_id", "body").dropDuplicates(["request_id"])
     asked = scoring.with_request_fields(logged).where(T.json_kind(F.col("ingredients_value")).isin("string", "array"))
-    requests = asked.select("request_id", scoring.request_tokens(F.col("ingredients_value")).alias("tokens"))
+    requests = asked.select("request_id", scoring.request_tokens(F.col("ingredients_value"), F.col("body")).alias("tokens"))
     known = recipes.corpus(recipes.recipes(spark, tables_dir).select("row_no", "NER"))
     return most_similar(requests, known.select("row_no", "tokens"), "request_id", "row_no", "tokens", k)

@@ -160,7 +160,7 @@ def tokenize_messages(messages: DataFrame, out_dir: str, checkpoint: str,
         df = df.persist()
         ok = df.where(~F.col("corrupt")).withColumn("ner", J.field_variant(F.col("parsed"), "NER"))
         _write_batch(ok.select("msg_partition", "msg_offset", T.json_kind(F.col("ner")).alias("ner_kind"),
-                               T.tokenize_variant(F.col("ner")).alias("tokens")), f"{out_dir}/tokens", batch_id)
+                               T.tokenize_variant(F.col("ner"), J.element_texts(F.col("record"), "NER")).alias("tokens")), f"{out_dir}/tokens", batch_id)
         _write_batch(df.where(F.col("corrupt")).select(
             "msg_partition", "msg_offset", "msg_ts", "reason",
             F.octet_length("value").cast("int").alias("raw_bytes"), "value"), f"{out_dir}/quarantine", batch_id)
@@ -182,7 +182,7 @@ def funnel_counts(messages: DataFrame, out_dir: str, checkpoint: str,
         "msg_partition",
         (~F.col("corrupt")).alias("decoded"),
         ((~F.col("corrupt")) & ner.isNotNull() & (T.json_kind(ner) != "null")).alias("with_ner"),
-        ((~F.col("corrupt")) & (F.size(T.tokenize_variant(ner)) > 0)).alias("usable"))
+        ((~F.col("corrupt")) & (F.size(T.tokenize_variant(ner, J.element_texts(F.col("record"), "NER"))) > 0)).alias("usable"))
     counts = flags.groupBy("msg_partition").agg(
         F.count(F.lit(1)).alias("n_read"), F.count_if("decoded").alias("n_decoded"),
         F.count_if("with_ner").alias("n_with_ner"), F.count_if("usable").alias("n_usable"))
@@ -208,7 +208,7 @@ def score_messages(messages: DataFrame, model, model_name: str, sink: str, check
     """Cluster of every arriving recipe message (the model is loaded once, by the caller)."""
     d = M.with_decoded(messages).where(~F.col("corrupt"))
     t = d.select("msg_partition", "msg_offset",
-                 T.tokenize_variant(J.field_variant(F.col("parsed"), "NER")).alias("tokens"))
+                 T.tokenize_variant(J.field_variant(F.col("parsed"), "NER"), J.element_texts(F.col("record"), "NER")).alias("tokens"))
     scored = scoring.predict(model, t).select(
         "msg_partition", "msg_offset", F.lit(model_name).alias("model_used"), "tokens", "predicted_cluster")
     return run_available(scored.writeStream.format("parquet"), checkpoint, sink, trigger)

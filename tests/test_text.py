@@ -118,3 +118,12 @@ def test_tokenizer_matches_plain_rule_on_table(spark, request, table_dir):
         assert sorted(r.tokens) == sorted(tokens_of_text(r.NER)), r.NER
         assert list(r.phrases) == phrases_between_commas(r.NER), r.NER
         assert list(r.cleaned) == [cleaned(p) for p in phrases_between_commas(r.NER)], r.NER
+
+
+def test_numbers_in_lists_keep_their_text(spark):
+    long = "1234567890" * 4 + "1234"
+    rows = ['{"NER": [100.0, "a.b0c"]}', '{"NER": [%s]}' % long, '{"NER": [1, null, {"a": 2.50}, [3.5], 12.50, true]}', '{"NER": [5.0], "NER": [700.0]}', '{"NER": "salt 1.0"}']
+    df = spark.createDataFrame(list(enumerate(rows)), "i int, t string")
+    value = J.field_variant(J.parse_json(F.col("t")), "NER")
+    got = {r.i: sorted(r.x) for r in df.select("i", T.tokenize_variant(value, J.element_texts(F.col("t"), "NER")).alias("x")).collect()}
+    assert got == {0: ["1000", "ab0c"], 1: [long], 2: ["125", "true"], 3: ["7000"], 4: ["salt"]}
