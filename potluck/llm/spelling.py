@@ -56,8 +56,9 @@ def near_words(words: DataFrame) -> DataFrame:
     chunks = words.select("word", "n", F.explode(F.array(*_keys(F.col("word"), 0))).alias("key"))
     grams = F.array(*[key for longer in (-1, 0, 1) for key in _keys(F.col("word"), longer)])
     others = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(grams).alias("key"))
+    # Twelve keys a word take far more memory than a small file of words suggests, so no side is broadcast.
     # Words that differ in one of several equal letters share more than one key.
-    return chunks.join(others, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct()
+    return chunks.join(others.hint("merge"), "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct()
 
 
 def spelling_variants(words: DataFrame, times: int = 2) -> DataFrame:
@@ -76,14 +77,14 @@ def spelling_variants(words: DataFrame, times: int = 2) -> DataFrame:
     words = spark.read.parquet(f"{folder}/words")
     best = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     taken = -F.col("best.less") >= F.col("n") * times
-    found = words.join(best, "word", "left").select(
+    found = words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(taken, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(taken, -F.col("best.less")).alias("form_n"))
     found.withColumn("root", F.coalesce("form", "word")).write.parquet(f"{folder}/0")
     found, step = spark.read.parquet(f"{folder}/0"), 0
     # Each step doubles the length of chain that a root has followed.
     while True:
-        further = found.where("root <> word").select(F.col("word").alias("root"), F.col("root").alias("next"))
+        further = found.where("root <> word").select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         if found.join(further, "root", "left_semi").isEmpty():
             return found.select("word", "form", "root", "n", "n_near", "form_n")
         step += 1

@@ -44,6 +44,15 @@ def test_variants_equal_brute_force(spark):
     assert spelling.spelling_variants(words.limit(0)).count() == 0
 
 
+def test_small_files_of_words_are_not_broadcast(spark, tmp_out, capsys):
+    words = spark.createDataFrame([("butter", 9), ("buter", 3)], "word string, n bigint")
+    words.write.parquet(f"{tmp_out}/words")
+    near = spelling.near_words(spark.read.parquet(f"{tmp_out}/words"))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(r.word, r.near) for r in near.collect()} == {("butter", "buter"), ("buter", "butter")}
+
+
 def test_words_are_counted_over_whole_texts(spark):
     texts = [None, "", "12 ??", "Crème-brûlée CRÈME crème", "Butter butter2butter", "butter " * 5000, "short word ÀÉÎÕÜ àéîõü×÷", "x" * 100_000] + ["Übermut"] * 3
     df = spark.createDataFrame([(t, 1) for t in texts], "text string, word int")
