@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 from potluck.functions import text as T
+from potluck.operators import set_search
 from potluck.operators.set_search import most_similar
 from potluck.plans import recipes, scoring, suggestions
 
@@ -33,6 +34,17 @@ def test_search_equals_brute_force(spark):
     assert most_similar(frame(queries, "q"), frame(items, "r").limit(0), "q", "r", "tokens", 5).count() == 0
 
 
+def test_search_over_many_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(set_search, "SETS_PER_BLOCK", 90)
+    monkeypatch.setattr(set_search, "QUERIES_PER_GROUP", 70)
+    rng = random.Random(2)
+    draw = lambda size: {f"w{rng.randrange(400)}" for _ in range(size)}
+    items = {i: draw(rng.randint(1, 20)) for i in range(400)} | {500: draw(900)}
+    queries = {i: draw(rng.randint(1, 20)) for i in range(200)} | {i: items[i] for i in range(200, 210)} | {300: draw(900)}
+    frame = lambda sets, name: spark.createDataFrame([(i, [*s]) for i, s in sets.items()], f"{name} bigint, tokens array<string>")
+    check(most_similar(frame(queries, "q"), frame(items, "r"), "q", "r", "tokens", 3).collect(), queries, items, 3)
+
+
 def test_recipes_for_requests(spark, sf0001):
     found = suggestions.recipes_for_request(spark, sf0001).collect()
     items = {r.row_no: set(r.tokens) for r in recipes.tokenize_text(spark, sf0001).collect()}
