@@ -9,10 +9,12 @@ crowded buckets: of three that a pair shares, the least crowded remains to both.
 So texts that only have a common passage don't meet in the buckets it fills.
 
 Within a bucket, a few texts at a time are compared with all others, first by
-their signatures, then by their whole sets.  Texts that are already connected
-aren't compared, so a large group of copies costs a few comparisons a text.
-Only texts outside a bucket's largest component take their turn, and a bucket
-is done once its remaining texts are connected.  No pair is left out.
+their signatures and by small bitmaps of their sets, then by their whole sets.
+Bits that differ stand for shingles that differ, so the bitmaps rule out most
+pairs that are only a little too far apart, and never a similar one.  Texts that
+are already connected aren't compared, so a large group of copies costs a few
+comparisons a text.  A bucket is done once its remaining texts are connected.  No
+pair is left out.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from potluck.session import new_work_dir
 BANDS, ROWS = 48, 5
 SPARE = 2  # buckets that each text leaves
 SIGNED = 128  # minima in a signature
+MAPPED = 1024  # bits in the bitmap of a set
 SEED = 42
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _word_hash = Memo(lambda word: xxhash.xxh64_intdigest(word, SEED), 100_000)
@@ -97,13 +100,16 @@ def with_signatures(df: DataFrame, text: str = "text", words: int = 4) -> DataFr
     return df.withColumn("found", of(F.col(text)))
 
 
-def _differing(a: Column, b: Column) -> Column:
-    """In how many bits two signatures differ; minima that differ do so in one of their two bits on average."""
-    return reduce(Column.__add__, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SIGNED // 32)])
+def _differing(a: Column, b: Column, bits: int) -> Column:
+    """In how many of their `bits` bits two arrays of integers differ."""
+    return reduce(Column.__add__, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64)])
 
 
 def most_differing(percent: int, deviations: float = 5.5) -> int:
-    """Bits in which signatures of sets at this similarity differ at most, but for one pair in ten million."""
+    """Bits in which signatures of sets at this similarity differ at most, but for one pair in ten million.
+
+    Minima that differ do so in one of their two bits on average.
+    """
     apart = 1 - percent / 100
     return int(SIGNED * apart + deviations * (SIGNED * (1.5 * apart - apart**2)) ** 0.5)
 
@@ -115,24 +121,45 @@ def _in_both(a: pa.Array, b: pa.Array) -> pa.Array:
                      for x, y in zip(a, b)], pa.int64())
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """`MAPPED` bits, of which each shingle sets one; two bitmaps differ in no more bits than their sets in shingles."""
+    bits = np.zeros(MAPPED, np.uint8)
+    bits[shingles % np.uint64(MAPPED)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _shingle_sets(df: DataFrame, text: str, words: int) -> Column:
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<shingles:binary,bitmap:array<bigint>>")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(value.as_py(), words).tobytes() for value in texts], pa.binary())
+        sets = [shingle_set(value.as_py(), words) for value in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([bitmap(s) for s in sets], pa.list_(pa.int64()))], ["shingles", "bitmap"])
 
     return of(F.col(text))
 
 
+def _only(df: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of `df` whose `node` is in `nodes`.
+
+    Texts and shingle sets are too large to shuffle for this, so `nodes` is
+    broadcast as bitmaps, with about one bit for each text.
+    """
+    part, place = F.bitmap_bucket_number("node"), F.bitmap_bit_position("node")
+    maps = nodes.select(part.alias("part"), place.alias("place")).groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return df.join(F.broadcast(maps), part == F.col("part")).where(F.getbit(byte, (place % 8).cast("int")) == 1).select(df.columns)
+
+
 def _least_crowded(placed: DataFrame) -> DataFrame:
-    """Rows (`node`, `signature`, `bucket`) without buckets of one text and without each text's `SPARE` most crowded ones.
+    """Rows (`node`, `bucket`) without buckets of one text and without each text's `SPARE` most crowded ones.
 
     Equally crowded buckets are ordered by their hash, in the same way for all texts.
     """
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    ordered = placed.join(sizes, "bucket").groupBy("node").agg(
-        F.first("signature").alias("signature"), F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("buckets"))
+    dealt = placed.select("node", "bucket").repartition("bucket")  # one shuffle for both the sizes and the join
+    sizes = dealt.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = dealt.join(sizes, "bucket").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("buckets"))
     kept = F.slice("buckets", F.lit(1), F.greatest(F.size("buckets") - SPARE, F.lit(0)))
-    return ordered.select("node", "signature", F.explode(kept.getField("bucket")).alias("bucket"))
+    return ordered.select("node", F.explode(kept.getField("bucket")).alias("bucket"))
 
 
 def _merged(links: DataFrame) -> DataFrame:
@@ -151,8 +178,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str, first
     """Links (`a`, `b`) that connect all sets (`node`) that share a `bucket` and are similar enough.
 
     In the first turn up to `first_turn` members of every bucket are compared
-    with the rest of it, in later turns sixteen times as many as in the one before.
-    Whoever has had a turn leaves the bucket.
+    with the rest of it, in the next ones 16, then 64, then 256 times as many as in
+    the one before, as most links are found early.  Only texts outside a bucket's
+    largest component have a turn, and whoever has had one leaves the bucket.
     """
     spark = members.sparkSession
     members, links, turn, slots = members.withColumn("component", F.col("node")), None, 0, first_turn
@@ -163,31 +191,35 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str, first
 
     while True:
         sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        unsettled = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("components"))
-                     .where("components > 1").select("bucket", F.col("most.component").alias("largest")))
+        unsettled = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all"))
+                     .where("all > most.n").select("bucket", F.col("most.component").alias("largest"), (F.col("all") - F.col("most.n")).alias("others")))
         members = stored(members.join(unsettled, "bucket"), "members")
         if members.isEmpty():
             return links
-        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(slots)).alias("slot")
+        slot = F.when(F.col("others") <= slots, F.col("node")).otherwise(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(slots))).alias("slot")
         asking = stored(members.where("component <> largest").groupBy("bucket", slot)
-                        .agg(F.min(F.struct("node", "component", "signature")).alias("p")).select("bucket", "p.*"), "asking")
-        # Spread evenly, as a few small files can hold very many comparisons.
-        spread = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node")
-        alike = spread.alias("x").join(asking.alias("p"), F.expr("x.bucket = p.bucket and x.component <> p.component")).where(
-            _differing(F.col("x.signature"), F.col("p.signature")) <= most_differing(percent))
+                        .agg(F.min(F.struct("node", "component")).alias("p")).select("bucket", "p.*"), "asking")
+        sketches = _only(sets, members).select("node", "n_shingles", "signature", "bitmap")
+        x, p = members.join(sketches, "node").alias("x"), asking.join(sketches, "node").alias("p")
+        apart = _differing(F.col("x.bitmap"), F.col("p.bitmap"), MAPPED) * (100 + percent)
+        alike = x.join(p, F.expr("x.bucket = p.bucket and x.component <> p.component")
+                       & (_differing(F.col("x.signature"), F.col("p.signature"), 2 * SIGNED) <= most_differing(percent))
+                       & (apart <= (F.col("x.n_shingles") + F.col("p.n_shingles")) * (100 - percent)))
         x, p = F.struct("x.node", "x.component"), F.struct("p.node", "p.component")
-        pairs = alike.select(F.least(x, p).alias("a"), F.greatest(x, p).alias("b")).distinct().select(
-            F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.component").alias("part_a"), F.col("b.component").alias("part_b"))
-        both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b").withColumn("shared", _in_both(F.col("in_a"), F.col("in_b")))
+        pairs = stored(alike.select(F.least(x, p).alias("a"), F.greatest(x, p).alias("b")).distinct().select(
+            F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.component").alias("part_a"), F.col("b.component").alias("part_b")), "pairs")
+        in_a, in_b = (_only(sets, pairs.select(F.col(side).alias("node"))).select(F.col("node").alias(side), F.col("shingles").alias(f"in_{side}"))
+                      for side in "ab")
+        both = pairs.join(in_a, "a").join(in_b, "b").withColumn("shared", _in_both(F.col("in_a"), F.col("in_b")))
         total = (F.octet_length("in_a") + F.octet_length("in_b")) / 8 - F.col("shared")
         found = stored(both.where(F.col("shared") * 100 >= total * percent).select("a", "b", "part_a", "part_b"), "links")
         links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
-        left = members.join(asking.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("largest")
+        left = members.join(asking.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("largest", "others")
         members = left.join(_merged(found), "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
-        turn, slots = turn + 1, slots * 16
+        turn, slots = turn + 1, slots * 4 ** (turn + 2)
 
 
-def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, first_turn: int = 4) -> DataFrame:
+def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, first_turn: int = 1) -> DataFrame:
     """One row per row of `df`: `key`, `n_shingles`, `component_id` and `kept`.
 
     Texts are linked if at least `percent` of the distinct shingles in either
@@ -206,13 +238,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     # Texts with equal sets are one node, named after one of their rows.
     texts.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.min("row").alias("node")).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
-    placed = texts.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
-    placed.select("node", "signature", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/placed")
-    placed = spark.read.parquet(f"{folder}/placed")
+    named = texts.withColumnRenamed("row", "node")
+    placed = _only(named.select("node", "bands"), nodes).select("node", F.explode("bands").alias("bucket"))
     _least_crowded(placed).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    candidates = texts.withColumnRenamed("row", "node").join(members.select("node").distinct(), "node", "left_semi")
-    candidates.select("node", _shingle_sets(candidates, "text", words).alias("shingles")).write.parquet(f"{folder}/sets")
+    candidates = _only(named, members)
+    candidates.select("node", "n_shingles", "signature", _shingle_sets(candidates, "text", words).alias("set")).select(
+        "node", "n_shingles", "signature", "set.*").write.parquet(f"{folder}/sets")
     links = _links(members, spark.read.parquet(f"{folder}/sets"), percent, folder, first_turn)
 
     groups = nodes.withColumn("component", F.col("node")) if links is None else (

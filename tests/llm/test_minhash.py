@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,36 @@ def test_texts_with_one_common_passage_rarely_meet(spark):
     signed = minhash.with_signatures(df).select(F.col("doc_id").alias("node"), "found.signature", F.explode("found.bands").alias("bucket"))
     crowd = minhash._least_crowded(signed).groupBy("bucket").count()
     assert crowd.agg(F.max("count")).first()[0] < signed.groupBy("bucket").count().agg(F.max("count")).first()[0] / 4
+
+
+def test_bitmaps_differ_in_no_more_bits_than_their_sets():
+    rng = random.Random(4)
+    for changes in (0, 1, 5, 40):
+        text = " ".join(rng.choices(WORDS, k=rng.randint(50, 900)))
+        a, b = minhash.shingle_set(text, 4), minhash.shingle_set(edited(rng, text, changes), 4)
+        bits = sum(int(x).bit_count() for x in (minhash.bitmap(a) ^ minhash.bitmap(b)).view("uint64"))
+        assert bits <= len(set(a.tolist()) ^ set(b.tolist())) and (bits > 0) == (changes > 0)
+
+
+def test_texts_a_little_too_far_apart_are_rarely_compared_whole(spark, monkeypatch):
+    rng = random.Random(5)
+    base = " ".join(rng.choices(WORDS, k=150))
+    rows = list(enumerate(edited(rng, base, 4) for _ in range(250)))
+    compared, count = spark.sparkContext.accumulator(0), minhash._in_both.func
+
+    def counted(a: pa.Array, b: pa.Array) -> pa.Array:
+        compared.add(len(a))
+        return count(a, b)
+
+    monkeypatch.setattr(minhash, "_in_both", F.arrow_udf(counted, "bigint"))
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words=4).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == plain_groups(rows, 4)
+    assert compared.value < 2_500  # of 31,125 pairs
+
+
+def test_rows_are_picked_by_broadcast_bitmaps(spark):
+    nodes = [0, 1, 7, 8, 32767, 32768, 32769, 65536, (3 << 33) + 5, (3 << 33) + 40000]
+    near = sorted({n + d for n in nodes for d in (-1, 0, 1) if n + d >= 0})
+    df = spark.createDataFrame([(n, "x") for n in near], "node bigint, other string")
+    got = minhash._only(df, spark.createDataFrame([(n,) for n in nodes + nodes], "node bigint"))
+    assert got.columns == ["node", "other"] and sorted(r.node for r in got.collect()) == nodes
